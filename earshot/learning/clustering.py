@@ -26,8 +26,12 @@ TOLERANCE = 1e-4
 
 def fit_centres(points: DataFrame, settings: ModelSettings) -> np.ndarray:
     """At most ``settings.cohorts`` centres, fewer if there are fewer distinct points."""
-    if points.isEmpty():
+    first = points.first()
+    if first is None:
         return np.empty((0, settings.rank))
+    # MLlib fails where it would end up with a single centre.
+    if points.where(F.col("features") != array_literal(first["features"])).isEmpty():
+        return np.array([first["features"]])
     kmeans = KMeans(
         k=settings.cohorts, maxIter=settings.cluster_iterations, tol=TOLERANCE, seed=settings.seed
     )

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import fits_broadcast, join_lookup
 from earshot.operators.ranking import first_per_group, top_per_group
 
 
-def _frequency(plays: DataFrame) -> Column:
-    return F.col("frequency") if "frequency" in plays.columns else F.lit(1)
+def _weighted(plays: DataFrame) -> DataFrame:
+    return plays if "frequency" in plays.columns else plays.withColumn("frequency", F.lit(1))
 
 
 def count_plays(plays: DataFrame, *keys: str) -> DataFrame:
     """The ``frequency`` of plays per key, from single plays or from finer counts."""
-    return plays.groupBy(*keys).agg(F.sum(_frequency(plays)).alias("frequency"))
+    return _weighted(plays).groupBy(*keys).agg(F.sum("frequency").alias("frequency"))
 
 
 def play_counts(plays: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def play_counts(plays: DataFrame) -> DataFrame:
 def _join_plays(plays: DataFrame, lookup: DataFrame, on: str, keep: Sequence[str]) -> DataFrame:
     """Join in place if the lookup is small. Otherwise count first, so that hot keys shrink."""
     if fits_broadcast(lookup):
-        return plays.join(F.broadcast(lookup), on)
+        return _weighted(plays).join(F.broadcast(lookup), on)
     if set(plays.columns) != {on, *keep, "frequency"}:
         plays = count_plays(plays, on, *keep)
     return plays.join(lookup, on)
@@ -37,7 +37,7 @@ def artist_listens(plays: DataFrame, credits: DataFrame, *keys: str) -> DataFram
     return (
         _join_plays(plays, credits, "song_id", keys)
         .groupBy(*keys, "artist_id")
-        .agg(F.sum(_frequency(plays) * F.col("credits")).alias("listens"))
+        .agg(F.sum(F.col("frequency") * F.col("credits")).alias("listens"))
     )
 
 

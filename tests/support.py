@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.learning.settings import ModelSettings
+
 
 def _text(*names: str) -> pa.Schema:
     return pa.schema([(name, pa.string()) for name in names])
@@ -113,3 +116,43 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows that SQL gives over the tables of a folder."""
+    with database(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def vectors_by_id(rows: Iterable[tuple]) -> dict[str, np.ndarray]:
+    """Rows of an id and a vector as a dictionary."""
+    return {key: np.array(vector, float) for key, vector in rows}
+
+
+def ratings_by_user(counts: Iterable[tuple]) -> dict[str, dict[str, int]]:
+    """Rows of ``user_id, song_id, frequency`` as nested dictionaries."""
+    ratings = {}
+    for user, song, frequency in counts:
+        ratings.setdefault(user, {})[song] = frequency
+    return ratings
+
+
+def best_factors(ratings: dict, songs: dict, model: ModelSettings) -> dict[str, np.ndarray]:
+    """Each user's least-squares vector for given song vectors; none without a known song."""
+    everything = np.array(list(songs.values()))
+    best = {}
+    for user, played in ratings.items():
+        if known := [song for song in played if song in songs]:
+            rows, counts = np.array([songs[s] for s in known]), np.array([played[s] for s in known])
+            ridge = model.regularisation * len(known) * np.eye(model.rank)
+            if model.implicit:
+                system, target = everything.T @ everything + rows.T * counts @ rows, counts + 1
+            else:
+                system, target = rows.T @ rows, counts
+            best[user] = np.linalg.solve(system + ridge, rows.T @ target)
+    return best
