@@ -30,7 +30,9 @@ def dated_clicks(clicks: DataFrame) -> DataFrame:
 
 def with_day(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` spells a real date, with that date as ``day``."""
-    return rows.withColumn("day", calendar_day(column)).where(F.col("day").isNotNull())
+    # A filter is not pushed through a generator. Pushed down, it would parse every date again.
+    parsed = rows.withColumn("day", calendar_day(column))
+    return parsed.withColumn("day", F.explode(F.array("day"))).where(F.col("day").isNotNull())
 
 
 def notification_subjects(notification_artists: DataFrame) -> DataFrame:
@@ -60,6 +62,11 @@ def on_known_notifications(rows: DataFrame, subjects: DataFrame) -> DataFrame:
     return join_lookup(rows, known_notifications(subjects), "notify_id", "left_semi")
 
 
+def of_announced_artists(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The rows whose ``artist_id`` some notification is about."""
+    return join_lookup(rows, subjects.select("artist_id").distinct(), "artist_id", "left_semi")
+
+
 def valid_clicks(clicks: DataFrame, subjects: DataFrame) -> DataFrame:
     """``notify_id, user_id`` of every complete click on a known notification."""
     return on_known_notifications(dated_clicks(clicks).select("notify_id", "user_id"), subjects)

@@ -1,7 +1,5 @@
 """From plays to counts of listens. This is where the bulk of the data is reduced."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +7,10 @@ from earshot.operators.joins import fits_broadcast, join_lookup
 from earshot.operators.ranking import first_per_group, top_per_group
 
 
-def _weighted(plays: DataFrame) -> DataFrame:
-    return plays if "frequency" in plays.columns else plays.withColumn("frequency", F.lit(1))
-
-
 def count_plays(plays: DataFrame, *keys: str) -> DataFrame:
     """The ``frequency`` of plays per key, from single plays or from finer counts."""
-    return _weighted(plays).groupBy(*keys).agg(F.sum("frequency").alias("frequency"))
+    frequency = F.sum("frequency") if "frequency" in plays.columns else F.count("*")
+    return plays.groupBy(*keys).agg(frequency.alias("frequency"))
 
 
 def play_counts(plays: DataFrame) -> DataFrame:
@@ -23,19 +18,19 @@ def play_counts(plays: DataFrame) -> DataFrame:
     return count_plays(plays, "user_id", "song_id")
 
 
-def _join_plays(plays: DataFrame, lookup: DataFrame, on: str, keep: Sequence[str]) -> DataFrame:
-    """Join in place if the lookup is small. Otherwise count first, so that hot keys shrink."""
-    if fits_broadcast(lookup):
-        return _weighted(plays).join(F.broadcast(lookup), on)
-    if set(plays.columns) != {on, *keep, "frequency"}:
-        plays = count_plays(plays, on, *keep)
-    return plays.join(lookup, on)
+def _counted(plays: DataFrame, *keys: str) -> DataFrame:
+    """Counts per key, without a shuffle if that is what ``plays`` already holds."""
+    return plays if set(plays.columns) == {*keys, "frequency"} else count_plays(plays, *keys)
 
 
 def artist_listens(plays: DataFrame, credits: DataFrame, *keys: str) -> DataFrame:
-    """``listens`` per key and artist. A play counts in full for every credit of its song."""
+    """``listens`` per key and artist. A play counts in full for every credit of its song.
+
+    Plays are counted before they meet the catalog, so a hit song is one row per key.
+    """
     return (
-        _join_plays(plays, credits, "song_id", keys)
+        _counted(plays, *keys, "song_id")
+        .join(credits, "song_id")
         .groupBy(*keys, "artist_id")
         .agg(F.sum(F.col("frequency") * F.col("credits")).alias("listens"))
     )
@@ -49,8 +44,14 @@ def user_artist_listens(plays: DataFrame, credits: DataFrame) -> DataFrame:
 def segment_artist_listens(
     plays: DataFrame, credits: DataFrame, segments: DataFrame, *keys: str
 ) -> DataFrame:
-    """``listens`` per cohort, further key of the plays, and artist. Unlisted users drop out."""
-    labelled = _join_plays(plays, segments, "user_id", ["song_id", *keys])
+    """``listens`` per cohort, further key of the plays, and artist. Unlisted users drop out.
+
+    Where the plays must be shuffled by user they are counted first, so a shared account shrinks.
+    """
+    if fits_broadcast(segments):
+        labelled = plays.join(F.broadcast(segments), "user_id")
+    else:
+        labelled = _counted(plays, "user_id", "song_id", *keys).join(segments, "user_id")
     return artist_listens(labelled, credits, "segment_id", *keys)
 
 
@@ -62,7 +63,10 @@ def listen_rows(plays: DataFrame, credit_rows: DataFrame, listeners: DataFrame)
 
 def users_with_listens(plays: DataFrame, credits: DataFrame) -> DataFrame:
     """The distinct ``user_id`` of those who played a song that credits somebody."""
-    return _join_plays(plays, credits, "song_id", ["user_id"]).select("user_id").distinct()
+    credited = credits.select("song_id").distinct()
+    if not fits_broadcast(credited):
+        plays = _counted(plays, "user_id", "song_id")
+    return join_lookup(plays, credited, "song_id", "left_semi").select("user_id").distinct()
 
 
 def total_listens(listens: DataFrame, key: str, name: str = "total") -> DataFrame:

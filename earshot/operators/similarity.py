@@ -7,7 +7,7 @@ from earshot.operators.cleaning import known_notifications
 from earshot.operators.components import connected_components
 from earshot.operators.ctr import clickers
 from earshot.operators.joins import join_lookup
-from earshot.operators.listening import top_artists
+from earshot.operators.listening import total_listens
 from earshot.operators.ranking import top_per_group
 from earshot.sources.workspace import materialize
 
@@ -21,21 +21,17 @@ SIMILAR_ARTISTS = 5
 
 
 def find_fans(user_listens: DataFrame) -> DataFrame:
-    """``user_id, artist_id`` of every fan, as a written table.
-
-    By arithmetic nobody is a fan of more than ``FAN_ONE_IN`` artists, so looking at that many top
-    artists per user misses none.
-    """
-    top = top_artists(user_listens, FAN_ONE_IN)
-    fans = top.where(F.col("listens") * FAN_ONE_IN >= F.col("total"))
+    """``user_id, artist_id`` of every fan, as a written table."""
+    with_totals = join_lookup(user_listens, total_listens(user_listens, "user_id"), "user_id")
+    fans = with_totals.where(F.col("listens") * FAN_ONE_IN >= F.col("total"))
     return materialize(fans.select("user_id", "artist_id"))
 
 
 def fan_overlaps(fans: DataFrame) -> DataFrame:
     """``artist_id, other_id, shared_fans, either_fans`` of related artists, in both directions.
 
-    Pairs are formed per user, whose artists are at most ``FAN_ONE_IN``, never per artist. The work
-    is therefore linear in the users, however many fans an artist has.
+    Pairs are formed per user, never per artist. By arithmetic nobody is a fan of more than
+    ``FAN_ONE_IN`` artists, so the work is linear in the users, however many fans an artist has.
     """
     others = fans.withColumnRenamed("artist_id", "other_id")
     pairs = (
@@ -83,7 +79,7 @@ def artist_communities(fans: DataFrame) -> DataFrame:
 
 
 def widened_audience(fans: DataFrame, subjects: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per notification, users and clickers among its artists' own fans and similar artists' fans."""
+    """Per notification, users and clickers among the fans of its own and of similar artists."""
     similar = subjects.join(similar_artists(fans), "artist_id").select(
         "notify_id", F.col("similar_artist_id").alias("artist_id"), F.lit(False).alias("own")
     )
@@ -93,18 +89,24 @@ def widened_audience(fans: DataFrame, subjects: DataFrame, clicks: DataFrame) ->
         .groupBy("notify_id", "artist_id")
         .agg(F.bool_or("own").alias("own"))
     )
-    own, clicked = F.col("own"), F.col("clicked")
-    counts = (
-        join_lookup(fans, artists, "artist_id")
-        .groupBy("notify_id", "user_id")
-        .agg(F.bool_or(own).alias("own"))
-        .join(clickers(clicks).withColumn("clicked", F.lit(True)), ["notify_id", "user_id"], "left")
-        .groupBy("notify_id")
-        .agg(
-            F.count_if(own).alias("own_users"),
-            F.count_if(own & clicked).alias("own_clickers"),
-            F.count_if(~own).alias("added_users"),
-            F.count_if(~own & clicked).alias("added_clickers"),
+
+    def head_count(reasons: DataFrame, name: str) -> DataFrame:
+        own = F.col("own")
+        return (
+            reasons.groupBy("notify_id", "user_id")
+            .agg(F.bool_or(own).alias("own"))
+            .groupBy("notify_id")
+            .agg(F.count_if(own).alias(f"own_{name}"), F.count_if(~own).alias(f"added_{name}"))
         )
+
+    # A user's few rows are brought together first, so that the much longer send list stays put.
+    sent = join_lookup(fans.repartition("user_id"), artists, "artist_id")
+    clicking_fans = join_lookup(clickers(clicks), fans, "user_id")
+    clicked = join_lookup(clicking_fans, artists, ["notify_id", "artist_id"])
+    return (
+        known_notifications(subjects)
+        .join(head_count(sent, "users"), "notify_id", "left")
+        .join(head_count(clicked, "clickers"), "notify_id", "left")
+        .select("notify_id", "own_users", "own_clickers", "added_users", "added_clickers")
+        .fillna(0)
     )
-    return known_notifications(subjects).join(counts, "notify_id", "left").fillna(0)

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer would need a big shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.rates import or_zero
 from earshot.operators.listening import play_counts
+from earshot.sources.workspace import materialize
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -53,8 +54,8 @@ def notification_reach(sketches: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def activity_quantiles(plays: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of plays per pair, songs per user and users per song."""
-    counts = play_counts(plays)
-    pairs = F.count("frequency").alias("value")
+    counts = materialize(play_counts(plays))
+    pairs = F.count("*").alias("value")
     measures = {
         "plays_per_pair": counts.select(F.col("frequency").alias("value")),
         "songs_per_user": counts.groupBy("user_id").agg(pairs),

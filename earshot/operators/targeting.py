@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.dates import week_start
 from earshot.functions.rates import or_zero
-from earshot.operators.cleaning import with_day
+from earshot.operators.cleaning import of_announced_artists, with_day
 from earshot.operators.joins import join_lookup
 from earshot.operators.listening import leading_artist, segment_artist_listens, total_listens
 from earshot.operators.ranking import first_per_group, top_per_group
@@ -90,7 +90,7 @@ def untargeted_artists(listens: DataFrame, subjects: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("notifications"))
         .join(choose_targets(listens), "artist_id", "left_anti")
     )
-    announced = join_lookup(listens, subjects.select("artist_id").distinct(), "artist_id")
+    announced = of_announced_artists(listens, subjects)
     by_share = F.struct(-F.col("listens") / F.col("segment_total"), "segment_id")
     fallbacks = (
         _with_total(announced, listens, "segment_id", "segment_total")
