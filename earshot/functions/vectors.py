@@ -22,3 +22,14 @@ def is_finite_vector(column: str, size: int) -> Column:
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product in double precision, unrolled so that it stays in generated code."""
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+
+
+def squared_distance(left: str, right: str, size: int) -> Column:
+    """The squared Euclidean distance, unrolled in the same way."""
+    return F.expr(" + ".join(f"pow(double({left}[{i}]) - {right}[{i}], 2)" for i in range(size)))
+
+
+def length_under(matrix: Sequence[Sequence[float]], column: str) -> Column:
+    """The Euclidean length of a small constant matrix times the vector."""
+    elements = (" + ".join(f"{w}d * {column}[{i}]" for i, w in enumerate(row)) for row in matrix)
+    return F.sqrt(F.expr(" + ".join(f"pow({element}, 2)" for element in elements)))

@@ -5,67 +5,103 @@ does not grow with the data.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from functools import reduce
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.concurrency import map_concurrently
 from earshot.functions.rates import or_zero
-from earshot.functions.vectors import array_literal
+from earshot.functions.vectors import array_literal, squared_distance
 from earshot.learning.kernels import nearest, to_lists, to_matrix
 from earshot.learning.settings import ModelSettings
 
 TOLERANCE = 1e-4
 
+_COLUMNS = {"featuresCol": "vector", "predictionCol": "cluster_id"}
 
-def fit_centres(points: DataFrame, settings: ModelSettings) -> np.ndarray:
-    """At most ``settings.cohorts`` centres, fewer if there are fewer distinct points."""
-    first = points.first()
+
+@dataclass(frozen=True)
+class Clustering:
+    """Learned ``centres``, and as ``members`` the points with their nearest ``cluster_id``."""
+
+    centres: np.ndarray
+    members: DataFrame
+
+    def describe(self) -> DataFrame:
+        """One row of ``user_count``, ``cost``, and the clusters' ``sizes`` and ``centres``."""
+        centres = centres_literal(self.centres)
+        distance = squared_distance("features", "centre", self.centres.shape[1])
+        per_cluster = (
+            self.members.withColumn("centre", F.get(centres, "cluster_id"))
+            .groupBy("cluster_id")
+            .agg(F.count("*").alias("size"), F.sum(distance).alias("cost"))
+        )
+        totals = per_cluster.agg(
+            or_zero(F.sum("size")).alias("user_count"),
+            or_zero(F.sum("cost")).alias("cost"),
+            F.map_from_entries(F.collect_list(F.struct("cluster_id", "size"))).alias("size_of"),
+            centres.alias("centres"),
+        )
+        sizes = F.transform("centres", lambda _, cluster: or_zero(F.col("size_of")[cluster]))
+        return totals.select("user_count", "cost", sizes.alias("sizes"), "centres")
+
+    def silhouette(self) -> float | None:
+        """The mean silhouette under squared distance, from -1 to 1; None without two clusters."""
+        if len(self.centres) < 2:
+            return None
+        return ClusteringEvaluator(**_COLUMNS).evaluate(_with_vector(self.members))
+
+
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("vector", array_to_vector(F.col("features")))
+
+
+def fit_clusters(points: DataFrame, settings: ModelSettings) -> Clustering:
+    """At most ``settings.cohorts`` clusters, fewer if there are fewer distinct points."""
+    first, together = points.first(), points.withColumn("cluster_id", F.lit(0))
     if first is None:
-        return np.empty((0, settings.rank))
+        return Clustering(np.empty((0, settings.rank)), together)
     # MLlib fails where it would end up with a single centre.
     if points.where(F.col("features") != array_literal(first["features"])).isEmpty():
-        return np.array([first["features"]])
-    kmeans = KMeans(
-        k=settings.cohorts, maxIter=settings.cluster_iterations, tol=TOLERANCE, seed=settings.seed
-    )
-    model = kmeans.fit(points.select(array_to_vector(F.col("features")).alias("features")))
-    return np.array(model.clusterCenters())
+        return Clustering(np.array([first["features"]]), together)
+    vectors = _with_vector(points)
+    model = KMeans(
+        k=settings.cohorts,
+        maxIter=settings.cluster_iterations,
+        tol=TOLERANCE,
+        seed=settings.seed,
+        **_COLUMNS,
+    ).fit(vectors)
+    return Clustering(np.array(model.clusterCenters()), model.transform(vectors).drop("vector"))
 
 
 def fit_candidates(
     points: DataFrame, settings: ModelSettings, cohort_counts: Sequence[int]
-) -> dict[int, np.ndarray]:
-    """The centres for each candidate number of cohorts."""
+) -> dict[int, Clustering]:
+    """A clustering for each candidate number of cohorts."""
     fitted = map_concurrently(
         points.sparkSession,
-        lambda k: fit_centres(points, replace(settings, cohorts=k)),
+        lambda k: fit_clusters(points, replace(settings, cohorts=k)),
         cohort_counts,
     )
     return dict(zip(cohort_counts, fitted))
 
 
-def nearest_centre(centres: np.ndarray) -> Column:
-    """A struct of the ``cluster_id`` nearest to ``features`` and the ``squared_distance``."""
+def assign_clusters(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The points with the ``cluster_id`` of the nearest centre and their ``squared_distance``."""
 
     @F.arrow_udf("cluster_id int, squared_distance double")
     def locate(features: pa.Array) -> pa.Array:
         found = nearest(to_matrix(features), centres)
         return pa.StructArray.from_arrays(found, names=["cluster_id", "squared_distance"])
 
-    return locate("features")
-
-
-def assign_clusters(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """The points with ``cluster_id`` and ``squared_distance`` added."""
-    located = points.withColumn("nearest", nearest_centre(centres))
-    return located.select(*points.columns, "nearest.*")
+    return points.withColumn("nearest", locate("features")).select(*points.columns, "nearest.*")
 
 
 def centres_literal(centres: np.ndarray) -> Column:
@@ -74,7 +110,7 @@ def centres_literal(centres: np.ndarray) -> Column:
 
 
 def cluster_sums(parts: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Per cluster, the sum of ``features`` and the sum of ``weight`` over rows with ``cluster_id``."""
+    """Per ``cluster_id``, the sum of ``features`` and the sum of ``weight``."""
     values = F.array_append("features", F.col("weight").cast("double"))
     cells = (
         parts.select("cluster_id", F.posexplode(values).alias("position", "value"))
@@ -133,26 +169,3 @@ def reproducible_clusters(points: DataFrame, id_column: str, settings: ModelSett
     finally:
         cached.unpersist()
     return assign_clusters(points, centres)
-
-
-def describe_candidates(points: DataFrame, candidates: dict[int, np.ndarray]) -> DataFrame:
-    """Per ``k``: the ``user_count``, the ``cost``, and the ``sizes`` and ``centres`` of clusters."""
-
-    def describe(k: int, centres: np.ndarray) -> DataFrame:
-        per_cluster = (
-            assign_clusters(points, centres)
-            .groupBy("cluster_id")
-            .agg(F.count("*").alias("size"), F.sum("squared_distance").alias("cost"))
-        )
-        totals = per_cluster.agg(
-            or_zero(F.sum("size")).alias("user_count"),
-            or_zero(F.sum("cost")).alias("cost"),
-            F.map_from_entries(F.collect_list(F.struct("cluster_id", "size"))).alias("size_of"),
-            centres_literal(centres).alias("centres"),
-        )
-        sizes = F.transform("centres", lambda _, cluster: or_zero(F.col("size_of")[cluster]))
-        return totals.select(
-            F.lit(k).alias("k"), "user_count", "cost", sizes.alias("sizes"), "centres"
-        )
-
-    return reduce(DataFrame.unionByName, (describe(*entry) for entry in candidates.items()))

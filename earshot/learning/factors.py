@@ -142,6 +142,14 @@ def _vector_sum(weight: str, rank: int) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
+def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum over all rows of ``factors`` times itself, a ``rank`` by ``rank`` matrix."""
+    triangle = vectors.agg(_outer_product_sum("1", rank)).first()[0]
+    gram, (rows, columns) = np.empty((rank, rank)), np.triu_indices(rank)
+    gram[rows, columns] = gram[columns, rows] = [cell or 0.0 for cell in triangle]
+    return gram
+
+
 def fit_to_partners(
     counts: DataFrame, id_column: str, partners: DataFrame, settings: ModelSettings
 ) -> DataFrame:
@@ -154,8 +162,8 @@ def fit_to_partners(
     rank, regularisation = settings.rank, settings.regularisation
     weight, target, background = "1", "frequency", 0.0
     if settings.implicit:
-        every_partner = partners.agg(_outer_product_sum("1", rank)).first()[0]
-        weight, target, background = "frequency", "frequency + 1", np.array(every_partner, float)
+        weight, target = "frequency", "frequency + 1"
+        background = gram_matrix(partners, rank)[np.triu_indices(rank)]
 
     @F.arrow_udf("array<float>")
     def solve(triangles: pa.Array, moments: pa.Array, ratings: pa.Array) -> pa.Array:

@@ -33,7 +33,7 @@ def _summarise(points: DataFrame, label: str) -> DataFrame:
 
 
 def _distances(clusters: pa.Table, label: str) -> Column:
-    """Mean squared distance to the ``own`` cluster and the nearest ``other``; infinite if absent."""
+    """Mean squared distance to the ``own`` cluster and the nearest ``other``, or infinity."""
     labels = clusters[label].combine_chunks()
     means, variances = to_matrix(clusters["mean"].combine_chunks()), clusters["variance"].to_numpy()
 

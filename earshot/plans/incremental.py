@@ -47,7 +47,7 @@ class IncrementalJob(ABC):
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``rows`` that a much larger table lacks. A small batch scans it but does not shuffle it."""
+    """The ``rows`` that a much larger table lacks. A small batch scans it without a shuffle."""
     rows = materialize(rows)
     seen = join_lookup(stored, rows, rows.columns, "left_semi")
     return rows.join(seen, rows.columns, "left_anti")

@@ -95,7 +95,8 @@ def planted_tables(seed: int = 3) -> dict[str, list[tuple]]:
             plays += [(user, None, song, None) for song in random.sample(songs, 10) * 3]
             if number < 30:
                 clicks.append((f"{taste}-news", user, "20230301"))
-        feed += [("first.csv", f"{taste}-new,,{song},") for song in [*songs[:9], f"{taste}-hit"] * 3]
+        first_plays = [*songs[:9], f"{taste}-hit"] * 3
+        feed += [("first.csv", f"{taste}-new,,{song},") for song in first_plays]
         feed += [("second.csv", f"{taste}-late,,{taste}-hit,")] * 30
     return {
         "plays": plays,

@@ -10,6 +10,7 @@ import pytest
 from earshot.learning.factors import Factors, RatingMatrix, learn_factors
 from earshot.learning.recommend import recommend_songs
 from earshot.learning.settings import EXPLICIT, IMPLICIT, ModelSettings
+from earshot.operators.indexing import KINDS
 from earshot.queries import models, preparation
 from earshot.queries.common_sql import DEFINITIONS
 from earshot.queries.preparation_sql import PLAY_COUNTS
@@ -84,7 +85,8 @@ def test_senseless_settings_are_refused():
 def test_parameter_search_scores_held_out_pairs(spark, folder):
     train, held_out = [], []
     for user, song, frequency in sql_rows(folder, PLAY_COUNTS):
-        (train if crc32(f"{user},{song}".encode()) % 5 else held_out).append((user, song, frequency))
+        side = train if crc32(f"{user},{song}".encode()) % 5 else held_out
+        side.append((user, song, frequency))
     users, songs = {row[0] for row in train}, {row[1] for row in train}
     trained = np.array([row[2] for row in train])
     tested = np.array([count for user, song, count in held_out if user in users and song in songs])
@@ -119,7 +121,7 @@ def test_recommendations_are_the_best_under_the_saved_vectors(spark, request, tm
     rows = models.recommend_songs(spark, folder, str(tmp_path)).collect()
 
     saved = TableStore(spark, str(tmp_path)).latest()
-    users, songs = (vectors_by_id(saved.read(t).collect()) for t in ("user_factors", "song_factors"))
+    users, songs = (vectors_by_id(saved.read(f"{kind}_factors").collect()) for kind in KINDS)
     heard = ratings_by_user(sql_rows(folder, PLAY_COUNTS))
     expected = recommended_by_brute_force(users, songs, heard)
     assert_rows([(r[0], r[1], r[3]) for r in rows], [(r[0], r[1], r[3]) for r in expected])

@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from random import Random
 
-import pytest
-
 from earshot.operators.components import connected_components
 from earshot.operators.refinement import refine_segments
 from earshot.plans.inputs import Inputs
