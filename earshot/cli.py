@@ -60,12 +60,12 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _campaign(spark: SparkSession, args: Namespace) -> None:
     """Learn cohorts, score the notifications and write the three output folders."""
     job_type = MergedCampaignJob if args.merge_cohorts else ExclusiveCampaignJob
-    source = files.RawFiles(spark, args.plays, args.metadata, args.notifications, args.clicks)
+    paths = args.plays, args.metadata, args.notifications, args.clicks
     segments = None
     if args.segments:
         segments = spark.read.schema(schemas.LISTENER_SEGMENTS).parquet(args.segments)
     job = job_type(
-        Inputs(source),
+        Inputs(files.RawFiles(spark, *paths, multiline=args.multiline)),
         args.output,
         segments=segments,
         settings=replace(job_type.default_settings, cohorts=args.cohorts),
@@ -148,6 +148,7 @@ def _parser() -> ArgumentParser:
     add("--segments", help="Parquet of user_id,segment_id to use instead of learning cohorts")
     add("--cohorts", **cohort_count)
     add("--top", type=_at_least(1), default=TOP_NOTIFICATIONS, help="notifications to report")
+    add("--multiline", action="store_true", help="allow line breaks in quoted CSV fields")
     add("--single-file", action="store_true", help="write the cohort members as one file")
     add("--resume", action="store_true", help="finish a run that was stopped")
 

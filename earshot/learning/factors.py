@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -14,13 +13,24 @@ from pyspark.sql import functions as F
 from earshot.functions.vectors import dot
 from earshot.learning.kernels import solve_ridge, to_lists, to_matrix
 from earshot.learning.settings import ModelSettings
-from earshot.operators.indexing import index_users_and_songs, with_indexes
-from earshot.operators.joins import join_lookup
+from earshot.operators.indexing import KINDS, index_users_and_songs, with_indexes
+from earshot.operators.joins import gather, join_lookup
 from earshot.sources.workspace import materialize
 
 # MLlib's ALS holds a block of ratings in one task. Blocks are sized between these two numbers.
 MIN_BLOCK_RATINGS = 75_000
 MAX_BLOCK_RATINGS = 5_000_000
+# Each of its tasks also keeps a buffer for every pair of a user block and a song block.
+MAX_BLOCKS = 1_000
+
+
+@dataclass(frozen=True)
+class Ratings:
+    """``user_index, song_index, frequency``, their number, and the most that any one id has."""
+
+    rows: DataFrame
+    count: int
+    most_of_one_id: int
 
 
 @dataclass(frozen=True)
@@ -41,17 +51,17 @@ class RatingMatrix:
         """The counts with ``user_index`` and ``song_index``."""
         return with_indexes(self.counts, self.users, self.songs)
 
-    @cached_property
-    def extent(self) -> tuple[int, int]:
-        """The number of ratings in all, and the most that any one user or song has."""
+    def ratings(self) -> Ratings:
+        """The counts by index alone."""
         partners = self.users.select("partners").union(self.songs.select("partners"))
-        twice_the_ratings, most = partners.agg(F.sum("partners"), F.max("partners")).first()
-        return (twice_the_ratings or 0) // 2, most or 0
+        twice_the_count, most = partners.agg(F.sum("partners"), F.max("partners")).first()
+        rows = self.indexed().drop("user_id", "song_id")
+        return Ratings(rows, (twice_the_count or 0) // 2, most or 0)
 
 
 @dataclass(frozen=True)
 class Factors:
-    """``user_id, factors`` and ``song_id, factors``."""
+    """Two tables of a key and its ``factors``. The key is either the id or the index."""
 
     users: DataFrame
     songs: DataFrame
@@ -59,38 +69,50 @@ class Factors:
     def stacked(self) -> DataFrame:
         """Both tables as ``kind, id, factors``."""
         users, songs = (
-            side.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "factors")
-            for kind, side in (("user", self.users), ("song", self.songs))
+            side.toDF("id", "factors").select(F.lit(kind).alias("kind"), "*")
+            for kind, side in zip(KINDS, (self.users, self.songs))
         )
         return users.unionByName(songs)
 
     def predict(self, pairs: DataFrame, rank: int) -> DataFrame:
         """The pairs whose user and song both have factors, with their ``prediction``."""
-        known = join_lookup(pairs, self.users.toDF("user_id", "of_user"), "user_id")
-        known = join_lookup(known, self.songs.toDF("song_id", "of_song"), "song_id")
+        known = pairs
+        for name, side in (("of_user", self.users), ("of_song", self.songs)):
+            known = join_lookup(known, side.withColumnRenamed("factors", name), side.columns[0])
         return known.select(*pairs.columns, dot("of_user", "of_song", rank).alias("prediction"))
 
 
 def learn_factors(
     matrix: RatingMatrix, settings: ModelSettings, max_block_ratings: int = MAX_BLOCK_RATINGS
 ) -> Factors:
-    """Factorise the matrix. The last step fits the users, so they are optimal for the songs.
+    """The factors of every ``user_id`` and ``song_id`` of the matrix."""
+    learned = factorise(matrix.ratings(), settings, max_block_ratings)
+    return Factors(
+        matrix.users.join(learned.users, "user_index").select("user_id", "factors"),
+        matrix.songs.join(learned.songs, "song_index").select("song_id", "factors"),
+    )
+
+
+def factorise(
+    ratings: Ratings, settings: ModelSettings, max_block_ratings: int = MAX_BLOCK_RATINGS
+) -> Factors:
+    """Factors by index. The last step fits the users, so they are optimal for the songs.
 
     MLlib's solver keeps all ratings of one id in one block. If a hit song or a shared account has
-    more than a block should hold, the same iterations run as aggregates, which split any id.
+    more than a block should hold, or the blocks would be too many, the same iterations run as
+    aggregates, which split any id.
     """
-    ratings, most_of_one_id = matrix.extent
-    if not ratings:
-        users, songs = matrix.users.select("user_id"), matrix.songs.select("song_id")
-        return Factors(_random_factors(users, settings), _random_factors(songs, settings))
-    if most_of_one_id > max_block_ratings:
-        return _learn_by_aggregation(matrix, settings)
-    cores = matrix.counts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ratings / max_block_ratings, min(ratings / MIN_BLOCK_RATINGS, cores))
-    return _learn_in_blocks(matrix, settings, math.ceil(blocks))
-
-
-def _learn_in_blocks(matrix: RatingMatrix, settings: ModelSettings, blocks: int) -> Factors:
+    if not ratings.count:
+        return Factors(*(_random_factors(ratings.rows, kind, settings) for kind in KINDS))
+    fewest_blocks = ratings.count / max_block_ratings
+    if ratings.most_of_one_id > max_block_ratings or fewest_blocks > MAX_BLOCKS:
+        return _factorise_by_aggregation(materialize(ratings.rows), settings)
+    cores = ratings.rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(fewest_blocks, min(ratings.count / MIN_BLOCK_RATINGS, cores, MAX_BLOCKS))
+    return _factorise_in_blocks(ratings.rows, settings, math.ceil(blocks))
+
+
+def _factorise_in_blocks(rows: DataFrame, settings: ModelSettings, blocks: int) -> Factors:
     model = ALS(
         userCol="user_index",
         itemCol="song_index",
@@ -102,28 +124,24 @@ def _learn_in_blocks(matrix: RatingMatrix, settings: ModelSettings, blocks: int)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=settings.seed,
-    ).fit(matrix.indexed())
-
-    def by_id(kind: str, index: DataFrame, learned: DataFrame) -> DataFrame:
-        named = index.join(learned.toDF(f"{kind}_index", "factors"), f"{kind}_index")
-        return named.select(f"{kind}_id", "factors")
-
+    ).fit(rows)
     return Factors(
-        by_id("user", matrix.users, model.userFactors),
-        by_id("song", matrix.songs, model.itemFactors),
+        model.userFactors.toDF("user_index", "factors"),
+        model.itemFactors.toDF("song_index", "factors"),
     )
 
 
-def _learn_by_aggregation(matrix: RatingMatrix, settings: ModelSettings) -> Factors:
-    users = _random_factors(matrix.users.select("user_id"), settings)
+def _factorise_by_aggregation(rows: DataFrame, settings: ModelSettings) -> Factors:
+    users = _random_factors(rows, "user", settings)
     for _ in range(settings.factor_iterations):
-        songs = materialize(fit_to_partners(matrix.counts, "song_id", users, settings))
-        users = materialize(fit_to_partners(matrix.counts, "user_id", songs, settings))
+        songs = materialize(fit_to_partners(rows, "song_index", users, settings))
+        users = materialize(fit_to_partners(rows, "user_index", songs, settings))
     return Factors(users, songs)
 
 
-def _random_factors(ids: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Start vectors of about unit length, hashed from the id so that a retry repeats them."""
+def _random_factors(rows: DataFrame, kind: str, settings: ModelSettings) -> DataFrame:
+    """Start vectors of about unit length, hashed from the index so that a retry repeats them."""
+    ids = rows.select(f"{kind}_index").distinct()
     scale = math.sqrt(3 / settings.rank) / 2**63
     draws = (F.xxhash64(*ids.columns, F.lit(settings.seed), F.lit(i)) for i in range(settings.rank))
     return ids.withColumn("factors", F.array(*((draw * scale).cast("float") for draw in draws)))
@@ -172,7 +190,7 @@ def fit_to_partners(
         return to_lists(solutions.astype(np.float32))
 
     # Moving narrow ratings together first lets the much wider sums combine before their shuffle.
-    rated = join_lookup(counts, partners, partners.columns[0]).hint("rebalance", id_column)
+    rated = gather(join_lookup(counts, partners, partners.columns[0]), id_column)
     equations = rated.groupBy(id_column).agg(
         _outer_product_sum(weight, rank).alias("triangle"),
         _vector_sum(target, rank).alias("moments"),

@@ -11,14 +11,14 @@ KINDS = ("user", "song")
 MAX_INDEX = 2**31 - 1
 
 
-def index_ids(counts: DataFrame, kind: str, start: int = 0) -> DataFrame:
-    """Number the users or the songs of play counts from ``start``, most partners first.
+def count_partners(counts: DataFrame, kind: str) -> DataFrame:
+    """``<kind>_id, partners``: each user's distinct songs, or each song's distinct users."""
+    return counts.groupBy(f"{kind}_id").agg(F.count("*").alias("partners"))
 
-    A user's partners are their distinct songs and a song's are its distinct users. The columns are
-    ``<kind>_id, partners, <kind>_index``. Raises ``OverflowError`` beyond 32 bits.
-    """
+
+def number_ids(ids: DataFrame, kind: str, start: int = 0) -> DataFrame:
+    """Add ``<kind>_index`` from ``start``, most partners first; an error beyond 32 bits."""
     id_column = f"{kind}_id"
-    ids = counts.groupBy(id_column).agg(F.count("*").alias("partners"))
     numbered, total = number_rows(ids, [F.desc("partners"), id_column])
     if start + total - 1 > MAX_INDEX:
         raise OverflowError(f"{start + total:,} {kind} ids do not fit a 32-bit index")
@@ -26,6 +26,11 @@ def index_ids(counts: DataFrame, kind: str, start: int = 0) -> DataFrame:
     return numbered.select(id_column, "partners", index.alias(f"{kind}_index"))
 
 
+def index_ids(counts: DataFrame, kind: str) -> DataFrame:
+    """``<kind>_id, partners, <kind>_index`` for the users or the songs of play counts."""
+    return number_ids(count_partners(counts, kind), kind)
+
+
 def index_users_and_songs(counts: DataFrame) -> list[DataFrame]:
     """The user index and the song index. ``counts`` is read twice, so pass a written table."""
     return map_concurrently(counts.sparkSession, lambda kind: index_ids(counts, kind), KINDS)

@@ -1,10 +1,16 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins that stay balanced when a single key holds a large share of the rows.
+
+Adaptive execution splits a hot partition only if no neighbouring step relies on the same
+partitioning. Shuffling by a digest of the key, which no other step knows, keeps it free to do so.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.sources.workspace import materialize
 
+_DIGEST = "key_digest"
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -17,12 +23,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    A small lookup is broadcast. Otherwise adaptive execution splits the hot partitions, which it
-    does only if both sides come straight from a shuffle. A lookup that was just grouped by the
-    join key would not, so it is rebalanced first.
+    A small lookup is broadcast. Otherwise the hot keys are split over several tasks.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance")
-    return rows.join(side, on, how)
+    keys = [on] if isinstance(on, str) else on
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    rows, lookup = (side.withColumn(_DIGEST, F.hash(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [*keys, _DIGEST], how).drop(_DIGEST)
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key into one task, or into several if they are very many."""
+    return rows.withColumn(_DIGEST, F.hash(key)).hint("rebalance", _DIGEST).drop(_DIGEST)
 
 
 def join_members(segments: DataFrame, per_segment: DataFrame, how: str = "inner") -> DataFrame:
@@ -38,5 +50,5 @@ def join_members(segments: DataFrame, per_segment: DataFrame, how: str = "inner"
         return segments.join(F.broadcast(per_segment), "segment_id", how)
     salts = segments.sparkSession.sparkContext.defaultParallelism
     salted = segments.withColumn("salt", F.pmod(F.hash("user_id"), F.lit(salts)))
-    copies = per_segment.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = join_lookup(per_segment, salted.select("segment_id", "salt").distinct(), "segment_id")
     return salted.join(copies, ["segment_id", "salt"], how).drop("salt")

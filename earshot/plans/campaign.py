@@ -10,7 +10,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import audience, ctr, listening, targeting
+from earshot.operators import audience, cleaning, ctr, listening, targeting
 from earshot.plans.inputs import Inputs
 from earshot.sources.tables import Tables
 
@@ -40,6 +40,11 @@ class Campaign(ABC):
         """The cohorts that are notified, each with its artist."""
         return self.choose(self.listens) if self._saved_targets is None else self._saved_targets
 
+    @cached_property
+    def clicks(self) -> DataFrame:
+        """The clicks on known notifications."""
+        return cleaning.on_known_notifications(self.inputs.clicks, self.inputs.subjects)
+
     @staticmethod
     @abstractmethod
     def choose(listens: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ class MergedCampaign(Campaign):
     @property
     def response(self) -> DataFrame:
         """Recipients and clickers per route."""
-        return ctr.route_response(self.routes, self.segments, self.inputs.clicks)
+        return ctr.route_response(self.routes, self.segments, self.clicks)
 
     @property
     def rates(self) -> DataFrame:
@@ -90,4 +95,4 @@ class ExclusiveCampaign(Campaign):
 
     @property
     def rates(self) -> DataFrame:
-        return ctr.rates_by_click_rows(self.routes, self.segments, self.inputs.clicks)
+        return ctr.rates_by_click_rows(self.routes, self.segments, self.clicks)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.concurrency import map_concurrently
 from earshot.operators.cleaning import clean_plays
-from earshot.operators.indexing import KINDS, index_ids
-from earshot.operators.joins import join_lookup
+from earshot.operators.indexing import KINDS, count_partners, number_ids
 from earshot.operators.listening import play_counts
 from earshot.plans.incremental import IncrementalJob
 from earshot.sources.store import Transaction
@@ -29,8 +28,8 @@ class IdRegistry(IncrementalJob):
         def extend(kind: str) -> None:
             table, id_column = f"{kind}_index", f"{kind}_id"
             known = change.read(table, _INDEX).select(F.col("id").alias(id_column))
-            unknown = join_lookup(counts, known, id_column, "left_anti")
-            added = index_ids(unknown, kind, start=known.count()).select(
+            unknown = count_partners(counts, kind).join(known, id_column, "left_anti")
+            added = number_ids(unknown, kind, start=known.count()).select(
                 F.col(id_column).alias("id"),
                 F.col(table).alias("id_index"),
                 F.lit(change.has(table)).alias("is_new"),

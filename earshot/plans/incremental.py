@@ -11,6 +11,9 @@ from earshot.operators.joins import join_lookup
 from earshot.sources.store import Snapshot, TableStore, Transaction
 from earshot.sources.workspace import materialize
 
+# A table that grows by one part per update is rewritten as a single part after this many.
+MAX_PARTS = 32
+
 
 class IncrementalJob(ABC):
     """Tables at ``path`` that are kept current. Each update is committed whole or not at all."""
@@ -43,7 +46,7 @@ class IncrementalJob(ABC):
             fresh = materialize(offered.join(merged, "file_name", "left_anti"))
             if not fresh.isEmpty():
                 self.apply(change, parse(join_lookup(lines, fresh, "file_name", "left_semi")))
-                change.replace("merged_files", merged.unionByName(fresh))
+                append_part(change, "merged_files", fresh)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,18 +56,28 @@ def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(seen, rows.columns, "left_anti")
 
 
+def append_part(
+    change: Transaction,
+    table: str,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+) -> DataFrame:
+    """Append ``rows`` and return them as written, first merging the parts if they are many."""
+    if len(change.folders(table)) >= MAX_PARTS:
+        change.replace(table, merge(change.read(table)))
+    return change.append(table, rows)
+
+
 @dataclass(frozen=True)
 class Totals:
     """A table of sums per key, to which an update appends only its own part.
 
-    Reading adds the parts up, so an update costs as much as its batch and not as the table. After
-    ``max_parts`` updates the parts are rewritten as one.
+    Reading adds the parts up, so an update costs as much as its batch and not as the table.
     """
 
     table: str
     schema: str
     keys: tuple[str, ...]
-    max_parts: int = 32
 
     def parts(self, state: Snapshot) -> DataFrame:
         """The stored rows, in which a key occurs once per update that touched it."""
@@ -73,13 +86,12 @@ class Totals:
     def read(self, state: Snapshot) -> DataFrame:
         """One row per key."""
         parts = self.parts(state)
-        if len(state.folders(self.table)) <= 1:
-            return parts
-        sums = (F.sum(name).alias(name) for name in parts.columns if name not in self.keys)
-        return parts.groupBy(*self.keys).agg(*sums)
+        return self._sum(parts) if len(state.folders(self.table)) > 1 else parts
 
     def add(self, change: Transaction, amounts: DataFrame) -> DataFrame:
         """Add ``amounts``, which has one row per key, and return it as written."""
-        if len(change.folders(self.table)) >= self.max_parts:
-            change.replace(self.table, self.read(change))
-        return change.append(self.table, amounts)
+        return append_part(change, self.table, amounts, self._sum)
+
+    def _sum(self, parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in parts.columns if name not in self.keys)
+        return parts.groupBy(*self.keys).agg(*sums)

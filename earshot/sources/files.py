@@ -2,6 +2,9 @@
 
 The CSV inputs have no header. Fields are taken by position: double quotes protect commas, empty
 and missing fields are null, surplus fields are dropped and nothing is trimmed.
+
+A record is one line, which lets Spark split a file of any size. With ``multiline``, quotes protect
+line breaks too, and each file is read by a single task.
 """
 
 from dataclasses import dataclass
@@ -19,23 +22,23 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 BYTES_PER_BATCH = 256 * 2**30
 
 
-def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(path)
+def _read_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=multiline).csv(path)
 
 
-def read_plays(spark: SparkSession, path: str) -> DataFrame:
+def read_plays(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Click-stream CSV as ``user_id, play_ts, song_id, play_date``."""
-    return _read_csv(spark, path, schemas.PLAYS)
+    return _read_csv(spark, path, schemas.PLAYS, multiline)
 
 
-def read_notification_artists(spark: SparkSession, path: str) -> DataFrame:
+def read_notification_artists(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Notification CSV as ``notify_id, artist_id``."""
-    return _read_csv(spark, path, schemas.NOTIFICATION_ARTISTS)
+    return _read_csv(spark, path, schemas.NOTIFICATION_ARTISTS, multiline)
 
 
-def read_notification_clicks(spark: SparkSession, path: str) -> DataFrame:
+def read_notification_clicks(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Click CSV as ``notify_id, user_id, click_date``."""
-    return _read_csv(spark, path, schemas.NOTIFICATION_CLICKS)
+    return _read_csv(spark, path, schemas.NOTIFICATION_CLICKS, multiline)
 
 
 def read_song_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -99,15 +102,16 @@ class RawFiles:
     song_metadata_path: str
     notification_artists_path: str
     notification_clicks_path: str
+    multiline: bool = False
 
     def plays(self) -> DataFrame:
-        return read_plays(self.spark, self.plays_path)
+        return read_plays(self.spark, self.plays_path, self.multiline)
 
     def song_metadata(self) -> DataFrame:
         return read_song_metadata(self.spark, self.song_metadata_path)
 
     def notification_artists(self) -> DataFrame:
-        return read_notification_artists(self.spark, self.notification_artists_path)
+        return read_notification_artists(self.spark, self.notification_artists_path, self.multiline)
 
     def notification_clicks(self) -> DataFrame:
-        return read_notification_clicks(self.spark, self.notification_clicks_path)
+        return read_notification_clicks(self.spark, self.notification_clicks_path, self.multiline)

@@ -52,6 +52,15 @@ def test_a_path_may_be_a_file_a_folder_or_a_glob(spark, landed):
     assert_rows(usable(landed / "t*"), USABLE_PLAYS[3:])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quotes_protect_line_breaks_on_request(spark, tmp_path, line_end):
+    lines = [*PLAY_LINES, 'u9,"1\n",s1,d']
+    (tmp_path / "plays.csv").write_bytes(line_end.join(lines).encode())
+    plays = files.read_plays(spark, str(tmp_path), multiline=True)
+    usable = plays.dropna(subset=["user_id", "song_id"])
+    assert_rows(usable, [*USABLE_PLAYS, ("u9", "1\n", "s1", "d")])
+
+
 def test_unusable_play_lines_are_quarantined_unless_blank(spark, landed, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     assert_rows(files.ingest_play_files(spark, str(landed), quarantine), USABLE_PLAYS)

@@ -1,12 +1,12 @@
 """Incremental jobs reach the same tables however their input is split, repeated or interrupted."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators.indexing import MAX_INDEX, index_ids
+from earshot.operators.indexing import MAX_INDEX, number_ids
+from earshot.plans import incremental
 from earshot.plans.daily_plays import DailyPlays
 from earshot.plans.inputs import Inputs
 from earshot.plans.running_totals import PlayCounts
@@ -51,7 +51,7 @@ def test_a_stop_during_a_merge_leaves_the_last_table(spark, tmp_path, monkeypatc
 
 
 def test_rewriting_the_parts_as_one_keeps_the_totals(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(PlayCounts, "TOTALS", replace(PlayCounts.TOTALS, max_parts=2))
+    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
     lines, counts = Tables(spark, odd).play_feed(), PlayCounts(spark, str(tmp_path))
     for [name] in lines.select("file_name").distinct().collect():
         counts.add_files(lines.where(F.col("file_name") == name), usable_plays)
@@ -120,8 +120,8 @@ def test_a_late_play_joins_its_day_and_bad_rows_get_a_reason(spark, tmp_path):
 
 
 def test_indexes_beyond_32_bits_fail_clearly(spark):
-    counts = spark.createDataFrame([("a", "s"), ("b", "s")], "user_id string, song_id string")
-    last = index_ids(counts, "user", start=MAX_INDEX - 1)
+    ids = spark.createDataFrame([("a", 1), ("b", 1)], "user_id string, partners bigint")
+    last = number_ids(ids, "user", start=MAX_INDEX - 1)
     assert_rows(last, [("a", 1, MAX_INDEX - 1), ("b", 1, MAX_INDEX)])
     with pytest.raises(OverflowError, match="32-bit"):
-        index_ids(counts, "user", start=MAX_INDEX)
+        number_ids(ids, "user", start=MAX_INDEX)
