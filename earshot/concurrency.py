@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,11 @@ def map_concurrently(
 ) -> list[Result]:
     """``[job(item) for item in items]``, letting one job use the cores that another leaves idle.
 
-    The jobs inherit the caller's job group and scheduler pool.
+    The jobs inherit the caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

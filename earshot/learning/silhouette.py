@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.learning.kernels import nearest, to_matrix
+from earshot.operators.joins import join_lookup
 from earshot.sources.workspace import materialize
 
 # The most cluster summaries that are collected and sent to the tasks at a time.
@@ -72,7 +73,7 @@ def cluster_quality(
     within, between = F.try_divide(F.col("own") * size, size - 1), F.col("other")
     score = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
     return (
-        measured.join(clusters.drop("mean"), label)
+        join_lookup(measured, clusters.drop("mean"), label)
         .groupBy(label, "member_count", (size * F.col("variance")).alias("cost"))
         .agg(F.avg(F.when(between < infinity, score)).alias("silhouette"))
     )

@@ -30,6 +30,11 @@ def first_click_days(clicks: DataFrame, *keys: str) -> DataFrame:
     return with_day(clicks, "click_date").groupBy(*keys).agg(F.min("day").alias("day"))
 
 
+def send_days(clicks: DataFrame) -> DataFrame:
+    """``notify_id, send_day``. Sends are not logged, so a notification's first click dates it."""
+    return first_click_days(clicks, "notify_id").withColumnRenamed("day", "send_day")
+
+
 def _clickers_per_segment(clicks: DataFrame, segments: DataFrame) -> DataFrame:
     listed = join_lookup(clickers(clicks), segments, "user_id")
     return listed.groupBy(*_ROUTE).agg(F.count("*").alias("click_users"))
@@ -186,14 +191,10 @@ def rates_by_day(routes: DataFrame, segments: DataFrame, clicks: DataFrame) -> D
 def backtest_rates(
     history: DataFrame, subjects: DataFrame, segments: DataFrame, clicks: DataFrame
 ) -> DataFrame:
-    """Rates under the targets of ``targeting.target_history`` as they stood on each ``send_day``.
-
-    Sends are not logged, so a notification's first click dates it.
-    """
-    send_days = first_click_days(clicks, "notify_id").withColumnRenamed("day", "send_day")
+    """Rates under the targets of ``targeting.target_history`` as of each ``send_day``."""
     send_day, until = F.col("send_day"), F.col("until")
     routes = (
-        subjects.join(send_days, "notify_id")
+        subjects.join(send_days(clicks), "notify_id")
         .join(history, "artist_id")
         .where((F.col("since") < send_day) & (until.isNull() | (send_day <= until)))
         .select(*_ROUTE, "send_day")

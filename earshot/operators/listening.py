@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import fits_broadcast, join_lookup
 from earshot.operators.ranking import first_per_group, top_per_group
 
+# A count is turned back into rows in pieces of at most this many.
+ROWS_PER_PIECE = 10_000
+
 
 def count_plays(plays: DataFrame, *keys: str) -> DataFrame:
     """The ``frequency`` of plays per key, from single plays or from finer counts."""
@@ -55,9 +58,20 @@ def segment_artist_listens(
     return artist_listens(labelled, credits, "segment_id", *keys)
 
 
+def single_plays(plays: DataFrame) -> DataFrame:
+    """One row per play, also from counts. A huge count is spread over the tasks before it grows."""
+    if "frequency" not in plays.columns:
+        return plays
+    left = F.explode(F.sequence("frequency", F.lit(1), F.lit(-ROWS_PER_PIECE)))
+    tasks = plays.sparkSession.sparkContext.defaultParallelism
+    pieces = plays.withColumn("frequency", left).repartition(tasks, *plays.columns)
+    copies = F.explode(F.sequence(F.lit(1), F.least("frequency", F.lit(ROWS_PER_PIECE))))
+    return pieces.withColumn("frequency", copies).drop("frequency")
+
+
 def listen_rows(plays: DataFrame, credit_rows: DataFrame, listeners: DataFrame) -> DataFrame:
     """One row per single listen and row of ``listeners``, with the ``artist_id`` listened to."""
-    heard = join_lookup(plays.select("user_id", "song_id"), listeners, "user_id")
+    heard = single_plays(join_lookup(plays, listeners, "user_id"))
     return join_lookup(heard, credit_rows, "song_id")
 
 

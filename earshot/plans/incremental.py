@@ -1,7 +1,8 @@
 """The frame of jobs that fold new rows into saved tables, in batches or from a stream."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_lookup
 from earshot.sources.store import Snapshot, TableStore, Transaction
-from earshot.sources.workspace import materialize
+from earshot.sources.workspace import materialize, scratch_scope
 
 # A table that grows by one part per update is rewritten as a single part after this many.
 MAX_PARTS = 32
@@ -25,14 +26,20 @@ class IncrementalJob(ABC):
     def apply(self, change: Transaction, rows: DataFrame) -> None:
         """Fold a batch of raw rows into the tables."""
 
+    @contextmanager
+    def update(self) -> Iterator[Transaction]:
+        """A transaction on the tables that leaves no intermediate tables behind."""
+        with scratch_scope(), self.store.transaction() as change:
+            yield change
+
     def add(self, rows: DataFrame) -> None:
         """Apply a batch unconditionally. Where repeats would count, prefer ``add_once``."""
-        with self.store.transaction() as change:
+        with self.update() as change:
             self.apply(change, rows)
 
     def add_once(self, rows: DataFrame, load_id: str) -> None:
         """Apply a batch, unless a load of that name has been committed before."""
-        with self.store.transaction() as change:
+        with self.update() as change:
             loads = change.notes.setdefault("loads", [])
             if load_id not in loads:
                 self.apply(change, rows)
@@ -40,7 +47,7 @@ class IncrementalJob(ABC):
 
     def add_files(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
         """Apply the whole files in ``file_name, line`` whose names have not been merged before."""
-        with self.store.transaction() as change:
+        with self.update() as change:
             merged = change.read("merged_files", "file_name string")
             offered = lines.select("file_name").distinct()
             fresh = materialize(offered.join(merged, "file_name", "left_anti"))

@@ -31,3 +31,15 @@ FROM listener_segments LEFT JOIN audience USING (user_id)
 LEFT JOIN familiar USING (notify_id, user_id) LEFT JOIN clickers USING (notify_id, user_id)
 GROUP BY ALL
 """
+
+BEST_PUSHES_PER_LISTENER = f"""{DEFINITIONS}
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY own_listens DESC, notify_id)::INT AS place,
+       notify_id, own_listens
+FROM (
+    SELECT user_id, notify_id, coalesce(sum(listens), 0)::BIGINT AS own_listens
+    FROM (SELECT notify_id, user_id FROM audience) JOIN subjects USING (notify_id)
+    LEFT JOIN user_listens USING (user_id, artist_id) GROUP BY ALL
+)
+QUALIFY place <= 3
+"""

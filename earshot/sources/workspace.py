@@ -1,12 +1,17 @@
 """Working space on shared storage, under the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.sources.filesystem import OwnedFolder
 
+_short_lived: ContextVar[list[OwnedFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -29,10 +34,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     The table outlives any executor, ends the lineage, and tells the planner its true size. It is
-    removed when the application ends.
+    removed when the enclosing ``scratch_scope`` ends, or else with the application.
     """
     spark = rows.sparkSession
     folder = OwnedFolder(spark, f"{shared_root(spark)}/earshot/scratch-")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (scope := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block whose materialized tables end with it, so that a long run does not pile them up."""
+    folders: list[OwnedFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()

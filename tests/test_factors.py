@@ -1,6 +1,6 @@
 """Factor models, and the recommendations and propensities learned from the listening data."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from zlib import crc32
 
@@ -12,7 +12,7 @@ from earshot.learning.recommend import recommend_songs
 from earshot.learning.settings import EXPLICIT, IMPLICIT, ModelSettings
 from earshot.operators.indexing import KINDS
 from earshot.queries import models, preparation
-from earshot.queries.common_sql import DEFINITIONS
+from earshot.queries.common_sql import DEFINITIONS, real_date
 from earshot.queries.preparation_sql import PLAY_COUNTS
 from earshot.sources.store import TableStore
 from tests.support import assert_rows, best_factors, ratings_by_user, sql_rows, vectors_by_id
@@ -105,6 +105,11 @@ def test_parameter_search_scores_held_out_pairs(spark, folder):
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.test_rmse)]
 
 
+def saved_vectors(spark, path) -> list[dict]:
+    saved = TableStore(spark, str(path)).latest()
+    return [vectors_by_id(saved.read(f"{kind}_factors").collect()) for kind in KINDS]
+
+
 def recommended_by_brute_force(users: dict, songs: dict, heard: dict) -> list[tuple]:
     ids = sorted(songs)
     matrix, rows = np.array([songs[song] for song in ids]), []
@@ -120,8 +125,7 @@ def test_recommendations_are_the_best_under_the_saved_vectors(spark, request, tm
     folder = request.getfixturevalue(data)
     rows = models.recommend_songs(spark, folder, str(tmp_path)).collect()
 
-    saved = TableStore(spark, str(tmp_path)).latest()
-    users, songs = (vectors_by_id(saved.read(f"{kind}_factors").collect()) for kind in KINDS)
+    users, songs = saved_vectors(spark, tmp_path)
     heard = ratings_by_user(sql_rows(folder, PLAY_COUNTS))
     expected = recommended_by_brute_force(users, songs, heard)
     assert_rows([(r[0], r[1], r[3]) for r in rows], [(r[0], r[1], r[3]) for r in expected])
@@ -153,19 +157,42 @@ def test_recommendations_are_exact_across_many_blocks_and_ties(spark, no_broadca
     assert_rows(result, recommended_by_brute_force(users, songs, heard))
 
 
-def test_propensities_cover_every_prospect(spark, folder):
+def test_hit_rates_count_the_users_who_played_a_recommendation(spark, folder, tmp_path):
+    result = models.recommendation_hit_rate(spark, folder, str(tmp_path))
+
+    users, songs = saved_vectors(spark, tmp_path)
+    counts = sql_rows(folder, PLAY_COUNTS)
+    heard, listeners = ratings_by_user(counts), Counter(song for _, song, _ in counts)
+    later = sql_rows(folder, f"{DEFINITIONS} SELECT user_id, song_id FROM feed_plays")
+    new = {(u, s) for u, s in later if u in users and s in songs and s not in heard[u]}
+    judges = len({user for user, _ in new})
+    popularity = dict.fromkeys(users, 1), {song: [count] for song, count in listeners.items()}
+    expected = []
+    for method, vectors in (("factors", (users, songs)), ("popularity", popularity)):
+        recommended = recommended_by_brute_force(*vectors, heard)
+        hit = len({user for user, _, song, _ in recommended if (user, song) in new})
+        expected.append((method, judges, hit, hit / judges if judges else None))
+    assert_rows(result, expected)
+
+
+def test_propensities_cover_everyone_who_listened_before_the_send(spark, folder):
     result = models.click_propensity_model(spark, folder)
     sql = f"""{DEFINITIONS}
-        SELECT DISTINCT notify_id, user_id, clicked IS NOT NULL
-        FROM subjects JOIN user_listens USING (artist_id)
+        SELECT DISTINCT notify_id, user_id, send_day IS NOT NULL, clicked IS NOT NULL
+        FROM subjects JOIN listen_rows USING (artist_id)
         LEFT JOIN clickers USING (notify_id, user_id)
+        LEFT JOIN (
+            SELECT notify_id, min({real_date("click_date")}) AS send_day
+            FROM good_clicks GROUP BY ALL
+        ) USING (notify_id)
+        WHERE send_day IS NULL OR {real_date("play_date")} < send_day
     """
     proper = result.where("propensity > 0 AND propensity < 1")
-    assert_rows(proper.select("notify_id", "user_id", "clicked"), sql_rows(folder, sql))
+    assert_rows(proper.select("notify_id", "user_id", "sent", "clicked"), sql_rows(folder, sql))
 
 
 def test_propensities_predict_the_clicks_of_held_out_users(spark, sample):
-    rows = models.click_propensity_model(spark, sample).where("held_out").toPandas()
+    rows = models.click_propensity_model(spark, sample).where("sent AND held_out").toPandas()
     clicks, others = rows.clicked.sum(), (~rows.clicked).sum()
     pairs_in_order = rows.propensity.rank()[rows.clicked].sum() - clicks * (clicks + 1) / 2
     assert pairs_in_order / (clicks * others) > 0.7

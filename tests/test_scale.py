@@ -8,6 +8,7 @@ from earshot.learning import recommend
 from earshot.learning.factors import Factors, fit_to_partners
 from earshot.learning.settings import ModelSettings
 from earshot.operators.joins import join_lookup, join_members
+from earshot.operators.listening import ROWS_PER_PIECE, single_plays
 from earshot.queries import audiences, cohorts, preparation, rates
 from tests.support import assert_rows, settings
 
@@ -67,6 +68,14 @@ def test_a_huge_cohort_is_spread_over_tasks(spark, no_broadcasts):
     assert max(sizes) < 0.6 * ROWS
 
 
+def test_a_huge_count_becomes_rows_in_many_tasks(spark):
+    counts = [("once", 1), ("a piece", ROWS_PER_PIECE), ("huge", 50 * ROWS_PER_PIECE + 1)]
+    plays = single_plays(spark.createDataFrame(counts, "song_id string, frequency bigint"))
+    assert_rows(plays.groupBy("song_id").count(), counts)
+    tasks = plays.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 20 * ROWS_PER_PIECE
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from earshot.concurrency import map_concurrently
+from earshot.sources import filesystem
 from earshot.sources.store import READABLE_COMMITS, TableStore
-from earshot.sources.workspace import materialize, shared_root
+from earshot.sources.workspace import materialize, scratch_scope, shared_root
 from tests.support import assert_rows
 
 
@@ -67,6 +69,18 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in rows.inputFiles())
 
 
+def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
+    def is_there(rows) -> bool:
+        return all(filesystem.exists(spark, name) for name in rows.inputFiles())
+
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = [materialize(before), *map_concurrently(spark, materialize, [before])]
+        assert all(map(is_there, inside))
+    assert not any(map(is_there, inside))
+    assert is_there(before)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
