@@ -64,18 +64,16 @@ def _with_vector(points: DataFrame) -> DataFrame:
 
 def fit_clusters(points: DataFrame, settings: ModelSettings) -> Clustering:
     """At most ``settings.cohorts`` clusters, fewer if there are fewer distinct points."""
-    first, together = points.first(), points.withColumn("cluster_id", F.lit(0))
-    if first is None:
-        return Clustering(np.empty((0, settings.rank)), together)
-    # MLlib fails where it would end up with a single centre.
-    if points.where(F.col("features") != array_literal(first["features"])).isEmpty():
-        return Clustering(np.array([first["features"]]), together)
+    if points.isEmpty():
+        return Clustering(np.empty((0, settings.rank)), points.withColumn("cluster_id", F.lit(0)))
     vectors = _with_vector(points)
     model = KMeans(
         k=settings.cohorts,
         maxIter=settings.cluster_iterations,
         tol=TOLERANCE,
         seed=settings.seed,
+        # The block solver, which MLlib may otherwise choose, fails on fewer centres than k.
+        solver="row",
         **_COLUMNS,
     ).fit(vectors)
     return Clustering(np.array(model.clusterCenters()), model.transform(vectors).drop("vector"))
