@@ -26,11 +26,12 @@ MAX_BLOCKS = 1_000
 
 @dataclass(frozen=True)
 class Ratings:
-    """``user_index, song_index, frequency``, their number, and the most that any one id has."""
+    """``user_index, song_index, frequency``, with the figures that decide how to factorise them."""
 
     rows: DataFrame
     count: int
     most_of_one_id: int
+    highest: int
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,10 @@ class RatingMatrix:
     def ratings(self) -> Ratings:
         """The counts by index alone."""
         partners = self.users.select("partners").union(self.songs.select("partners"))
-        twice_the_count, most = partners.agg(F.sum("partners"), F.max("partners")).first()
-        rows = self.indexed().drop("user_id", "song_id")
-        return Ratings(rows, (twice_the_count or 0) // 2, most or 0)
+        most = partners.agg(F.max("partners")).scalar()
+        count, highest = F.count("*").alias("count"), F.max("frequency").alias("highest")
+        figures = self.counts.agg(count, highest).select("count", most, "highest").first()
+        return Ratings(self.indexed().drop("user_id", "song_id"), *(n or 0 for n in figures))
 
 
 @dataclass(frozen=True)
@@ -98,14 +100,17 @@ def factorise(
 ) -> Factors:
     """Factors by index. The last step fits the users, so they are optimal for the songs.
 
-    MLlib's solver keeps all ratings of one id in one block. If a hit song or a shared account has
-    more than a block should hold, or the blocks would be too many, the same iterations run as
-    aggregates, which split any id.
+    MLlib's solver is the faster one, but has limits. It keeps all ratings of an id in one block,
+    which a hit song or a shared account may overfill, and it fails once the square of a rating is
+    so large that the regularisation is lost in rounding. Beyond those limits the same iterations
+    run as aggregates, which split any id.
     """
     if not ratings.count:
         return Factors(*(_random_factors(ratings.rows, kind, settings) for kind in KINDS))
     fewest_blocks = ratings.count / max_block_ratings
-    if ratings.most_of_one_id > max_block_ratings or fewest_blocks > MAX_BLOCKS:
+    too_large = ratings.most_of_one_id > max_block_ratings or fewest_blocks > MAX_BLOCKS
+    too_steep = not settings.implicit and math.ulp(ratings.highest**2) > settings.regularisation
+    if too_large or too_steep:
         return _factorise_by_aggregation(materialize(ratings.rows), settings)
     cores = ratings.rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(fewest_blocks, min(ratings.count / MIN_BLOCK_RATINGS, cores, MAX_BLOCKS))

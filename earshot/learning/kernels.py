@@ -60,11 +60,15 @@ def nearest(points, centres, penalties=None, barred=None) -> tuple[np.ndarray, n
 
 
 def solve_ridge(triangles: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    """Per row, solve ``(G + ridge * I) x = moment``, given the upper triangle of ``G``."""
+    """Per row, solve ``(G + ridge * I) x = moment``, given the upper triangle of ``G``.
+
+    A ridge that would vanish in the rounding of ``G`` is raised, so that no system is singular.
+    """
     count, size = moments.shape
     rows, columns = np.triu_indices(size)
     systems = np.empty((count, size, size))
     systems[:, rows, columns] = systems[:, columns, rows] = triangles
+    ridges = np.maximum(ridges, 1e-15 * systems.trace(axis1=1, axis2=2))
     systems += ridges[:, None, None] * np.eye(size)
     return np.linalg.solve(systems, moments[..., None])[..., 0]
 

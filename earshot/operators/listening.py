@@ -7,7 +7,7 @@ from earshot.operators.joins import fits_broadcast, join_lookup
 from earshot.operators.ranking import first_per_group, top_per_group
 
 # A count is turned back into rows in pieces of at most this many.
-ROWS_PER_PIECE = 10_000
+ROWS_PER_PIECE = 100_000
 
 
 def count_plays(plays: DataFrame, *keys: str) -> DataFrame:

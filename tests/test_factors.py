@@ -61,6 +61,17 @@ def test_factors_fit_as_well_when_an_id_is_too_hot_for_a_block(spark, sample, se
     assert_good_factors(factors.stacked(), sample, settings)
 
 
+def test_a_pair_with_billions_of_plays_is_fitted(spark, odd):
+    counts = [*sql_rows(odd, PLAY_COUNTS), ("looper", "loop", 3 * 10**11), ("once", "loop", 1)]
+    table = spark.createDataFrame(counts, "user_id string, song_id string, frequency bigint")
+    users, songs = split_kinds(learn_factors(RatingMatrix.from_counts(table), EXPLICIT).stacked())
+
+    assert np.isfinite([*users.values(), *songs.values()]).all()
+    assert users["looper"] @ songs["loop"] == pytest.approx(3e11, rel=1e-3)
+    errors = [users[user] @ songs[song] - frequency for user, song, frequency in counts[:-2]]
+    assert np.mean(np.square(errors)) < np.var([frequency for _, _, frequency in counts[:-2]])
+
+
 @pytest.mark.parametrize(
     "query",
     [
