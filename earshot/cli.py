@@ -1,13 +1,13 @@
 """The command line. Every input path may be a file, a folder or a glob on any Hadoop storage."""
 
 import inspect
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.learning.settings import EXPLICIT
+from earshot.learning.settings import EXPLICIT, ModelSettings
 from earshot.operators.cleaning import clean_plays
 from earshot.operators.ctr import TOP_NOTIFICATIONS
 from earshot.plans.campaign_job import RATES, ExclusiveCampaignJob, MergedCampaignJob
@@ -29,6 +29,7 @@ from earshot.queries import (
 )
 from earshot.session import build_session
 from earshot.sources import files, schemas
+from earshot.sources.store import TableStore
 from earshot.streaming.live_cohorts import LiveCohorts
 from earshot.streaming.runner import follow
 
@@ -46,6 +47,13 @@ _QUERY_MODULES = (
     vectors,
 )
 
+_MODEL_OPTIONS = {
+    "cohorts": "clusters to learn",
+    "rank": "taste factors per listener",
+    "regularisation": "penalty on large factors",
+    "seed": "seed of the random starts",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made queries by name."""
@@ -68,7 +76,7 @@ def _campaign(spark: SparkSession, args: Namespace) -> None:
         Inputs(files.RawFiles(spark, *paths, multiline=args.multiline)),
         args.output,
         segments=segments,
-        settings=replace(job_type.default_settings, cohorts=args.cohorts),
+        settings=args.settings,
         top_count=args.top,
         single_file=args.single_file,
     )
@@ -77,13 +85,13 @@ def _campaign(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a cohort model, or finish one that was stopped."""
-    settings = replace(EXPLICIT, cohorts=args.cohorts, implicit=args.implicit)
-    CohortModel.train(clean_plays(files.read_plays(spark, args.plays)), args.model, settings)
+    plays = clean_plays(files.read_plays(spark, args.plays, args.multiline))
+    CohortModel.train(plays, args.model, args.settings)
 
 
 def _place(spark: SparkSession, args: Namespace) -> None:
     """Add the new listeners of click-stream files to the cohorts of a saved model."""
-    plays = clean_plays(files.read_plays(spark, args.plays))
+    plays = clean_plays(files.read_plays(spark, args.plays, args.multiline))
     CohortModel(spark, args.model).add_new_listeners(plays)
 
 
@@ -107,6 +115,12 @@ def _follow_plays(spark: SparkSession, args: Namespace) -> None:
     follow(job, files.stream_plays(spark, args.plays), args.every).awaitTermination()
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded data folders of a model or state, which may be expired between runs."""
+    for folder in TableStore(spark, args.state).unused_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     options = {"output": args.output} if args.output else {}
@@ -117,76 +131,105 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _at_least(minimum: int) -> Callable[[str], int]:
-    def number(text: str) -> int:
-        if int(text) < minimum:
-            raise ArgumentTypeError(f"must be at least {minimum}")
-        return int(text)
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
 
-    return number
+def _query_list() -> str:
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    return "queries:" + "".join(f"\n  {name}\n      {text}" for name, text in purposes.items())
 
 
 def _parser() -> ArgumentParser:
+    plays, quoting, learning = (ArgumentParser(add_help=False) for _ in range(3))
+    plays.add_argument("plays", help="CSV of user_id,play_ts,song_id,play_date")
+    quoting.add_argument("--multiline", action="store_true", help="allow quoted line breaks in CSV")
+    for name, text in _MODEL_OPTIONS.items():
+        usual, text = getattr(EXPLICIT, name), f"{text} (default: %(default)s)"
+        learning.add_argument(f"--{name}", type=type(usual), default=usual, help=text)
+
     parser = ArgumentParser(prog="earshot", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, reads_plays: bool = True) -> Callable:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: ArgumentParser, epilog: str = "") -> Callable:
+        sub = commands.add_parser(
+            name,
+            parents=shared,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
-        if reads_plays:
-            sub.add_argument("plays", help="CSV of user_id,play_ts,song_id,play_date")
         return sub.add_argument
 
-    cohort_count = {"type": _at_least(2), "default": EXPLICIT.cohorts, "help": "clusters to learn"}
-
-    add = command("campaign", _campaign)
+    add = command("campaign", _campaign, plays, quoting, learning)
     add("metadata", help="text lines of song_id,artist_id,artist_id,...")
     add("notifications", help="CSV of notify_id,artist_id")
     add("clicks", help="CSV of notify_id,user_id,click_date")
     add("output", help="folder for the outputs")
     add("--merge-cohorts", action="store_true", help="merge cohorts that share an artist")
     add("--segments", help="Parquet of user_id,segment_id to use instead of learning cohorts")
-    add("--cohorts", **cohort_count)
-    add("--top", type=_at_least(1), default=TOP_NOTIFICATIONS, help="notifications to report")
-    add("--multiline", action="store_true", help="allow line breaks in quoted CSV fields")
+    add("--top", type=_positive, default=TOP_NOTIFICATIONS, help="notifications to report")
     add("--single-file", action="store_true", help="write the cohort members as one file")
     add("--resume", action="store_true", help="finish a run that was stopped")
 
-    add = command("train", _train)
+    add = command("train", _train, plays, quoting, learning)
     add("model", help="folder for the model")
-    add("--cohorts", **cohort_count)
     add("--implicit", action="store_true", help="take plays as implicit feedback")
 
-    add = command("place", _place)
+    add = command("place", _place, plays, quoting)
     add("model", help="folder of a trained model")
 
-    add = command("ingest", _ingest)
+    add = command("ingest", _ingest, plays)
     add("output", help="folder for the plays and the quarantine")
 
-    add = command("merge-plays", _merge_plays)
+    add = command("merge-plays", _merge_plays, plays)
     add("state", help="folder of the saved counts")
 
-    add = command("follow-plays", _follow_plays)
+    add = command("follow-plays", _follow_plays, plays)
     add("state", help="folder of the tables and the stream's progress")
     add("--model", help="folder of a trained model to keep learning from")
     add("--every", help="look for files at this interval, e.g. '5 minutes'; by default only once")
 
-    add = command("query", _query, reads_plays=False)
-    add("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    add = command("unused", _unused)
+    add("state", help="folder of a model or of saved tables")
+
+    add = command("query", _query, epilog=_query_list())
+    add("name", choices=named_queries(), metavar="name", help="one of the queries below")
     add("tables", help="folder of the Parquet tables")
     add("--result", help="new Parquet folder for the result; by default the first rows are shown")
     add("--output", help="folder for the files or state of a query that writes any")
     return parser
 
 
+def _check(args: Namespace) -> None:
+    """Check the arguments together, and add the model ``settings`` that they amount to."""
+    if args.run in (_campaign, _train):
+        implicit = args.merge_cohorts if args.run is _campaign else args.implicit
+        chosen = {name: getattr(args, name) for name in _MODEL_OPTIONS}
+        args.settings = ModelSettings(implicit=implicit, **chosen)
+    if args.run is _query and args.output:
+        if "output" not in inspect.signature(named_queries()[args.name]).parameters:
+            raise ValueError(f"{args.name} writes no files of its own; use --result")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Wrong arguments print the usage before Spark is started."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.run is _query and args.output:
-        if "output" not in inspect.signature(named_queries()[args.name]).parameters:
-            parser.error(f"{args.name} writes no files of its own; use --result")
     try:
-        args.run(build_session(), args)
+        _check(args)
+    except ValueError as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("earshot").setLevel(logging.INFO)
+    spark = build_session(settings={"spark.ui.enabled": "true"} if args.spark_ui else None)
+    try:
+        args.run(spark, args)
     except (FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"earshot: {error}\n")

@@ -1,5 +1,6 @@
 """Latent taste factors of users and songs, by alternating least squares (ALS)."""
 
+import logging
 import math
 from dataclasses import dataclass
 from typing import Self
@@ -23,6 +24,8 @@ MAX_BLOCK_RATINGS = 5_000_000
 # Each of its tasks also keeps a buffer for every pair of a user block and a song block.
 MAX_BLOCKS = 1_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Ratings:
@@ -111,9 +114,11 @@ def factorise(
     too_large = ratings.most_of_one_id > max_block_ratings or fewest_blocks > MAX_BLOCKS
     too_steep = not settings.implicit and math.ulp(ratings.highest**2) > settings.regularisation
     if too_large or too_steep:
+        _log.info("Factorising %d ratings by aggregation", ratings.count)
         return _factorise_by_aggregation(materialize(ratings.rows), settings)
     cores = ratings.rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(fewest_blocks, min(ratings.count / MIN_BLOCK_RATINGS, cores, MAX_BLOCKS))
+    _log.info("Factorising %d ratings in blocks", ratings.count)
     return _factorise_in_blocks(ratings.rows, settings, math.ceil(blocks))
 
 

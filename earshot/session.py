@@ -1,23 +1,32 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that must be known when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Iterative jobs come back to the same plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply only where neither the caller nor spark-submit has made a choice.
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every measured partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative jobs come back to the same plans, which then need not be compiled again.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "earshot", settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for skewed data. Master, memory and credentials come from spark-submit."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -9,6 +9,7 @@ readable. A store has one writer at a time and any number of readers::
 """
 
 import json
+import logging
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from earshot.sources import filesystem
 # A DataFrame read from a store stays valid for at least this many commits.
 READABLE_COMMITS = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """The tables and notes of a store at one moment. Notes are small JSON values."""
@@ -87,6 +90,7 @@ class Transaction(Snapshot):
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
     ) -> DataFrame:
+        _log.info("Saving %s in %s", table, self._path)
         folder = filesystem.OwnedFolder(self._spark, f"{self._path}/{table}/write=")
         rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
         self.written.append(folder)

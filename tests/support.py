@@ -1,5 +1,6 @@
 """Helpers for comparing results and for building small folders of tables."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable
@@ -123,6 +124,12 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of all CSV files below a folder, read without Spark."""
+    parts = (part.read_text("utf-8").splitlines() for part in folder.rglob("*.csv"))
+    return [row for lines in parts for row in csv.DictReader(lines)]
+
+
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     """The rows that SQL gives over the tables of a folder."""
     with database(folder) as connection:
