@@ -1,7 +1,5 @@
 """Expressions over raw text fields. Ids are compared exactly, so nothing here trims or folds."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +7,9 @@ from pyspark.sql import functions as F
 _FOLDER_SAFE = r"\A[ -}]{1,72}\z"
 
 
-def non_empty(column: str) -> Column:
-    """True if the value is neither null nor ``''``; never null."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
-
-
-def all_non_empty(*columns: str) -> Column:
-    """True if every one of the columns is non-empty."""
-    return reduce(Column.__and__, map(non_empty, columns))
+def non_empty(*columns: str) -> Column:
+    """True if none of the columns is null or ``''``; never null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` != ''" for name in columns))
 
 
 def is_padded(column: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.rates import or_zero
 from earshot.operators.joins import join_lookup, join_members
-from earshot.operators.listening import listen_rows, user_artist_listens, users_with_listens
+from earshot.operators.listening import credited_plays, listen_rows, user_artist_listens
 from earshot.sources.workspace import materialize
 
 
@@ -54,9 +54,8 @@ def targeted_listeners(
 ) -> DataFrame:
     """``segment_id, artist_id, user_id`` for members of targeted cohorts with any listen."""
     members = join_members(segments, targets.select("segment_id", "artist_id"))
-    return members.join(users_with_listens(plays, credits), "user_id").select(
-        "segment_id", "artist_id", "user_id"
-    )
+    listeners = credited_plays(plays, credits).select("user_id").distinct()
+    return members.join(listeners, "user_id").select("segment_id", "artist_id", "user_id")
 
 
 def for_artist(
@@ -69,7 +68,8 @@ def for_artist(
     """The members of one artist's cohorts, each with their ``own_listens`` of that artist."""
     is_artist = F.col("artist_id") == F.lit(artist_id)
     members = join_members(segments, targets.where(is_artist).select("segment_id", "artist_id"))
-    listens = user_artist_listens(plays, credits.where(is_artist)).drop("artist_id")
+    credits = materialize(credits.where(is_artist))
+    listens = user_artist_listens(credited_plays(plays, credits), credits).drop("artist_id")
     return members.join(listens, "user_id", "left").select(
         "user_id", "artist_id", "segment_id", or_zero("listens").alias("own_listens")
     )

@@ -51,7 +51,7 @@ def latest_announcements(releases: DataFrame) -> DataFrame:
 
 def new_song_credits(releases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct ``song_id, artist_id`` of announced songs that the catalog does not list."""
-    credits = credit_rows(releases).where(non_empty("song_id") & non_empty("artist_id"))
+    credits = credit_rows(releases).where(non_empty("song_id", "artist_id"))
     return join_lookup(
         credits.distinct(), catalog.select("song_id").distinct(), "song_id", "left_anti"
     )

@@ -1,16 +1,16 @@
 """Dropping the rows that no job can use. The rows that stay are never altered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import calendar_day
-from earshot.functions.text import all_non_empty
+from earshot.functions.text import non_empty
 from earshot.operators.joins import join_lookup
 
 
 def drop_incomplete(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a non-empty value in each of the text columns named, or in all if none is."""
-    return rows.where(all_non_empty(*(columns or rows.columns)))
+    return rows.where(non_empty(*(columns or rows.columns)))
 
 
 def clean_plays(plays: DataFrame) -> DataFrame:
@@ -28,11 +28,16 @@ def dated_clicks(clicks: DataFrame) -> DataFrame:
     return drop_incomplete(clicks, "notify_id", "user_id", "click_date")
 
 
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """The rows for which a costly ``value`` is not null, with it as a column."""
+    # A filter is not pushed through a generator. Pushed down, it would compute the value again.
+    parsed = rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return parsed.where(F.col(name).isNotNull())
+
+
 def with_day(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` spells a real date, with that date as ``day``."""
-    # A filter is not pushed through a generator. Pushed down, it would parse every date again.
-    parsed = rows.withColumn("day", calendar_day(column))
-    return parsed.withColumn("day", F.explode(F.array("day"))).where(F.col("day").isNotNull())
+    return with_parsed(rows, "day", calendar_day(column))
 
 
 def notification_subjects(notification_artists: DataFrame) -> DataFrame:

@@ -75,12 +75,12 @@ def listen_rows(plays: DataFrame, credit_rows: DataFrame, listeners: DataFrame)
     return join_lookup(heard, credit_rows, "song_id")
 
 
-def users_with_listens(plays: DataFrame, credits: DataFrame) -> DataFrame:
-    """The distinct ``user_id`` of those who played a song that credits somebody."""
-    credited = credits.select("song_id").distinct()
-    if not fits_broadcast(credited):
+def credited_plays(plays: DataFrame, credits: DataFrame) -> DataFrame:
+    """The plays of the songs in ``credits``, counted first if they have to be shuffled for that."""
+    songs = credits.select("song_id").distinct()
+    if not fits_broadcast(songs):
         plays = _counted(plays, "user_id", "song_id")
-    return join_lookup(plays, credited, "song_id", "left_semi").select("user_id").distinct()
+    return join_lookup(plays, songs, "song_id", "left_semi")
 
 
 def total_listens(listens: DataFrame, key: str, name: str = "total") -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.rates import or_zero
@@ -82,17 +82,17 @@ def heavy_hitters(plays: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """``kind, id, approx_plays`` of the songs and users with at least ``share`` of all plays.
 
     A frequent-items pass keeps at most ``2 / share`` candidates per kind, and cannot miss an id
-    that heavy. A second pass counts only the candidates, so no other id is ever shuffled.
+    that heavy. A second pass counts the candidates, and all other ids together as null.
     """
-    candidates = plays.stat.freqItems(["song_id", "user_id"], share / 2)
-
-    def heavy(kind: str) -> DataFrame:
-        ids = candidates.select(F.explode(f"{kind}_id_freqItems").alias(f"{kind}_id"))
-        return (
-            plays.join(F.broadcast(ids), f"{kind}_id")
-            .groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-            .agg(F.count("*").alias("approx_plays"))
-        )
-
-    counted = heavy("song").unionByName(heavy("user"))
-    return counted.where(F.col("approx_plays") >= share * plays.groupBy().count().scalar())
+    ids = plays.select(F.col("song_id").alias("song"), F.col("user_id").alias("user"))
+    frequent = ids.stat.freqItems(ids.columns, share / 2)
+    candidates = frequent.select(F.explode(F.array_union(*frequent.columns)).alias("id"))
+    return (
+        ids.unpivot([], ids.columns, "kind", "value")
+        .join(F.broadcast(candidates), F.col("value") == F.col("id"), "left")
+        .groupBy("kind", "id")
+        .agg(F.count("*").alias("approx_plays"))
+        .withColumn("total", F.sum("approx_plays").over(Window.partitionBy("kind")))
+        .where(F.col("id").isNotNull() & (F.col("approx_plays") >= share * F.col("total")))
+        .drop("total")
+    )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.text import all_non_empty
+from earshot.functions.text import non_empty
 from earshot.sources import schemas
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -69,14 +69,14 @@ def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
 def usable_plays(lines: DataFrame) -> DataFrame:
     """The plays on those click-stream lines that name both a user and a song."""
     parsed = _with_fields(lines, schemas.PLAYS)
-    return parsed.where(all_non_empty("user_id", "song_id")).drop(*lines.columns)
+    return parsed.where(non_empty("user_id", "song_id")).drop(*lines.columns)
 
 
 def rejected_play_lines(lines: DataFrame) -> DataFrame:
     """The non-blank click-stream lines that give no play, each with a ``reason``."""
     parsed = _with_fields(lines.where(F.trim("line") != ""), schemas.PLAYS)
     reason = F.when(F.col("user_id").isNull(), "missing_user_id").otherwise("missing_song_id")
-    rejected = parsed.where(~all_non_empty("user_id", "song_id"))
+    rejected = parsed.where(~non_empty("user_id", "song_id"))
     return rejected.select(*lines.columns, reason.alias("reason"))
 
 
