@@ -176,13 +176,13 @@ def test_hit_rates_count_the_users_who_played_a_recommendation(spark, folder, tm
     heard, listeners = ratings_by_user(counts), Counter(song for _, song, _ in counts)
     later = sql_rows(folder, f"{DEFINITIONS} SELECT user_id, song_id FROM feed_plays")
     new = {(u, s) for u, s in later if u in users and s in songs and s not in heard[u]}
-    judges = len({user for user, _ in new})
+    active = len({user for user, _ in new})
     popularity = dict.fromkeys(users, 1), {song: [count] for song, count in listeners.items()}
     expected = []
     for method, vectors in (("factors", (users, songs)), ("popularity", popularity)):
         recommended = recommended_by_brute_force(*vectors, heard)
         hit = len({user for user, _, song, _ in recommended if (user, song) in new})
-        expected.append((method, judges, hit, hit / judges if judges else None))
+        expected.append((method, active, hit, hit / active if active else None))
     assert_rows(result, expected)
 
 
