@@ -28,7 +28,9 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows, lookup = (side.withColumn(_DIGEST, F.hash(*keys)) for side in (rows, lookup))
+    # Equal numbers hash alike only if they have the same type.
+    digest = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    rows, lookup = (side.withColumn(_DIGEST, digest) for side in (rows, lookup))
     return rows.join(lookup, [*keys, _DIGEST], how).drop(_DIGEST)
 
 

@@ -49,6 +49,13 @@ def test_a_hot_key_is_split_although_the_steps_around_the_join_group_by_it(hot_c
     assert "skew=true" in plan_of(joined.groupBy("user_id", "count").agg(F.max("song_id")))
 
 
+def test_keys_of_different_widths_match_without_a_broadcast(spark, no_broadcasts):
+    narrow = spark.createDataFrame([(1,), (2,)], "segment_id int")
+    wide = spark.createDataFrame([(1,), (2**40,)], "segment_id bigint")
+    assert_rows(join_lookup(narrow, wide, "segment_id"), [(1,)])
+    assert_rows(join_lookup(wide, narrow, "segment_id"), [(1,)])
+
+
 def test_the_equations_of_a_hot_user_are_summed_in_parts(spark, hot_counts, plan_of):
     songs = spark.range(ROWS).selectExpr("id AS song_id", "array(float(1)) AS factors")
     fitted = fit_to_partners(hot_counts, "user_id", songs, ModelSettings(rank=1, regularisation=1))
