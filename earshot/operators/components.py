@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_lookup
-from earshot.sources.workspace import materialize
+from earshot.sources.workspace import LoopTable
 
 
 def _smallest_parent(edges: DataFrame) -> DataFrame:
@@ -40,11 +40,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node, root``: each linked node with the smallest of its component, except that one."""
-    edges = materialize(
+    table = LoopTable()
+    edges = table.rewrite(
         links.where(F.col(left) != F.col(right)).select(
             F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
         )
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = table.rewrite(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "root")

@@ -23,13 +23,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    A small lookup is broadcast. Otherwise the hot keys are split over several tasks.
+    Spark broadcasts a lookup that is within its threshold. Otherwise the hot keys are split over
+    several tasks.
     """
     keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
     # Equal numbers hash alike only if they have the same type.
-    digest = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    differing = dict(set(rows.dtypes) - set(lookup.dtypes))
+    digest = F.hash(*(F.col(k).try_cast(differing[k]) if k in differing else k for k in keys))
     rows, lookup = (side.withColumn(_DIGEST, digest) for side in (rows, lookup))
     return rows.join(lookup, [*keys, _DIGEST], how).drop(_DIGEST)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +50,26 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
         total += size
     position = F.col("serial") + F.get(array_literal(shifts, "bigint"), "range")
     return ranged.select(*rows.columns, position.alias("position")), total
+
+
+def sums_before(rows: DataFrame, order: Order, **amounts: Column | str) -> DataFrame:
+    """Add, under each given name, the sum of an integer amount over all earlier rows.
+
+    Ranges of the order are summed in parallel and written, like the numbers of ``number_rows``.
+    Rows that tie take their turns in an arbitrary order. Amounts must not be null.
+    """
+    earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within_range = {
+        name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()
+    }
+    ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(materialize(ranges).withColumns(within_range))
+    totals = ranged.groupBy("range").agg(*map(F.sum, amounts.values())).collect()
+    sums = np.zeros((max((row["range"] for row in totals), default=0) + 1, len(amounts)), np.int64)
+    for number, *total in totals:
+        sums[number] = total
+    shifted = (
+        (F.col(name) + F.get(array_literal(shifts.tolist(), "bigint"), "range")).alias(name)
+        for name, shifts in zip(amounts, (sums.cumsum(axis=0) - sums).T)
+    )
+    return ranged.select(*rows.columns, *shifted)

@@ -125,8 +125,8 @@ class TableStore:
         change = Transaction(self.spark, self.path, before)
         yield change
         if change.manifest() != before:
-            text = json.dumps(change.manifest())
-            filesystem.publish_text(self.spark, self._manifest_path(version), text)
+            manifest = json.dumps(change.manifest()).encode()
+            filesystem.publish(self.spark, self._manifest_path(version), manifest)
             self._remove_superseded(change)
 
     def stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:

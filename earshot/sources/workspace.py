@@ -1,27 +1,33 @@
 """Working space on shared storage, under the folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.sources.filesystem import OwnedFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _short_lived: ContextVar[list[OwnedFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    A session without one is given a new folder in its warehouse, which executors share as well.
+    That folder ends with the application.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
+    folder = OwnedFolder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints-")
+    context.setCheckpointDir(folder.path)
+    folder.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -30,20 +36,43 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/earshot/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
-
-    The table outlives any executor, ends the lineage, and tells the planner its true size. It is
-    removed when the enclosing ``scratch_scope`` ends, or else with the application.
-    """
+def _write(rows: DataFrame, scope: list[OwnedFolder] | None) -> tuple[DataFrame, OwnedFolder]:
     spark = rows.sparkSession
     folder = OwnedFolder(spark, f"{shared_root(spark)}/earshot/scratch-")
     rows.write.parquet(folder.path)
-    if (scope := _short_lived.get()) is None:
+    if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
+
+    The table outlives any executor, ends the lineage, and tells the planner its true size. It is
+    removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
+    return _write(rows, _short_lived.get())[0]
+
+
+class LoopTable:
+    """A table that a loop rewrites again and again, of which only the newest version is kept.
+
+    That version lasts as long as a table materialized where the ``LoopTable`` was made.
+    """
+
+    def __init__(self):
+        self._scope = _short_lived.get()
+        self._folder: OwnedFolder | None = None
+
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the previous version, and then remove that one."""
+        previous = self._folder
+        table, self._folder = _write(rows, self._scope)
+        if previous:
+            previous.remove()
+        return table
 
 
 @contextmanager
@@ -57,3 +86,30 @@ def scratch_scope() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each finished query without waiting for a GC."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step, whose first argument is a DataFrame, leave only its written result behind.
+
+    The tables and shuffle files that it needs on the way are released, so a chain of such steps
+    takes the disk space of its largest step rather than that of all together.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outer_scope = _short_lived.get()
+        with scratch_scope(), _releasing_shuffles(rows.sparkSession):
+            return _write(step(rows, *arguments, **options), outer_scope)[0]
+
+    return run
