@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 import string
 from array import array
 from dataclasses import dataclass
@@ -19,9 +20,10 @@ TOKEN_TYPE = np.dtype("<u4")
 # A worker remembers the ids of about this many distinct words, if they are no longer than this.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 48
-_WORDS_PER_CALL = 512
 # Bytes that can end a character beyond ASCII in UTF-8, but none that counts as white space.
 _VISIBLE_ENDINGS = [*range(0x90, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xBF)]
+# Latin or Cyrillic letters after at most one space: one piece to a byte-level tokenizer.
+_SINGLE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
 
 
 @dataclass(frozen=True)
@@ -46,19 +48,31 @@ class Encoder:
 
 
 class _WordEncoder:
-    """Gives the tokenizer's ids for whole texts while asking it about each distinct word once."""
+    """Gives the tokenizer's ids for whole texts while asking it about each distinct word once.
+
+    That holds for a plain byte-level tokenizer. Nothing is assumed of other kinds: to them, a
+    whole text is one word.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._is_boundary = _certain_boundaries(tokenizer).ravel()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._is_plain = _is_plain_byte_level(tokenizer)
+        self._is_boundary = _certain_boundaries(tokenizer).ravel() & self._is_plain
+        # The byte-level alphabet spells the bytes that do not print by the characters from 256 on.
+        unprintable = sorted(set(range(256)).difference(map(ord, ByteLevel.alphabet())))
+        self._alphabet = {octet: 256 + number for number, octet in enumerate(unprintable)}
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         words, word_counts = self._cut(texts)
         encoded = words.dictionary_encode()
-        spelled = self._ids_of(encoded.dictionary.to_numpy(zero_copy_only=False))
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The words that were met first tend to be the frequent ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        spelled = [self._known.get(word) or self._ask(word) for word in distinct]
         sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // TOKEN_TYPE.itemsize
         codes = encoded.indices.to_numpy()
         positions = ranges(offsets_of(sizes)[codes], sizes[codes])
@@ -79,50 +93,48 @@ class _WordEncoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return words, np.diff(np.searchsorted(cuts, bounds))
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        spelled = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(spelled) if ids is None]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that were met first tend to be the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            asked = [word.decode(errors="replace") for word in words[places]]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for place, word, answer in zip(places, words[places], answers):
-                spelled[place] = ids = array("I", answer.ids).tobytes()
-                if len(word) <= _REMEMBERED_WORD_BYTES:
-                    self._known[word] = ids
+    def _ask(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._is_plain and _SINGLE_PIECE.fullmatch(text):
+            tokens = self._model.tokenize(word.decode("latin-1").translate(self._alphabet))
+            ids = [token.id for token in tokens]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        spelled = array("I", ids).tobytes()
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            self._known[word] = spelled
         return spelled
 
 
-def _certain_boundaries(tokenizer: Tokenizer) -> np.ndarray:
-    """For each two bytes, whether a text that is cut between them keeps its ids.
-
-    A plain byte-level tokenizer ends a word wherever ASCII letters end and wherever white space
-    follows a visible character. Nothing is assumed of other kinds, which thus get whole texts.
-    """
-    table = np.zeros((256, 256), bool)
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    if (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.single_word for token in added)
-    ):
-        letters, others = string.ascii_letters, string.digits + string.punctuation
-        for before, after in ((letters, others), (letters + others, " \t\r\n")):
-            table[np.ix_(list(before.encode()), list(after.encode()))] = True
-        table[np.ix_(_VISIBLE_ENDINGS, list(b" \t\r\n"))] = True
-        for spelling in (list(token.content.encode()) for token in added):
-            table[spelling[:-1], spelling[1:]] = False
+        and not any(
+            token.rstrip or token.single_word or token.content.strip().isalpha()
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
+def _certain_boundaries(tokenizer: Tokenizer) -> np.ndarray:
+    """For each two bytes, whether a text that is cut between them keeps its ids.
+
+    A word ends wherever ASCII letters end, and wherever white space follows a visible character.
+    """
+    letters, others = string.ascii_letters.encode(), (string.digits + string.punctuation).encode()
+    table = np.zeros((256, 256), bool)
+    table[np.ix_([*letters], [*others])] = True
+    table[np.ix_([*letters, *others, *_VISIBLE_ENDINGS], [*b" \t\r\n"])] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        spelling = [*token.content.encode()]
+        table[spelling[:-1], spelling[1:]] = False
     return table
 
 
 @cache
 def _word_encoder(path: str) -> _WordEncoder:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _WordEncoder(Tokenizer.from_file(path))
