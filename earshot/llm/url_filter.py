@@ -23,7 +23,9 @@ from earshot.operators.joins import join_lookup
 from earshot.sources.workspace import materialize, materialized
 
 LONGEST_WORD = 24
-SMOOTHING = 0.1
+# The pseudo-count of each word. The classes share it in proportion to their size, or else every
+# rare word would count against a URL just because blocked examples are few.
+SMOOTHING = 1.0
 
 # Words that mark the name of a site about gambling, sex, pill selling, advertising or fraud.
 UNWANTED_TOPICS = (
@@ -152,21 +154,24 @@ class NaiveBayes(NamedTuple):
 
     @classmethod
     def fit(cls, examples: DataFrame, words: DataFrame) -> "NaiveBayes":
-        """Count the ``words`` of all ``url, blocked`` examples; rows with a null are ignored."""
+        """Count the ``words`` of all ``url, blocked`` examples.
+
+        Rows with a null are ignored. If all examples are of one kind, no word has any weight.
+        """
         examples = materialize(examples.select("url", "blocked").dropna())
         per_class = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
         values = _parts(examples, "blocked").groupBy("part", "value").agg(*per_class)
         tokens = values.join(words, ["part", "value"]).withColumn("word", F.explode("words"))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bad", "good")]
         counts = materialize(tokens.groupBy("part", "word").agg(*sums))
-        totals = counts.agg(*sums, F.count("*").alias("vocabulary")).first()
+        totals = counts.agg(*sums).first()
+        # Both likelihoods have one more factor in their denominator, which cancels in the ratio.
         bad, good = (
-            (F.col(name) + SMOOTHING) / (totals[name] + SMOOTHING * totals["vocabulary"])
+            F.try_divide(name, F.lit(totals[name])) + SMOOTHING / max(sum(totals), 1)
             for name in ("bad", "good")
         )
+        weight = F.coalesce(F.log(bad / good), F.lit(0.0))
         urls = examples.agg(*per_class).first()
-        # Examples of one kind alone say nothing about words.
-        weight = F.log(bad / good) if all(urls) else F.lit(0.0)
         prior = math.log((urls["bad"] + 1) / (urls["good"] + 1))
         return cls(prior, counts.select("part", "word", weight.alias("weight")))
 
