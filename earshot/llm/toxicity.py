@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from earshot.llm.batches import as_lists, map_texts, owners_of, sorted_distinct,
 from earshot.llm.documents import boxed, unboxed
 from earshot.llm.words import extend, split_terms
 from earshot.shipping import ship_package
-from earshot.sources.workspace import materialize, scratch_scope
+from earshot.sources.workspace import materialize, materialized, scratch_scope
 
 # A text with at least this score counts as toxic.
 THRESHOLD = 0.3
@@ -29,11 +30,19 @@ _LARGEST_LOGIT = 30.0
 
 @dataclass(frozen=True)
 class Features:
-    """``2**hash_bits`` features: words, and pairs of words with up to ``max_skip`` between them."""
+    """``2**hash_bits`` features: words, and pairs of words with up to ``max_skip`` between them.
 
-    hash_bits: int = 22
+    Only features in use take space, so there can be so many that even the longest text is unlikely
+    to hit a weighted one by chance.
+    """
+
+    hash_bits: int = 40
     max_skip: int = 1
 
+    def __post_init__(self):
+        if not 0 < self.hash_bits <= 40:
+            raise ValueError("hash_bits must lie between 1 and 40")
+
     def of(
         self, texts: pa.StringArray, among: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -51,13 +60,11 @@ class Features:
         hashes, owners = map(np.concatenate, zip(*found))
         numbers = (hashes >> (64 - self.hash_bits)).view(np.int64)
         if among is not None:
-            is_wanted = np.zeros(2**self.hash_bits, bool)
-            is_wanted[among] = True
-            wanted = is_wanted[numbers]
-            numbers, owners = np.searchsorted(among, numbers[wanted]), owners[wanted]
+            positions = pc.index_in(numbers, value_set=pa.array(among)).fill_null(-1).to_numpy()
+            numbers, owners = positions[positions >= 0], owners[positions >= 0]
         distinct = sorted_distinct(owners << self.hash_bits | numbers)
         counts = np.bincount(distinct >> self.hash_bits, minlength=len(texts))
-        return (distinct & (2**self.hash_bits - 1)).astype(np.int32), counts
+        return distinct & (2**self.hash_bits - 1), counts
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,8 @@ class Training:
     """FTRL's rate (``alpha``, ``beta``) and penalties, and what it learns from.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id. Evidence is
-    measured with a margin of ``confidence`` standard deviations.
+    measured with a margin of ``confidence`` standard deviations, and the ``max_features`` with
+    most of it take part, which bounds the size of the model.
     """
 
     features: Features = Features()
@@ -76,6 +84,7 @@ class Training:
     epochs: int = 3
     confidence: float = 3.0
     max_examples: int = 40_000
+    max_features: int = 100_000
     seed: int = 0
 
 
@@ -99,6 +108,7 @@ def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-logit, _LARGEST_LOGIT)))
 
 
+@materialized
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """``doc_id, text, toxic`` of a bounded sample, with one text for each id."""
     judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
@@ -115,10 +125,11 @@ def _feature_rows(examples: DataFrame, features: Features, among: np.ndarray | N
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "features": found}
 
     named = examples.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return map_texts(named, describe, "doc_id bigint, toxic boolean, features array<int>")
+    return map_texts(named, describe, "doc_id bigint, toxic boolean, features array<bigint>")
 
 
-def _evidence(examples: DataFrame, base_rate: float, training: Training) -> pa.Table:
+@materialized
+def _evidence(examples: DataFrame, base_rate: float, training: Training) -> DataFrame:
     """``feature, evidence``: the distance from the base rate to each feature's Wilson interval."""
     rows = _feature_rows(examples, training.features, None)
     occurrences = rows.select(F.explode("features").alias("feature"), "toxic")
@@ -129,8 +140,9 @@ def _evidence(examples: DataFrame, base_rate: float, training: Training) -> pa.T
     centre = (hits + z**2 / 2) / (seen + z**2)
     radius = z * F.sqrt(hits * (seen - hits) / seen + z**2 / 4) / (seen + z**2)
     evidence = (F.abs(centre - base_rate) - radius) / max(base_rate, 1 - base_rate)
-    telling = counted.where((seen > 1) & (evidence > 0))
-    return telling.select("feature", evidence.alias("evidence")).toArrow().sort_by("feature")
+    telling = counted.withColumn("evidence", evidence).where((seen > 1) & (evidence > 0))
+    strongest = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features)
+    return strongest.select("feature", "evidence")
 
 
 def ftrl_proximal(
@@ -167,10 +179,10 @@ def fit_toxicity(
     in text order is used. Without labels the model scores every text as 0.1.
     """
     with scratch_scope():
-        examples = materialize(_examples(docs, labels, training))
+        examples = _examples(docs, labels, training)
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         base_rate = (toxic + 0.1) / (total + 1)
-        telling = _evidence(examples, base_rate, training)
+        telling = _evidence(examples, base_rate, training).toArrow().sort_by("feature")
         numbers = telling["feature"].to_numpy()
         sample = _feature_rows(examples, training.features, numbers).toArrow().sort_by("doc_id")
     # The bias is one more feature, which every example has.
