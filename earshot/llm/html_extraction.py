@@ -28,8 +28,12 @@ _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.st
 
 def main_texts(htmls: list[str | None]) -> list[str]:
     """The articles of some pages of one host, with a line for each block."""
-    pages = without_template([parse_page(html or "") for html in htmls])
-    return ["\n".join(block.text for block in article_blocks(page)) for page in pages]
+    pages = [parse_page(html or "") for html in htmls]
+    articles = list(map(article_blocks, without_template(pages)))
+    if not any(articles):
+        # Pages that differ in nothing but furniture are copies, which show no template.
+        articles = map(article_blocks, pages)
+    return ["\n".join(block.text for block in blocks) for blocks in articles]
 
 
 def _panels(batches: Batches, most_pages: int) -> Iterator[list[dict]]:
