@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-PAGES = "page_id bigint, url string, html string"
 ROW_KEY = "struct<unnamed: boolean, doc_id: bigint, digest: bigint>"
 
+_SIEVE_CELLS = 2**22
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -56,6 +56,17 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose key may be in the only column of ``wanted``, found without shuffling them.
+
+    This spares a join that needs few of the rows from moving them all. What is broadcast is a set
+    of short hashes, of which there are only ``_SIEVE_CELLS``. Once many more keys than that are
+    wanted, every row passes and the join is as it would have been.
+    """
+    cells = wanted.select(F.pmod(F.hash(*wanted.columns), _SIEVE_CELLS).alias("cell")).distinct()
+    return rows.join(F.broadcast(cells), F.pmod(F.hash(key), _SIEVE_CELLS) == cells.cell, "semi")
+
+
 def take_documents(
     docs: DataFrame, wanted: DataFrame, content: tuple[str, ...] = ("text",)
 ) -> DataFrame:

@@ -13,7 +13,7 @@ lines have in common.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.documents import boxed, row_key, unboxed
+from earshot.llm.documents import boxed, row_key, sieve, unboxed
 from earshot.llm.expressions import let, words_of
 from earshot.operators.joins import join_lookup
 from earshot.operators.ranking import number_rows
@@ -51,8 +51,8 @@ def _hashed_lines(texts: DataFrame, min_words: int) -> DataFrame:
 def _lines_sharing_halves(firsts: DataFrame) -> DataFrame:
     """Per document, the numbers of such lines, each with the kinds of half that it shares."""
     halves = firsts.select("place", F.posexplode("halves").alias("kind", "half")).dropna()
-    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
-    sharing = join_lookup(halves, materialize(shared), "half", "left_semi")
+    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    sharing = join_lookup(sieve(halves, F.col("half"), shared), shared, "half", "left_semi")
     lines = sharing.groupBy("place").agg(F.collect_set("kind").alias("kinds"))
     listed = F.collect_list(F.struct("place.number", "kinds")).alias("suspects")
     return lines.groupBy("place.row_key").agg(listed)
@@ -60,7 +60,8 @@ def _lines_sharing_halves(firsts: DataFrame) -> DataFrame:
 
 def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """``line, place, kinds, words`` of lines that share a half. Earlier ones have lower numbers."""
-    found = texts.join(_lines_sharing_halves(firsts), "row_key")
+    wanted = _lines_sharing_halves(firsts)
+    found = sieve(texts, F.col("row_key"), wanted.select("row_key")).join(wanted, "row_key")
     lines = found.withColumn("lines", F.split("text", "\n")).select("*", F.inline("suspects"))
     suspects = lines.select(
         F.struct("row_key", "number").alias("place"),
