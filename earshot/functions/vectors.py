@@ -29,7 +29,20 @@ def squared_distance(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(f"pow(double({left}[{i}]) - {right}[{i}], 2)" for i in range(size)))
 
 
-def length_under(matrix: Sequence[Sequence[float]], column: str) -> Column:
-    """The Euclidean length of a small constant matrix times the vector."""
+def vector_sum(column: str, size: int, weight: str = "1") -> Column:
+    """An aggregate: the weighted sum of the vectors."""
+    sums = (f"sum(double({weight}) * {column}[{i}])" for i in range(size))
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def outer_product_sum(column: str, size: int, weight: str = "1") -> Column:
+    """An aggregate: the upper triangle of the weighted sum of each vector times itself."""
+    cells = ((i, j) for i in range(size) for j in range(i, size))
+    sums = (f"sum(double({weight}) * {column}[{i}] * {column}[{j}])" for i, j in cells)
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def times(matrix: Sequence[Sequence[float]], column: str) -> Column:
+    """A small constant matrix times the vector."""
     elements = (" + ".join(f"{w}d * {column}[{i}]" for i, w in enumerate(row)) for row in matrix)
-    return F.sqrt(F.expr(" + ".join(f"pow({element}, 2)" for element in elements)))
+    return F.expr(f"array({', '.join(elements)})")

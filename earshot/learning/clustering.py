@@ -4,6 +4,7 @@ Centres are a ``k`` by dimension matrix. That is all that is collected or sent t
 does not grow with the data.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,8 @@ from earshot.learning.settings import ModelSettings
 
 TOLERANCE = 1e-4
 
+POINTS_PER_PARTITION = 500_000
+
 _COLUMNS = {"featuresCol": "vector", "predictionCol": "cluster_id"}
 
 
@@ -63,10 +66,16 @@ def _with_vector(points: DataFrame) -> DataFrame:
 
 
 def fit_clusters(points: DataFrame, settings: ModelSettings) -> Clustering:
-    """At most ``settings.cohorts`` clusters, fewer if there are fewer distinct points."""
-    if points.isEmpty():
+    """At most ``settings.cohorts`` clusters, fewer if there are fewer distinct points.
+
+    MLlib draws its start partition by partition. The points are therefore dealt and sorted by
+    their other columns, which identify them, so that no setting of the cluster picks the cohorts.
+    """
+    if not (count := points.count()):
         return Clustering(np.empty((0, settings.rank)), points.withColumn("cluster_id", F.lit(0)))
-    vectors = _with_vector(points)
+    partitions = math.ceil(max(count / POINTS_PER_PARTITION, math.sqrt(count) / 20))
+    keys = points.drop("features").columns
+    vectors = _with_vector(points.repartition(partitions, *keys).sortWithinPartitions(*keys))
     model = KMeans(
         k=settings.cohorts,
         maxIter=settings.cluster_iterations,

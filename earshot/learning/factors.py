@@ -1,41 +1,21 @@
 """Latent taste factors of users and songs, by alternating least squares (ALS)."""
 
-import logging
-import math
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.vectors import dot
+from earshot.functions.vectors import dot, outer_product_sum, vector_sum
+from earshot.learning.als import alternate
 from earshot.learning.kernels import solve_ridge, to_lists, to_matrix
 from earshot.learning.settings import ModelSettings
 from earshot.operators.indexing import KINDS, index_users_and_songs, with_indexes
 from earshot.operators.joins import gather, join_lookup
 from earshot.sources.workspace import materialize
 
-# MLlib's ALS holds a block of ratings in one task. Blocks are sized between these two numbers.
-MIN_BLOCK_RATINGS = 75_000
-MAX_BLOCK_RATINGS = 5_000_000
-# Each of its tasks also keeps a buffer for every pair of a user block and a song block.
-MAX_BLOCKS = 1_000
-
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Ratings:
-    """``user_index, song_index, frequency``, with the figures that decide how to factorise them."""
-
-    rows: DataFrame
-    count: int
-    most_of_one_id: int
-    highest: int
-
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -55,14 +35,6 @@ class RatingMatrix:
         """The counts with ``user_index`` and ``song_index``."""
         return with_indexes(self.counts, self.users, self.songs)
 
-    def ratings(self) -> Ratings:
-        """The counts by index alone."""
-        partners = self.users.select("partners").union(self.songs.select("partners"))
-        most = partners.agg(F.max("partners")).scalar()
-        count, highest = F.count("*").alias("count"), F.max("frequency").alias("highest")
-        figures = self.counts.agg(count, highest).select("count", most, "highest").first()
-        return Ratings(self.indexed().drop("user_id", "song_id"), *(n or 0 for n in figures))
-
 
 @dataclass(frozen=True)
 class Factors:
@@ -88,91 +60,20 @@ class Factors:
 
 
 def learn_factors(
-    matrix: RatingMatrix, settings: ModelSettings, max_block_ratings: int = MAX_BLOCK_RATINGS
-) -> Factors:
-    """The factors of every ``user_id`` and ``song_id`` of the matrix."""
-    learned = factorise(matrix.ratings(), settings, max_block_ratings)
-    return Factors(
-        matrix.users.join(learned.users, "user_index").select("user_id", "factors"),
-        matrix.songs.join(learned.songs, "song_index").select("song_id", "factors"),
-    )
-
-
-def factorise(
-    ratings: Ratings, settings: ModelSettings, max_block_ratings: int = MAX_BLOCK_RATINGS
+    matrix: RatingMatrix, settings: ModelSettings, blocks: int | None = None
 ) -> Factors:
-    """Factors by index. The last step fits the users, so they are optimal for the songs.
-
-    MLlib's solver is the faster one, but has limits. It keeps all ratings of an id in one block,
-    which a hit song or a shared account may overfill, and it fails once the square of a rating is
-    so large that the regularisation is lost in rounding. Beyond those limits the same iterations
-    run as aggregates, which split any id.
-    """
-    if not ratings.count:
-        return Factors(*(_random_factors(ratings.rows, kind, settings) for kind in KINDS))
-    fewest_blocks = ratings.count / max_block_ratings
-    too_large = ratings.most_of_one_id > max_block_ratings or fewest_blocks > MAX_BLOCKS
-    too_steep = not settings.implicit and math.ulp(ratings.highest**2) > settings.regularisation
-    if too_large or too_steep:
-        _log.info("Factorising %d ratings by aggregation", ratings.count)
-        return _factorise_by_aggregation(materialize(ratings.rows), settings)
-    cores = ratings.rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(fewest_blocks, min(ratings.count / MIN_BLOCK_RATINGS, cores, MAX_BLOCKS))
-    _log.info("Factorising %d ratings in blocks", ratings.count)
-    return _factorise_in_blocks(ratings.rows, settings, math.ceil(blocks))
-
-
-def _factorise_in_blocks(rows: DataFrame, settings: ModelSettings, blocks: int) -> Factors:
-    model = ALS(
-        userCol="user_index",
-        itemCol="song_index",
-        ratingCol="frequency",
-        rank=settings.rank,
-        maxIter=settings.factor_iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=settings.seed,
-    ).fit(rows)
+    """The factors of every ``user_id`` and ``song_id``, whatever the number of ``blocks``."""
+    ratings = materialize(matrix.indexed().drop("user_id", "song_id"))
+    users, songs = alternate(ratings, settings, blocks)
     return Factors(
-        model.userFactors.toDF("user_index", "factors"),
-        model.itemFactors.toDF("song_index", "factors"),
+        matrix.users.join(users, "user_index").select("user_id", "factors"),
+        matrix.songs.join(songs, "song_index").select("song_id", "factors"),
     )
 
 
-def _factorise_by_aggregation(rows: DataFrame, settings: ModelSettings) -> Factors:
-    users = _random_factors(rows, "user", settings)
-    for _ in range(settings.factor_iterations):
-        songs = materialize(fit_to_partners(rows, "song_index", users, settings))
-        users = materialize(fit_to_partners(rows, "user_index", songs, settings))
-    return Factors(users, songs)
-
-
-def _random_factors(rows: DataFrame, kind: str, settings: ModelSettings) -> DataFrame:
-    """Start vectors of about unit length, hashed from the index so that a retry repeats them."""
-    ids = rows.select(f"{kind}_index").distinct()
-    scale = math.sqrt(3 / settings.rank) / 2**63
-    draws = (F.xxhash64(*ids.columns, F.lit(settings.seed), F.lit(i)) for i in range(settings.rank))
-    return ids.withColumn("factors", F.array(*((draw * scale).cast("float") for draw in draws)))
-
-
-def _outer_product_sum(weight: str, rank: int) -> Column:
-    """An aggregate: the upper triangle of the weighted sum of ``factors`` times itself."""
-    cells = ((i, j) for i in range(rank) for j in range(i, rank))
-    sums = (f"sum(double({weight}) * factors[{i}] * factors[{j}])" for i, j in cells)
-    return F.expr(f"array({', '.join(sums)})")
-
-
-def _vector_sum(weight: str, rank: int) -> Column:
-    """An aggregate: the weighted sum of ``factors``."""
-    sums = (f"sum(double({weight}) * factors[{i}])" for i in range(rank))
-    return F.expr(f"array({', '.join(sums)})")
-
-
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum over all rows of ``factors`` times itself, a ``rank`` by ``rank`` matrix."""
-    triangle = vectors.agg(_outer_product_sum("1", rank)).first()[0]
+    triangle = vectors.agg(outer_product_sum("factors", rank)).first()[0]
     gram, (rows, columns) = np.empty((rank, rank)), np.triu_indices(rank)
     gram[rows, columns] = gram[columns, rows] = [cell or 0.0 for cell in triangle]
     return gram
@@ -183,9 +84,9 @@ def fit_to_partners(
 ) -> DataFrame:
     """The best ``factors`` for each user given the songs' factors, or the other way about.
 
-    This is half an ALS iteration, and also places ids that a model has never seen. Ids without a
-    known partner get no row. The normal equations are sums, so Spark adds them up in parts however
-    many ratings an id has, and Python only solves one small system per id.
+    This is half an ALS iteration on its own, for ids that have no index and are not worth a block
+    layout. Ids without a known partner get no row. The normal equations are sums, so Spark adds
+    them up in parts however many ratings an id has, and Python solves one small system per id.
     """
     rank, regularisation = settings.rank, settings.regularisation
     weight, target, background = "1", "frequency", 0.0
@@ -202,8 +103,8 @@ def fit_to_partners(
     # Moving narrow ratings together first lets the much wider sums combine before their shuffle.
     rated = gather(join_lookup(counts, partners, partners.columns[0]), id_column)
     equations = rated.groupBy(id_column).agg(
-        _outer_product_sum(weight, rank).alias("triangle"),
-        _vector_sum(target, rank).alias("moments"),
+        outer_product_sum("factors", rank, weight).alias("triangle"),
+        vector_sum("factors", rank, target).alias("moments"),
         F.count("*").alias("ratings"),
     )
     return equations.select(id_column, solve("triangle", "moments", "ratings").alias("factors"))

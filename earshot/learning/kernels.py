@@ -59,16 +59,26 @@ def nearest(points, centres, penalties=None, barred=None) -> tuple[np.ndarray, n
     return choices, distances
 
 
-def solve_ridge(triangles: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    """Per row, solve ``(G + ridge * I) x = moment``, given the upper triangle of ``G``.
+def normal_equations(ids, partners, counts, implicit: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of ratings sorted by id, and a row of sums for each.
 
-    A ridge that would vanish in the rounding of ``G`` is raised, so that no system is singular.
+    ``partners`` has a column for every rating. The sums are the upper triangle of the id's system,
+    its right-hand side, and its number of ratings.
     """
+    firsts = np.flatnonzero(np.diff(ids, prepend=-1))
+    weighted, targets = (partners * counts, counts + 1.0) if implicit else (partners, counts * 1.0)
+    factors = [(weighted[i], partners[j]) for i, j in zip(*np.triu_indices(len(partners)))]
+    factors += [(targets, row) for row in partners]
+    sums = [np.add.reduceat(left * right, firsts) for left, right in factors]
+    return ids[firsts], np.column_stack([*sums, np.diff(firsts, append=len(ids))])
+
+
+def solve_ridge(triangles: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Per row, solve ``(G + ridge * I) x = moment``, given the upper triangle of ``G``."""
     count, size = moments.shape
     rows, columns = np.triu_indices(size)
     systems = np.empty((count, size, size))
     systems[:, rows, columns] = systems[:, columns, rows] = triangles
-    ridges = np.maximum(ridges, 1e-15 * systems.trace(axis1=1, axis2=2))
     systems += ridges[:, None, None] * np.eye(size)
     return np.linalg.solve(systems, moments[..., None])[..., 0]
 

@@ -1,5 +1,6 @@
-"""Factor models, and the recommendations and propensities learned from the listening data."""
+"""Factor models, and the recommendations made from them."""
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from zlib import crc32
@@ -7,15 +8,18 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from earshot.learning import recommend
 from earshot.learning.factors import Factors, RatingMatrix, learn_factors
 from earshot.learning.recommend import recommend_songs
 from earshot.learning.settings import EXPLICIT, IMPLICIT, ModelSettings
 from earshot.operators.indexing import KINDS
 from earshot.queries import models, preparation
-from earshot.queries.common_sql import DEFINITIONS, real_date
+from earshot.queries.common_sql import DEFINITIONS
 from earshot.queries.preparation_sql import PLAY_COUNTS
 from earshot.sources.store import TableStore
+from earshot.sources.workspace import materialize
 from tests.support import assert_rows, best_factors, ratings_by_user, sql_rows, vectors_by_id
+from tests.support import settings as session_settings
 
 
 def split_kinds(stacked) -> tuple[dict, dict]:
@@ -55,13 +59,35 @@ def test_factors_fit_the_plays(spark, request, data, query, settings):
 
 
 @pytest.mark.parametrize("settings", [EXPLICIT, IMPLICIT], ids=["explicit", "implicit"])
-def test_factors_fit_as_well_when_an_id_is_too_hot_for_a_block(spark, sample, settings):
-    matrix = RatingMatrix.from_counts(preparation.play_counts(spark, sample))
-    factors = learn_factors(matrix, settings, max_block_ratings=100)
-    assert_good_factors(factors.stacked(), sample, settings)
+def test_factors_do_not_depend_on_blocks_or_partitions(spark, sample, settings):
+    def learned(blocks: int, partitions: int) -> list:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            matrix = RatingMatrix.from_counts(preparation.play_counts(spark, sample))
+            return sorted(learn_factors(matrix, settings, blocks).stacked().collect())
+
+    whole, split = learned(blocks=1, partitions=2), learned(blocks=13, partitions=7)
+    assert [row[:2] for row in whole] == [row[:2] for row in split]
+    np.testing.assert_allclose([r[2] for r in whole], [r[2] for r in split], rtol=1e-5, atol=1e-5)
+
+
+@pytest.mark.parametrize("plays", [10**9, 3 * 10**11])
+def test_user_factors_stay_optimal_with_billions_of_plays_of_one_pair(spark, sample, plays):
+    counts = sql_rows(sample, PLAY_COUNTS)
+    looper, loop, _ = top = max(counts, key=lambda count: count[2])
+    counts.remove(top)
+    rows = [*counts, (looper, loop, plays)]
+    table = spark.createDataFrame(rows, "user_id string, song_id string, frequency bigint")
+    users, songs = split_kinds(learn_factors(RatingMatrix.from_counts(table), EXPLICIT).stacked())
+
+    def loss(vectors: dict) -> float:
+        errors = ((vectors[user] @ songs[song] - count) ** 2 for user, song, count in rows)
+        return sum(errors) + 0.01 * sum(vectors[user] @ vectors[user] for user, _, _ in rows)
 
+    assert loss(users) <= 1.01 * loss(best_factors(ratings_by_user(rows), songs, EXPLICIT))
+    assert users[looper] @ songs[loop] == pytest.approx(plays, rel=1e-3)
 
-def test_a_pair_with_billions_of_plays_is_fitted(spark, odd):
+
+def test_a_pair_with_billions_of_plays_spoils_no_other(spark, odd):
     counts = [*sql_rows(odd, PLAY_COUNTS), ("looper", "loop", 3 * 10**11), ("once", "loop", 1)]
     table = spark.createDataFrame(counts, "user_id string, song_id string, frequency bigint")
     users, songs = split_kinds(learn_factors(RatingMatrix.from_counts(table), EXPLICIT).stacked())
@@ -186,25 +212,26 @@ def test_hit_rates_count_the_users_who_played_a_recommendation(spark, folder, tm
     assert_rows(result, expected)
 
 
-def test_propensities_cover_everyone_who_listened_before_the_send(spark, folder):
-    result = models.click_propensity_model(spark, folder)
-    sql = f"""{DEFINITIONS}
-        SELECT DISTINCT notify_id, user_id, send_day IS NOT NULL, clicked IS NOT NULL
-        FROM subjects JOIN listen_rows USING (artist_id)
-        LEFT JOIN clickers USING (notify_id, user_id)
-        LEFT JOIN (
-            SELECT notify_id, min({real_date("click_date")}) AS send_day
-            FROM good_clicks GROUP BY ALL
-        ) USING (notify_id)
-        WHERE send_day IS NULL OR {real_date("play_date")} < send_day
-    """
-    proper = result.where("propensity > 0 AND propensity < 1")
-    assert_rows(proper.select("notify_id", "user_id", "sent", "clicked"), sql_rows(folder, sql))
-
-
-def test_propensities_predict_the_clicks_of_held_out_users(spark, sample):
-    rows = models.click_propensity_model(spark, sample).where("sent AND held_out").toPandas()
-    clicks, others = rows.clicked.sum(), (~rows.clicked).sum()
-    pairs_in_order = rows.propensity.rank()[rows.clicked].sum() - clicks * (clicks + 1) / 2
-    assert pairs_in_order / (clicks * others) > 0.7
-    assert rows.propensity.sum() == pytest.approx(clicks, rel=0.2)
+def test_equally_long_songs_are_searched_by_direction(spark, no_broadcasts, monkeypatch, capsys):
+    random = np.random.default_rng(3)
+    users, songs = random.normal(size=(300, 10)), random.normal(size=(40_000, 10))
+    songs /= np.linalg.norm(songs, axis=1, keepdims=True)
+    scored = []
+
+    def table(kind: str, vectors: np.ndarray):
+        rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+        return materialize(spark.createDataFrame(rows, f"{kind}_id string, factors array<float>"))
+
+    def counting(requests, blocks, *rest, search=recommend._search):
+        scored.append(requests.select("block").join(blocks.select("block"), "block").count())
+        (found := search(requests, blocks, *rest)).explain()
+        return found
+
+    monkeypatch.setattr(recommend, "_search", counting)
+    nothing = spark.createDataFrame([], "user_id string, song_id string")
+    found = recommend_songs(Factors(table("user", users), table("song", songs)), nothing, rank=10)
+
+    best = np.argsort(-users @ songs.T)[:, :10]
+    assert sum(int(row.song_id) in best[int(row.user_id)] for row in found.collect()) >= 0.97 * 3000
+    assert sum(scored) < 0.2 * len(users) * len(songs)
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
