@@ -123,3 +123,14 @@ def test_any_key_gets_a_folder_and_earlier_output_is_kept_aside(spark, tmp_path)
     assert len(folders) == len(keys)
     assert {"id=7", "id=007"} <= folders
     assert len(list(tmp_path.glob(f"{sinks.REPLACED_FOLDER}/out-*/id=old/*.csv"))) == 1
+
+
+def test_a_failed_rewrite_leaves_the_earlier_output_in_place(spark, tmp_path):
+    path = str(tmp_path / "out")
+    sinks.write_csv_per_key(spark.range(2).selectExpr("string(id) AS key"), path, "key", "id")
+    failing = spark.range(9).selectExpr("string(if(id = 8, raise_error('stop'), id)) AS key")
+    with pytest.raises(Exception, match="stop"):
+        sinks.write_csv_per_key(failing, path, "key", "id")
+
+    assert_rows(sinks.read_csv_output(spark, path, "key string"), [("0",), ("1",)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["out"]
