@@ -28,7 +28,7 @@ from earshot.queries import (
     vectors,
 )
 from earshot.session import build_session
-from earshot.sources import files, schemas
+from earshot.sources import files, schemas, sinks
 from earshot.sources.store import TableStore
 from earshot.streaming.live_cohorts import LiveCohorts
 from earshot.streaming.runner import follow
@@ -102,7 +102,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_plays(spark: SparkSession, args: Namespace) -> None:
-    """Merge click-stream files into the saved play counts, each file name once."""
+    """Merge click-stream files into the saved play counts, each file once."""
     PlayCounts(spark, args.state).add_files(files.read_lines(spark, args.plays), files.usable_plays)
 
 
@@ -116,8 +116,9 @@ def _follow_plays(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the superseded data folders of a model or state, which may be expired between runs."""
-    for folder in TableStore(spark, args.state).unused_folders():
+    """List superseded folders of a model, state or output, which may be expired between runs."""
+    superseded = TableStore(spark, args.state).unused_folders()
+    for folder in superseded + sinks.replaced_outputs(spark, args.state):
         print(folder)
 
 
@@ -196,7 +197,7 @@ def _parser() -> ArgumentParser:
     add("--every", help="look for files at this interval, e.g. '5 minutes'; by default only once")
 
     add = command("unused", _unused)
-    add("state", help="folder of a model or of saved tables")
+    add("state", help="folder of a model, of saved tables or of outputs")
 
     add = command("query", _query, epilog=_query_list())
     add("name", choices=named_queries(), metavar="name", help="one of the queries below")

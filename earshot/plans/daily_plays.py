@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.concurrency import map_concurrently
 from earshot.functions.dates import calendar_day, epoch_instant, utc_day
 from earshot.functions.text import non_empty
-from earshot.plans.incremental import IncrementalJob
+from earshot.plans.incremental import IncrementalJob, append_part
 from earshot.sources import schemas
 from earshot.sources.store import Transaction
 
@@ -16,9 +16,14 @@ _PLAYS = "user_id string, song_id string, played_at timestamp, logged_day date,
 class DailyPlays(IncrementalJob):
     """Takes raw plays, and loses none: a row is either loaded or quarantined with a reason.
 
-    Load with ``add_once`` to make a rerun harmless. A late play joins the day it belongs to.
+    A late play joins the day it belongs to.
     """
 
+    def add_table(self, plays: DataFrame) -> None:
+        """Load the files of a table, as it is read from storage, that have not been loaded yet."""
+        traced = plays.withColumn("file_path", F.col("_metadata.file_path"))
+        self.add_files(traced, lambda rows: rows.select(plays.columns))
+
     def apply(self, change: Transaction, rows: DataFrame) -> None:
         played_at = epoch_instant("play_ts")
         reason = (
@@ -34,12 +39,12 @@ class DailyPlays(IncrementalJob):
             utc_day(played_at).alias("play_day"),
         )
         bad = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        # Rebalancing gives a quiet day one file and spreads a huge day over many tasks.
-        writes = [
-            ("plays", good.hint("rebalance", "play_day"), ["play_day"]),
-            ("quarantine", bad.hint("rebalance"), []),
-        ]
-        map_concurrently(self.store.spark, lambda write: change.append(*write), writes)
+
+        def write(table: str, part: DataFrame, partition_by: list[str]) -> None:
+            append_part(change, table, part, partition_by=partition_by)
+
+        writes = [("plays", good, ["play_day"]), ("quarantine", bad.hint("rebalance"), [])]
+        map_concurrently(self.store.spark, lambda arguments: write(*arguments), writes)
 
     def read(self) -> DataFrame:
         """The good rows. A filter on ``play_day`` reads only those days."""

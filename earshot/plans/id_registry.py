@@ -9,7 +9,7 @@ from earshot.concurrency import map_concurrently
 from earshot.operators.cleaning import clean_plays
 from earshot.operators.indexing import KINDS, count_partners, number_ids
 from earshot.operators.listening import play_counts
-from earshot.plans.incremental import IncrementalJob
+from earshot.plans.incremental import IncrementalJob, append_part
 from earshot.sources.store import Transaction
 from earshot.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ class IdRegistry(IncrementalJob):
                 F.col(table).alias("id_index"),
                 F.lit(change.has(table)).alias("is_new"),
             )
-            change.append(table, added)
+            append_part(change, table, added)
 
         map_concurrently(self.store.spark, extend, KINDS)
 

@@ -1,19 +1,22 @@
 """The frame of jobs that fold new rows into saved tables, in batches or from a stream."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_lookup
+from earshot.sources import filesystem
 from earshot.sources.store import Snapshot, TableStore, Transaction
 from earshot.sources.workspace import materialize, scratch_scope
 
-# A table that grows by one part per update is rewritten as a single part after this many.
+# A table that grows by one part per update has its small parts merged once there are this many.
 MAX_PARTS = 32
+# A keyed log is spread over this many partitions.
+LOG_PARTITIONS = 32
 
 
 class IncrementalJob(ABC):
@@ -45,20 +48,22 @@ class IncrementalJob(ABC):
                 self.apply(change, rows)
                 loads.append(load_id)
 
-    def add_files(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply the whole files in ``file_name, line`` whose names have not been merged before."""
+    def add_files(self, rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply the whole files among ``rows`` that have not been merged before.
+
+        A file is known by the rows' ``file_path``, or by their ``file_name`` if they have no path.
+        """
+        key = "file_path" if "file_path" in rows.columns else "file_name"
         with self.update() as change:
-            merged = change.read("merged_files", "file_name string")
-            offered = lines.select("file_name").distinct()
-            fresh = materialize(offered.join(merged, "file_name", "left_anti"))
+            merged = change.read("merged_files", "file_name string").toDF(key)
+            fresh = materialize(rows.select(key).distinct().join(merged, key, "left_anti"))
             if not fresh.isEmpty():
-                self.apply(change, parse(join_lookup(lines, fresh, "file_name", "left_semi")))
-                append_part(change, "merged_files", fresh)
+                self.apply(change, parse(join_lookup(rows, fresh, key, "left_semi")))
+                append_part(change, "merged_files", fresh.toDF("file_name"))
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``rows`` that a much larger table lacks. A small batch scans it without a shuffle."""
-    rows = materialize(rows)
+    """The written ``rows`` that a larger table lacks. A small batch scans it without a shuffle."""
     seen = join_lookup(stored, rows, rows.columns, "left_semi")
     return rows.join(seen, rows.columns, "left_anti")
 
@@ -68,11 +73,45 @@ def append_part(
     table: str,
     rows: DataFrame,
     merge: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Append ``rows`` and return them as written, first merging the parts if they are many."""
+    """Append ``rows`` and return them as written, first merging the small parts if they are many.
+
+    A part joins a merge only once the newer ones together are as large. The bulk of the table thus
+    stays where it is, and a row is rewritten a logarithmic number of times.
+    """
     if len(change.folders(table)) >= MAX_PARTS:
-        change.replace(table, merge(change.read(table)))
-    return change.append(table, rows)
+        sizes = [filesystem.size(rows.sparkSession, folder) for folder in change.folders(table)]
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        change.merge_newest(table, count, merge, partition_by)
+    return change.append(table, rows, partition_by)
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """An append-only table, partitioned by a hash of ``key`` so that lookups skip most of it."""
+
+    table: str
+    schema: str
+    key: str
+
+    def read(self, state: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the partitions that hold the given keys."""
+        rows = state.read(self.table, f"{self.schema}, key_hash int")
+        if keys is not None:
+            wanted = [row[0] for row in keys.select(self._hash()).distinct().collect()]
+            rows = rows.where(F.col("key_hash").isin(wanted))
+        return rows.drop("key_hash")
+
+    def append(self, change: Transaction, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as written."""
+        hashed = rows.withColumn("key_hash", self._hash())
+        return append_part(change, self.table, hashed, partition_by=["key_hash"]).drop("key_hash")
+
+    def _hash(self) -> Column:
+        return F.pmod(F.hash(self.key), LOG_PARTITIONS)
 
 
 @dataclass(frozen=True)

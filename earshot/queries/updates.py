@@ -1,11 +1,15 @@
-"""Saved tables brought up to date with the feeds. Running again on one ``output`` adds nothing."""
+"""Saved tables brought up to date with the feeds.
+
+Reports compare with the history, not with the last update. Running again on one ``output``, or
+letting the feed arrive in parts, therefore ends in the same rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.campaign import MergedCampaign
 from earshot.plans.id_registry import IdRegistry
 from earshot.plans.inputs import Inputs
-from earshot.plans.running_totals import ClickRates, SegmentTargets, target_changes
+from earshot.plans.running_totals import ClickRates, SegmentTargets
 from earshot.plans.song_catalog import SongCatalog
 from earshot.sources.files import parsed_clicks, usable_plays
 from earshot.sources.tables import Tables
@@ -37,10 +41,9 @@ def refresh_segment_artists(
     tables = Tables(spark, folder)
     path = output or new_folder(spark, "segment-targets")
     targets = SegmentTargets(spark, path, Inputs(tables).credits, tables.listener_segments())
-    targets.add_once(tables.plays(), "history")
-    before = targets.read()
+    targets.start_from(tables.plays())
     targets.add_files(tables.play_feed(), usable_plays)
-    return target_changes(before, targets.read())
+    return targets.changes()
 
 
 def merge_click_feed_ctr(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -48,6 +51,6 @@ def merge_click_feed_ctr(spark: SparkSession, folder: str, output: str | None =
     tables, campaign = Tables(spark, folder), MergedCampaign.from_tables(spark, folder)
     path = output or new_folder(spark, "click-rates")
     rates = ClickRates(spark, path, campaign.routes, campaign.segments)
-    rates.add_once(tables.notification_clicks(), "history")
+    rates.start_from(tables.notification_clicks())
     rates.add(parsed_clicks(tables.click_feed()))
     return rates.read()

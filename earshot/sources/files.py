@@ -47,10 +47,11 @@ def read_song_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files as ``file_name, line``, for jobs that need to know where a row came from."""
+    """Landed files as ``file_path, file_name, line``, for jobs that ask where a row came from."""
     # Spark percent-encodes the name but leaves "+" alone, which url_decode would make a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path).select(name.alias("file_name"), F.col("value").alias("line"))
+    line = F.col("value").alias("line")
+    return spark.read.text(path).select("_metadata.file_path", name.alias("file_name"), line)
 
 
 def stream_plays(
@@ -82,14 +83,14 @@ def rejected_play_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_play_files(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """The usable plays of click-stream files; other lines go to a new ``quarantine`` folder."""
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path).drop("file_path")
     rejected_play_lines(lines).hint("rebalance").write.parquet(quarantine)
     return usable_plays(lines)
 
 
 def parsed_clicks(lines: DataFrame) -> DataFrame:
     """``file_name, notify_id, user_id, click_date`` of each click line that holds any value."""
-    parsed = _with_fields(lines, schemas.NOTIFICATION_CLICKS).drop("line")
+    parsed = _with_fields(lines, schemas.NOTIFICATION_CLICKS).drop("file_path", "line")
     return parsed.dropna(how="all", subset=["notify_id", "user_id", "click_date"])
 
 

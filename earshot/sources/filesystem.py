@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parent folders spelled out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

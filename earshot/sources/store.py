@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.sources import filesystem
+from earshot.sources.bucketed import read_bucketed, write_bucketed
 
 # A DataFrame read from a store stays valid for at least this many commits.
 READABLE_COMMITS = 8
@@ -58,6 +59,8 @@ class Snapshot:
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
+        if buckets := self._tables[table].get("buckets"):
+            return read_bucketed(self._spark, folders[0], schema, *buckets)
         reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/{table}")
         return reader.parquet(*folders).select(*schema.names)
 
@@ -70,13 +73,37 @@ class Transaction(Snapshot):
         self.written: list[filesystem.OwnedFolder] = []
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as written."""
-        kept = self._tables[table]["folders"] if self.has(table) else []
-        return self._write(table, rows, partition_by, kept)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written. They may read the table."""
-        return self._write(table, rows, (), [])
+        """Add rows to a table, creating it if need be, and return them as written.
+
+        No rows add no folder to a table that exists.
+        """
+        before = self._tables.get(table)
+        part = self._write(table, rows, before["folders"] if before else [], partition_by)
+        if before and part.isEmpty():
+            self._tables[table] = before
+            return part.limit(0)
+        return part
+
+    def replace(
+        self, table: str, rows: DataFrame, buckets: tuple[str, int] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as written. They may read the table.
+
+        With a key and a number of ``buckets``, joins on that key need not shuffle the table. Such
+        a table is not meant to be appended to.
+        """
+        return self._write(table, rows, [], buckets=buckets)
+
+    def merge_newest(
+        self,
+        table: str,
+        count: int,
+        merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Rewrite the last ``count`` folders of a table as one, passing their rows to ``merge``."""
+        rows = merge(self._scan(table, self.folders(table)[-count:]))
+        self._write(table, rows, self._tables[table]["folders"][:-count], partition_by)
 
     def clear(self) -> None:
         """Start over without tables or notes. The files of earlier commits stay."""
@@ -88,15 +115,28 @@ class Transaction(Snapshot):
         return {"tables": self._tables, "notes": self.notes}
 
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        kept: list[str],
+        partition_by: Sequence[str] = (),
+        buckets: tuple[str, int] | None = None,
     ) -> DataFrame:
         _log.info("Saving %s in %s", table, self._path)
         folder = filesystem.OwnedFolder(self._spark, f"{self._path}/{table}/write=")
-        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        if buckets:
+            write_bucketed(rows, folder.path, *buckets)
+        elif partition_by:
+            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
+            balanced = rows.hint("rebalance", *partition_by)
+            balanced.write.parquet(folder.path, partitionBy=list(partition_by))
+        else:
+            rows.write.parquet(folder.path)
         self.written.append(folder)
         self._tables[table] = {
             "schema": rows.schema.jsonValue(),
             "folders": [*kept, folder.path.rpartition("/")[2]],
+            "buckets": buckets,
         }
         return self._scan(table, [folder.path])
 
@@ -107,9 +147,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        commits = filesystem.list_names(spark, f"{self.path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in commits if name.endswith(".json")]
-        self._version = max(numbers, default=0)
+        self._version = 0
         self._written: list[filesystem.OwnedFolder] = []
         self._recent_folders: deque[list[str]] = deque(maxlen=READABLE_COMMITS + 1)
 
@@ -127,7 +165,8 @@ class TableStore:
         if change.manifest() != before:
             manifest = json.dumps(change.manifest()).encode()
             filesystem.publish(self.spark, self._manifest_path(version), manifest)
-            self._remove_superseded(change)
+            self._recent_folders.append(change.folders())
+        self._remove_superseded(change)
 
     def stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table that is built once: later calls, in any run, read the saved rows."""
@@ -148,15 +187,19 @@ class TableStore:
         return f"{self.path}/_commits/{version:010d}.json"
 
     def _latest_manifest(self) -> dict:
-        while filesystem.exists(self.spark, self._manifest_path(self._version + 1)):
-            self._version += 1
+        # Commits are numbered without gaps, so steps that double and halve find the last one.
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._manifest_path(self._version + step)):
+                self._version, step = self._version + step, step * 2
+            else:
+                step //= 2
         if not self._version:
             return {"tables": {}, "notes": {}}
         return json.loads(filesystem.read_text(self.spark, self._manifest_path(self._version)))
 
     def _remove_superseded(self, change: Transaction) -> None:
         """Keep a long run from piling up versions. Folders of other runs are never touched."""
-        self._recent_folders.append(change.folders())
         in_use = set().union(*self._recent_folders)
         own = self._written + change.written
         self._written = [folder for folder in own if folder.path in in_use]

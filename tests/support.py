@@ -3,7 +3,7 @@
 import csv
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -60,6 +60,21 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def arriving_in_three(folder: Path, tables: dict[str, list], growing: str) -> Iterator[str]:
+    """Write the tables, one of them a third at a time. The files of a feed arrive whole."""
+    for name in SCHEMAS.keys() - {growing}:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    (folder / f"{growing}.parquet").mkdir()
+    rows = tables[growing]
+    parts = [rows[start::3] for start in range(3)]
+    if growing.endswith("_feed"):
+        names = sorted({name for name, _ in rows})
+        parts = [[row for row in rows if row[0] in names[start::3]] for start in range(3)]
+    for number, part in enumerate(parts):
+        pq.write_table(arrow_table(growing, part), folder / f"{growing}.parquet" / f"part{number}")
+        yield str(folder)
+
+
 def database(folder: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table, some of them replaced or added."""
     connection = duckdb.connect()

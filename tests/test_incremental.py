@@ -1,5 +1,6 @@
 """Incremental jobs reach the same tables however their input is split, repeated or interrupted."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,14 +10,16 @@ from earshot.operators.indexing import MAX_INDEX, number_ids
 from earshot.plans import incremental
 from earshot.plans.daily_plays import DailyPlays
 from earshot.plans.inputs import Inputs
-from earshot.plans.running_totals import PlayCounts
+from earshot.plans.releases import PushOutbox
+from earshot.plans.running_totals import ClickRates, PlayCounts
 from earshot.plans.song_catalog import SongCatalog
 from earshot.queries import exports, exports_sql, preparation, preparation_sql, updates, updates_sql
-from earshot.queries.common_sql import DEFINITIONS
 from earshot.sources import filesystem, schemas
 from earshot.sources.files import usable_plays
+from earshot.sources.store import TableStore
 from earshot.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.made_up import odd_tables
+from tests.support import arriving_in_three, assert_matches_sql, assert_rows, file_states, sql_rows
 
 
 def feed(spark, **files: list[str]):
@@ -50,43 +53,68 @@ def test_a_stop_during_a_merge_leaves_the_last_table(spark, tmp_path, monkeypatc
     assert_rows(counts.read(), [("u", "s", 2, 2)])
 
 
-def test_rewriting_the_parts_as_one_keeps_the_totals(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
-    lines, counts = Tables(spark, odd).play_feed(), PlayCounts(spark, str(tmp_path))
-    for [name] in lines.select("file_name").distinct().collect():
-        counts.add_files(lines.where(F.col("file_name") == name), usable_plays)
+def test_small_parts_are_merged_while_the_history_stays(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 3)
+    counts = PlayCounts(spark, str(tmp_path))
+    counts.start_from(Tables(spark, sample).plays())
+    [history] = counts.store.latest().folders("counts")
+    for number in range(7):
+        counts.add_files(feed(spark, **{f"file{number}": ["u,,s,"]}), usable_plays)
+        state = counts.store.latest()
+        assert state.folders("counts")[0] == history
+        assert len(state.folders("counts")) <= 3 >= len(state.folders("merged_files"))
 
-    assert len(counts.store.latest().folders("counts")) == 2
-    sql = f"{DEFINITIONS} SELECT user_id, song_id, count(*), count(*) FROM feed_plays GROUP BY ALL"
-    assert_rows(counts.read(), sql_rows(odd, sql))
+    earlier = sql_rows(sample, f"SELECT *, 0 FROM ({preparation_sql.PLAY_COUNTS})")
+    assert_rows(counts.read(), [*earlier, ("u", "s", 7, 7)])
 
 
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (updates.extend_id_indexes, updates_sql.EXTEND_ID_INDEXES),
-        (preparation.load_plays_by_day, preparation_sql.LOAD_PLAYS_BY_DAY),
         (exports.announce_new_releases, exports_sql.ANNOUNCE_NEW_RELEASES),
     ],
-    ids=["indexes", "daily plays", "pushes"],
+    ids=["indexes", "pushes"],
 )
 def test_a_rerun_gives_the_same_rows(spark, odd, tmp_path, query, sql):
-    query(spark, odd, str(tmp_path))
-    assert_matches_sql(query(spark, odd, str(tmp_path)), sql, odd)
+    query(spark, odd, str(tmp_path / "output"))
+    assert_matches_sql(query(spark, odd, str(tmp_path / "output")), sql, odd)
 
 
 @pytest.mark.parametrize(
-    ("query", "state", "no_news"),
+    ("query", "sql", "growing"),
     [
-        (updates.refresh_segment_artists, ["segment_id", "new_artist_id", "listens"], "!changed"),
-        (updates.merge_click_feed_ctr, ["notify_id", "click_users", "ctr"], "new_clickers = 0"),
-        (updates.upsert_song_catalog, ["song_id", "artist_ids"], "change_type = 'unchanged'"),
+        (preparation.load_plays_by_day, preparation_sql.LOAD_PLAYS_BY_DAY, "plays"),
+        (updates.refresh_segment_artists, updates_sql.REFRESH_SEGMENT_ARTISTS, "play_feed"),
+        (updates.merge_click_feed_ctr, updates_sql.MERGE_CLICK_FEED_CTR, "click_feed"),
+        (updates.upsert_song_catalog, updates_sql.UPSERT_SONG_CATALOG, "song_releases"),
     ],
-    ids=["targets", "rates", "catalog"],
+    ids=["daily plays", "targets", "rates", "catalog"],
 )
-def test_a_rerun_keeps_the_state_and_reports_no_change(spark, odd, tmp_path, query, state, no_news):
-    first = query(spark, odd, str(tmp_path)).select(state).collect()
-    assert_rows(query(spark, odd, str(tmp_path)).where(no_news).select(state), first)
+def test_input_in_parts_and_reruns_give_the_full_report(spark, odd, tmp_path, query, sql, growing):
+    state = tmp_path / "state"
+    for folder in arriving_in_three(tmp_path, odd_tables(), growing):
+        report = query(spark, folder, str(state))
+    assert_matches_sql(report, sql, odd)
+
+    before = file_states(state)
+    assert_matches_sql(query(spark, folder, str(state)), sql, odd)
+    assert file_states(state) == before
+
+
+@pytest.mark.parametrize("log", [ClickRates.CLICKERS, PushOutbox.OUTBOX], ids=["clicks", "pushes"])
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, capsys, log):
+    store = TableStore(spark, str(tmp_path))
+    columns = log.read(store.latest()).columns
+    rows = spark.range(500).select(*(F.col("id").cast("string").alias(name) for name in columns))
+    with store.transaction() as change:
+        log.append(change, rows)
+
+    found = log.read(store.latest(), rows.where(F.col(log.key) == "7"))
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*key_hash", capsys.readouterr().out)
+    assert "7" in (keys := {row[log.key] for row in found.collect()})
+    assert len(keys) < 40
 
 
 def test_announcements_may_arrive_in_any_order_and_grouping(spark, odd, tmp_path):
@@ -95,8 +123,7 @@ def test_announcements_may_arrive_in_any_order_and_grouping(spark, odd, tmp_path
     releases = tables.song_releases().collect()
     for start in (2, 0, 1):
         songs.add(spark.createDataFrame(releases[start::3], schemas.SONG_RELEASES))
-    sql = f"SELECT song_id, artist_ids FROM ({updates_sql.UPSERT_SONG_CATALOG})"
-    assert_matches_sql(songs.read().drop("change_type"), sql, odd)
+    assert_matches_sql(songs.read(), updates_sql.UPSERT_SONG_CATALOG, odd)
 
 
 def test_a_late_play_joins_its_day_and_bad_rows_get_a_reason(spark, tmp_path):

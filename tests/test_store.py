@@ -8,10 +8,20 @@ import pytest
 from earshot.concurrency import map_concurrently
 from earshot.sources import filesystem
 from earshot.sources.store import READABLE_COMMITS, TableStore
-from earshot.sources.workspace import materialize, scratch_scope, shared_root
+from earshot.sources.workspace import (
+    LoopTable,
+    materialize,
+    materialized,
+    scratch_scope,
+    shared_root,
+)
 from tests.support import assert_rows
 
 
+def is_there(rows) -> bool:
+    return all(filesystem.exists(rows.sparkSession, name) for name in rows.inputFiles())
+
+
 def test_tables_and_notes_change_together_or_not_at_all(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.transaction() as change:
@@ -70,9 +80,6 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
 
 
 def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
-    def is_there(rows) -> bool:
-        return all(filesystem.exists(spark, name) for name in rows.inputFiles())
-
     before = materialize(spark.range(1))
     with scratch_scope():
         inside = [materialize(before), *map_concurrently(spark, materialize, [before])]
@@ -81,7 +88,39 @@ def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
     assert is_there(before)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+def test_loops_and_materialized_steps_leave_only_their_result(spark):
+    made = []
+
+    @materialized
+    def count_up(rows):
+        table = LoopTable()
+        for _ in range(3):
+            made.append(rows := table.rewrite(rows.selectExpr("id + 1 AS id")))
+        assert list(map(is_there, made)) == [False, False, True]
+        return rows
+
+    assert_rows(count_up(spark.range(1)), [(3,)])
+    assert not any(map(is_there, made))
+
+
+def test_a_bucketed_table_is_joined_without_being_shuffled(spark, no_broadcasts, tmp_path, capsys):
+    path = str(tmp_path / "it's 100% new")
+    with TableStore(spark, path).transaction() as change:
+        change.replace("counts", spark.range(100).selectExpr("id % 50 AS user_id"), ("user_id", 8))
+    stored = TableStore(spark, path).latest().read("counts")
+    joined = stored.join(spark.range(2).toDF("user_id"), "user_id", "left_semi")
+
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_rows(joined, [(0,), (0,), (1,), (1,)])
+    assert spark.catalog.listTables() == []
+
+
+def test_a_session_without_a_checkpoint_folder_gets_one_in_its_warehouse(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(setCheckpointDir=chosen.append)
+    context.getCheckpointDir = lambda: "".join(chosen)
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(shared_root(session)).parent == tmp_path
+    assert [shared_root(session)] == chosen
