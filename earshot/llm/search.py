@@ -26,7 +26,8 @@ from earshot.operators.joins import join_lookup
 from earshot.operators.ranking import top_per_group
 from earshot.sources.workspace import LoopTable, materialize, materialized
 
-SHARD_POSTINGS = 3_000_000
+# A task holds one shard and one block of queries at a time, each of about this size.
+SHARD_POSTINGS = 2_000_000
 BLOCK_TERMS = 750_000
 _WAVE_GROWTH = 8
 
@@ -77,7 +78,7 @@ class InvertedIndex:
 
 
 def _shard_row(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    shard = Shard.invert(*map(np.concatenate, zip(*parts)))
+    shard = Shard.invert(parts)
     return pa.record_batch(
         {
             "draw": [xxh32_intdigest(shard.doc_ids)],
@@ -135,7 +136,7 @@ def _hits(meetings: DataFrame, k: int, mean_length: float, bm25: Bm25) -> DataFr
             np.frombuffer(row[name].as_buffer(), kind)
             for name, kind in (("codes", np.int32), ("vocabulary", np.int64), ("idfs", np.float64))
         )
-        shard = Shard.from_bytes(row["postings"].as_py())
+        shard = Shard.from_bytes(row["postings"].as_buffer())
         searcher = Searcher(shard, vocabulary, idfs, mean_length, bm25)
         queries = np.split(codes.astype(np.int64), offsets_of(row["sizes"].values)[1:-1])
         floors = row["floors"].as_py()

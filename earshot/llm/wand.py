@@ -7,20 +7,28 @@ lists are read, its long lists only add their block maxima, and the documents wh
 the pivots, are looked up in the long lists in the order of their bounds while the threshold rises.
 """
 
+import math
 from dataclasses import dataclass, fields
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from earshot.llm.batches import offsets_of, owners_of, ranges, run_starts
 from earshot.llm.words import split_terms
 
 # Scores are compared at this precision, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
-BLOCK_DOCUMENTS = 8
+BLOCK_DOCUMENTS = 4
 # A posting list is long if it has more than one in this many documents of the shard.
-_LONG_LIST_RATIO = 8
+_LONG_LIST_RATIO = 10
+# Short lists are kept in padded runs of this many postings, which are fetched whole.
+_RUN_POSTINGS = 16
+# Block maxima are rounded up to multiples of this, so that they add up exactly and quickly.
+_BOUND_UNIT = 2.0**-6
+# Lists are decoded in this many steps, which keeps the temporary arrays small.
+_DECODING_STEPS = 16
 _TOLERANCE = 10.0**-SCORE_DECIMALS
 
 
@@ -33,12 +41,12 @@ class Bm25:
 
 
 def term_counts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and frequencies of the texts' distinct terms; per text, their number and its length."""
+    """Hashes and frequencies of the texts' distinct terms, their number per text, the lengths."""
     terms = split_terms(texts)
     keys = np.sort(owners_of(terms.counts) << 32 | terms.codes)
     starts = run_starts(keys)
     hashes = terms.vocabulary_hashes().view(np.int64)[keys[starts] & 0xFFFFFFFF]
-    frequencies = np.diff(starts, append=len(keys)).astype(np.int32)
+    frequencies = _narrowed(np.diff(starts, append=len(keys)))
     return hashes, frequencies, np.bincount(keys[starts] >> 32, minlength=len(texts)), terms.counts
 
 
@@ -61,12 +69,14 @@ class Shard:
     frequencies: np.ndarray
 
     @classmethod
-    def invert(cls, doc_ids, hashes, frequencies, distinct, lengths) -> "Shard":
-        """The shard of the documents with these ids and ``term_counts``."""
+    def invert(cls, parts: list[tuple[np.ndarray, ...]]) -> "Shard":
+        """The shard of batches given as their ids and ``term_counts``. The list is used up."""
+        doc_ids, hashes, frequencies, distinct, lengths = map(np.concatenate, zip(*parts))
+        parts.clear()
         by_length = np.argsort(lengths, kind="stable")
         documents = np.repeat(_narrowed(np.argsort(by_length)), distinct)
         by_term = np.argsort(hashes)
-        hashes = hashes[by_term]
+        hashes.sort()
         starts = run_starts(hashes)
         return cls(
             doc_ids[by_length],
@@ -74,19 +84,19 @@ class Shard:
             hashes[starts],
             _narrowed(np.diff(starts, append=len(hashes))),
             documents[by_term],
-            _narrowed(frequencies)[by_term],
+            frequencies[by_term],
         )
 
     def to_bytes(self) -> bytes:
-        """The shard as the content of an ``.npz`` file."""
+        """The shard as the content of a compressed ``.npz`` file."""
         content = BytesIO()
         np.savez(content, **{field.name: getattr(self, field.name) for field in fields(self)})
-        return content.getvalue()
+        return zstandard.compress(content.getbuffer(), 1)
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> "Shard":
+    def from_bytes(cls, content: bytes | pa.Buffer) -> "Shard":
         """The inverse of ``to_bytes``."""
-        return cls(**np.load(BytesIO(content)))
+        return cls(**np.load(BytesIO(zstandard.decompress(content))))
 
 
 class Searcher:
@@ -96,41 +106,49 @@ class Searcher:
         self, shard: Shard, terms: np.ndarray, idfs: np.ndarray, mean_length: float, bm25: Bm25
     ):
         self.fully_scored = 0
-        self._doc_ids = shard.doc_ids
-        self._blocks = -(-len(shard.doc_ids) // BLOCK_DOCUMENTS)
+        # Arrays over the documents have a column for each block.
+        self._shape = BLOCK_DOCUMENTS, -(-len(shard.doc_ids) // BLOCK_DOCUMENTS)
+        slots = np.arange(math.prod(self._shape)).reshape(self._shape).T.ravel()
+        self._doc_ids = np.zeros(len(slots), np.int64)
+        self._doc_ids[slots[: len(shard.doc_ids)]] = shard.doc_ids
         places = np.minimum(np.searchsorted(shard.terms, terms), len(shard.terms) - 1)
         sizes = (shard.terms[places] == terms) * shard.list_sizes[places].astype(np.int64)
         starts = offsets_of(shard.list_sizes)[places]
         damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.lengths / mean_length)
 
-        def decode(wanted_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            postings = ranges(starts, wanted_sizes)
-            documents, frequencies = shard.documents[postings], shard.frequencies[postings]
-            weights = np.repeat(idfs * (bm25.k1 + 1), wanted_sizes)
-            return documents, weights * frequencies / (frequencies + damping[documents])
-
         is_long = sizes * _LONG_LIST_RATIO > len(shard.doc_ids)
-        self._short_sizes = sizes * ~is_long
-        self._short_starts = offsets_of(self._short_sizes)
-        self._short_documents, self._short_impacts = decode(self._short_sizes)
         self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self._long_impacts = np.zeros((self._blocks * BLOCK_DOCUMENTS, is_long.sum()))
-        documents, impacts = decode(sizes * is_long)
-        self._long_impacts[documents, owners_of(sizes[is_long])] = impacts
-        in_blocks = self._long_impacts.reshape(self._blocks, BLOCK_DOCUMENTS, is_long.sum())
-        self._block_maxima = np.ascontiguousarray(in_blocks.max(axis=1).T)
+        self._long_impacts = np.zeros((len(slots), is_long.sum()))
+        self._run_counts = -(-sizes // _RUN_POSTINGS) * ~is_long
+        self._first_runs = offsets_of(self._run_counts)
+        self._run_impacts = np.zeros((self._first_runs[-1], _RUN_POSTINGS))
+        self._run_documents = np.zeros(self._run_impacts.shape, np.min_scalar_type(len(slots)))
+
+        for lists in np.array_split(np.arange(len(terms)), _DECODING_STEPS):
+            postings, owners = ranges(starts[lists], sizes[lists]), np.repeat(lists, sizes[lists])
+            documents, frequencies = shard.documents[postings], shard.frequencies[postings]
+            impacts = idfs[owners] * (bm25.k1 + 1) / (1 + damping[documents] / frequencies)
+            documents, long = slots[documents], is_long[owners]
+            self._long_impacts[documents[long], self._long_numbers[owners[long]]] = impacts[long]
+            cells = (self._first_runs[owners] * _RUN_POSTINGS + postings - starts[owners])[~long]
+            self._run_impacts.put(cells, impacts[~long])
+            self._run_documents.put(cells, documents[~long])
+        in_blocks = self._long_impacts.reshape(*self._shape, is_long.sum())
+        units = np.ceil(in_blocks.max(axis=0) / _BOUND_UNIT)
+        self._block_maxima = units.T.astype(np.min_scalar_type(int(units.sum(axis=1).max())), "C")
 
     def top(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents that match and score at least ``floor``.
 
         The query lists distinct terms by their positions among those given to the searcher.
         """
-        postings = ranges(self._short_starts[query], self._short_sizes[query])
-        documents, impacts = self._short_documents.take(postings), self._short_impacts.take(postings)
-        known = np.bincount(documents, impacts, self._blocks * BLOCK_DOCUMENTS)
+        runs = ranges(self._first_runs[query], self._run_counts[query])
+        documents, impacts = self._run_documents.take(runs, 0), self._run_impacts.take(runs, 0)
+        known = np.bincount(documents.ravel(), impacts.ravel(), len(self._doc_ids))
         long_lists = self._long_numbers[query]
         long_lists = long_lists[long_lists >= 0]
-        bounds = known + np.repeat(self._block_maxima[long_lists].sum(axis=0), BLOCK_DOCUMENTS)
+        maxima = self._block_maxima.take(long_lists, 0)
+        bounds = (known.reshape(self._shape) + maxima.sum(0, maxima.dtype) * _BOUND_UNIT).ravel()
 
         best_ids, best_scores = np.zeros(0, np.int64), np.zeros(0)
         pivots = np.flatnonzero(bounds > max(floor - _TOLERANCE, 0))
@@ -140,7 +158,8 @@ class Searcher:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
             now, pivots = pivots[:step], pivots[step:]
             self.fully_scored += len(now)
-            exact = known[now] + self._long_impacts[now[:, None], long_lists].sum(axis=1)
+            cells = now[:, None] * len(self._block_maxima) + long_lists
+            exact = known[now] + self._long_impacts.take(cells).sum(axis=1)
             scores = exact.round(SCORE_DECIMALS)
             enters = (exact > 0) & (scores >= floor)
             ids = np.concatenate([best_ids, self._doc_ids[now[enters]]])

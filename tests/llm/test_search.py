@@ -88,7 +88,7 @@ def test_nothing_is_found_where_nothing_matches(spark, asked, rows):
 
 def test_most_documents_of_the_sample_are_never_fully_scored():
     doc_ids, texts = zip(*read_rows(sample_folder("sf0.1"), "documents", "doc_id", "text"))
-    shard = Shard.invert(np.array(doc_ids), *term_counts(pa.array(texts)))
+    shard = Shard.invert([(np.array(doc_ids), *term_counts(pa.array(texts)))])
     shard = Shard.from_bytes(shard.to_bytes())
     idfs = np.log(len(texts) / shard.list_sizes)
     searcher = Searcher(shard, shard.terms, idfs, shard.lengths.mean(), Bm25())
