@@ -33,8 +33,8 @@ TileJoin = Callable[[Tile, np.ndarray, np.ndarray], Links]
 
 def _tile_count(tile_sets: int) -> Column:
     """An aggregate: the number of tiles over which a group of sets is spread."""
-    weight = F.sum(F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1.0)))
-    return F.least(F.ceil(weight / tile_sets), F.count("*"))
+    weight = F.sum(F.greatest("size", F.lit(_USUAL_SHINGLES)))
+    return F.least(F.ceil(weight / (tile_sets * _USUAL_SHINGLES)), F.count("*"))
 
 
 @materialized
@@ -45,7 +45,7 @@ def _members(sets: DataFrame, similarity: Similarity, tile_sets: int) -> DataFra
     members = materialize(cells_of(sets).join(sizes, "node"))
     cells = members.groupBy("cell").agg(
         F.min("size").alias("smallest"),
-        F.min_by("node", F.col("unshared") / F.col("size")).alias("pivot"),
+        F.min_by("node", F.struct(F.col("unshared") / F.col("size"), "node")).alias("pivot"),
         _tile_count(tile_sets).alias("tiles"),
     )
     overlap = F.col("size") - F.col("unshared")
