@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earshot.llm import html_extraction, packing, token_files, toxicity, url_filter
 from earshot.llm.count_tree import Similarity
 from earshot.llm.documents import Corpus
+from earshot.llm.fingerprints import fingerprint_documents
 from earshot.llm.jaccard_join import jaccard_components
 from earshot.llm.line_dedup import dedup_lines
 from earshot.llm.mixing import cyclic_weights, mix_sources
@@ -63,6 +64,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of 128 bytes for each document, from which similarities can be estimated."""
+    return fingerprint_documents(Corpus(spark, folder).documents()).select("doc_id", "fingerprint")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
