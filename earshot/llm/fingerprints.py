@@ -101,8 +101,8 @@ class MinHash:
             return F.shiftleft(word, self.bits).bitwiseOR(value.bitwiseAND(2**self.bits - 1))
 
         starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_word))
-        zero = F.lit(0).cast("bigint")
-        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_word), zero, push))
+        groups = F.transform(starts, lambda at: F.slice(values, at, per_word))
+        return F.transform(groups, lambda group: F.aggregate(group, F.lit(0).cast("bigint"), push))
 
     def _differing_bins(self, difference: Column) -> Column:
         """How many of a word's bins have a bit set."""

@@ -106,7 +106,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, doc_ids, offsets, token_bytes``: what a trainer and its attention mask need."""
+    """``sequence_id, doc_ids, offsets, token_bytes``: the ids and where each document begins."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_bytes")))
     joined = F.aggregate("members.token_bytes", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return packed.groupBy("sequence_id").agg(members.alias("members")).select(

@@ -91,7 +91,7 @@ def count_unshared(rows: DataFrame, owner: str, items: str) -> DataFrame:
 
 
 def _per_band(sketches: DataFrame, field: str) -> DataFrame:
-    """One field of each band of each row, with a number for the ``entry`` of the set in the band."""
+    """One field of each band of each row, with a number for the set's ``entry`` in the band."""
     bands = F.posexplode(f"bands.{field}").alias("number", field)
     entry = F.xxhash64("set_id", "number").alias("entry")
     return sketches.select("row_key", "set_id", bands).select("row_key", "set_id", entry, field)
