@@ -77,3 +77,18 @@ leaders AS (
 SELECT *, lag(artist_id) OVER (PARTITION BY segment_id ORDER BY week_start) AS previous_artist_id
 FROM leaders
 """
+
+SEGMENT_RETENTION = f"""{DEFINITIONS},
+weeks AS (
+    SELECT DISTINCT user_id, date_trunc('week', {real_date("play_date")})::DATE AS week_start
+    FROM good_plays WHERE week_start IS NOT NULL
+),
+starters AS (
+    SELECT user_id, segment_id, min(week_start) AS first_week,
+           count(*) OVER (PARTITION BY segment_id, min(week_start)) AS group_users
+    FROM weeks LEFT JOIN listener_segments USING (user_id) GROUP BY user_id, segment_id
+)
+SELECT segment_id, first_week, week_start, group_users, count(*) AS active_users,
+       count(*) / group_users AS retention
+FROM weeks JOIN starters USING (user_id) GROUP BY segment_id, first_week, week_start, group_users
+"""

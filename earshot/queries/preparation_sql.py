@@ -81,3 +81,19 @@ INDEX_INTERACTIONS = f"""
 SELECT user_id, song_id, frequency, user_index, song_index
 FROM ({PLAY_COUNTS}) JOIN ({INDEX_USERS}) USING (user_id) JOIN ({INDEX_SONGS}) USING (song_id)
 """
+
+LISTENING_SESSIONS = f"""{DEFINITIONS},
+timed AS (
+    SELECT user_id, song_id, TRY_CAST(play_ts AS BIGINT) AS second
+    FROM good_plays WHERE regexp_full_match(play_ts, '[0-9]{{10}}')
+),
+gaps AS (SELECT *, second - lag(second) OVER (PARTITION BY user_id ORDER BY second) gap FROM timed),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY second) AS session
+    FROM gaps
+)
+SELECT user_id, make_timestamp(min(second) * 1000000) AS session_start,
+       make_timestamp(max(second) * 1000000) AS session_end,
+       count(*) AS play_count, count(DISTINCT song_id) AS song_count
+FROM numbered GROUP BY user_id, session
+"""

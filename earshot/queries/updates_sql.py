@@ -57,3 +57,23 @@ LEFT JOIN (SELECT DISTINCT notify_id, user_id, true AS in_feed FROM feed_clicks)
 USING (notify_id, user_id)
 GROUP BY notify_id
 """
+
+# The weekly run's report, with its clusters given as listener_segments.
+LISTENERS_AFTER_RELEASES = f"""{DEFINITIONS},
+revised AS (SELECT *, unnest(artist_ids) AS artist_id FROM ({UPSERT_SONG_CATALOG})),
+all_plays AS (SELECT *, false AS in_feed FROM good_plays UNION ALL SELECT *, true FROM feed_plays),
+leaders AS (
+    SELECT segment_id, artist_id
+    FROM all_plays JOIN revised USING (song_id) JOIN listener_segments USING (user_id)
+    GROUP BY segment_id, artist_id
+    QUALIFY row_number() OVER (PARTITION BY segment_id ORDER BY count(*) DESC, artist_id) = 1
+)
+SELECT user_id, is_new, segment_id AS cluster_id, artist_id, coalesce(songs, []) AS song_ids
+FROM (SELECT user_id, bool_and(in_feed) AS is_new FROM all_plays GROUP BY ALL)
+LEFT JOIN listener_segments USING (user_id)
+LEFT JOIN leaders USING (segment_id)
+LEFT JOIN (
+    SELECT artist_id, list(song_id ORDER BY song_id) AS songs
+    FROM revised WHERE change_type = 'inserted' GROUP BY ALL
+) USING (artist_id)
+"""
