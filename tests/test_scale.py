@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.learning import recommend
+from earshot.learning import als, recommend
 from earshot.learning.factors import Factors, fit_to_partners
 from earshot.learning.settings import ModelSettings
 from earshot.operators.joins import join_lookup, join_members
 from earshot.operators.listening import ROWS_PER_PIECE, single_plays
 from earshot.queries import audiences, cohorts, preparation, rates
+from earshot.sources.workspace import LoopTable, materialize
 from tests.support import assert_rows, settings
 
 ROWS = 60_000
@@ -65,6 +66,29 @@ def test_the_equations_of_a_hot_user_are_summed_in_parts(spark, hot_counts, plan
     assert_rows(fitted.select("factors").distinct(), [([0.5],)])
 
 
+def test_factorising_splits_a_hot_user_and_shuffles_ratings_once(hot_counts, plan_of, monkeypatch):
+    ratings = materialize(
+        hot_counts.selectExpr("int(user_id) user_index", "int(song_id) song_index", "frequency")
+    )
+    layouts, plans = [], []
+
+    def recording(layout, *rest, per_block=als._per_block):
+        layouts.append(layout)
+        return per_block(layout, *rest)
+
+    def explaining(table, rows, rewrite=LoopTable.rewrite):
+        plans.append(plan_of(rows))
+        return rewrite(table, rows)
+
+    monkeypatch.setattr(als, "_per_block", recording)
+    monkeypatch.setattr(LoopTable, "rewrite", explaining)
+    als.alternate(ratings, ModelSettings(rank=1, factor_iterations=3), blocks=30)
+
+    assert max(row["count"] for row in layouts[2].groupBy("block").count().collect()) < ROWS / 15
+    # Of five half iterations, the last three find both layouts of their side already shuffled.
+    assert plans[0].count("ReusedExchange") >= 6
+
+
 def test_a_huge_cohort_is_spread_over_tasks(spark, no_broadcasts):
     segments = spark.range(ROWS).selectExpr("string(id) AS user_id", "id * 0 AS segment_id")
     targets = spark.range(3).selectExpr("id AS segment_id", "string(id) AS artist_id")
