@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.sources import filesystem
+
 ROW_KEY = "struct<unnamed: boolean, doc_id: bigint, digest: bigint>"
 
 _SIEVE_CELLS = 2**22
+# A lone file of such a size tends to be one row group, which would leave all cores but one idle.
+_ONE_TASK_BYTES = range(2**22, 2**27)
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,11 @@ class Corpus:
         return self._read("pages")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}.parquet"
+        rows = self.spark.read.parquet(path)
+        if len(rows.inputFiles()) == 1 and filesystem.size(self.spark, path) in _ONE_TASK_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
 
 
 def row_key(content: tuple[str, ...] = ("text",)) -> Column:
