@@ -102,8 +102,11 @@ def _all_merges(tile: Tile, labels: np.ndarray, probes: np.ndarray) -> Links:
 
 def _pairs(tile: Tile, labels: np.ndarray, probes: np.ndarray) -> Links:
     """The labels of each probe and each similar set with a larger label."""
-    partners = [tile.partners(probe, labels > labels[probe]) for probe in probes]
-    return np.repeat(labels[probes], list(map(len, partners))), labels[np.concatenate(partners)]
+    is_linked = np.zeros((len(labels), len(labels)), bool)
+    for probe in probes:
+        is_linked[probe, tile.partners(probe, labels > labels[probe])] = True
+    left, right = is_linked.nonzero()
+    return labels[left], labels[right]
 
 
 @materialized

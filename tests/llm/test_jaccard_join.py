@@ -74,7 +74,7 @@ def test_no_link_between_different_sets_is_lost(spark):
             expected.append((firsts[shingles], doc_id, True))
     distinct = {doc_id: shingles for shingles, doc_id in firsts.items()}
     expected += [(*link, False) for link in links_by_brute_force(distinct, 60)]
-    assert_rows(jaccard_links(documents(spark, families()), Similarity(2, 60), 16), expected)
+    assert_rows(jaccard_links(documents(spark, families()), Similarity(2, 60), 8), expected)
 
 
 def test_the_groups_of_the_sample_are_exact(spark, sample):
@@ -101,6 +101,11 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(result.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_odd_rows_have_defined_links(spark):
+    expected = [(1, 5, True), (1, None, True), (7, 8, True), (-20, 2**62, True), (40, 41, False)]
+    assert_rows(jaccard_links(documents(spark, odd_documents()), tile_sets=1), expected)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     docs = with_clashes(documents(spark, odd_documents()))
     kept = drop_near_duplicates(docs)
