@@ -25,6 +25,9 @@ from earshot.sources.workspace import materialize, materialized, scratch_scope
 # A text with at least this score counts as toxic.
 THRESHOLD = 0.3
 
+# A feature that this share of the examples have gets at least this evidence. Such features tell
+# the language and kind of a text, which sets the odds where no insult is recognised.
+_COMMON_SHARE, _COMMON_EVIDENCE = 0.05, 0.05
 _LARGEST_LOGIT = 30.0
 
 
@@ -79,10 +82,10 @@ class Training:
     features: Features = Features()
     alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.01
     epochs: int = 3
-    confidence: float = 3.0
+    confidence: float = 2.5
     max_examples: int = 40_000
     max_features: int = 100_000
     seed: int = 0
@@ -129,7 +132,7 @@ def _feature_rows(examples: DataFrame, features: Features, among: np.ndarray | N
 
 
 @materialized
-def _evidence(examples: DataFrame, base_rate: float, training: Training) -> DataFrame:
+def _evidence(examples: DataFrame, total: int, base_rate: float, training: Training) -> DataFrame:
     """``feature, evidence``: the distance from the base rate to each feature's Wilson interval."""
     rows = _feature_rows(examples, training.features, None)
     occurrences = rows.select(F.explode("features").alias("feature"), "toxic")
@@ -139,7 +142,8 @@ def _evidence(examples: DataFrame, base_rate: float, training: Training) -> Data
     seen, hits, z = F.col("seen"), F.col("hits"), training.confidence
     centre = (hits + z**2 / 2) / (seen + z**2)
     radius = z * F.sqrt(hits * (seen - hits) / seen + z**2 / 4) / (seen + z**2)
-    evidence = (F.abs(centre - base_rate) - radius) / max(base_rate, 1 - base_rate)
+    distance = (F.abs(centre - base_rate) - radius) / max(base_rate, 1 - base_rate)
+    evidence = F.greatest(distance, F.when(seen >= _COMMON_SHARE * total, _COMMON_EVIDENCE))
     telling = counted.withColumn("evidence", evidence).where((seen > 1) & (evidence > 0))
     strongest = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features)
     return strongest.select("feature", "evidence")
@@ -182,7 +186,7 @@ def fit_toxicity(
         examples = _examples(docs, labels, training)
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         base_rate = (toxic + 0.1) / (total + 1)
-        telling = _evidence(examples, base_rate, training).toArrow().sort_by("feature")
+        telling = _evidence(examples, total, base_rate, training).toArrow().sort_by("feature")
         numbers = telling["feature"].to_numpy()
         sample = _feature_rows(examples, training.features, numbers).toArrow().sort_by("doc_id")
     # The bias is one more feature, which every example has.
