@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages of ``earshot.llm``.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts of any length and turns an empty table into an empty one.
+
+Null and blank texts pass the three filters and end at the mix, which has no words to take from
+them. Repeated rows become one among the near duplicates. Of equal lines or documents, the one with
+the smallest ``doc_id`` stays; rows without an id come last. A null source is a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
