@@ -120,5 +120,9 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Every row with the ``fingerprint`` of its ``text``, which replaces a column of that name."""
+    """Every row with the ``fingerprint`` of its whole ``text``, however long or short.
+
+    No other column is read, so ids may be null or repeated. One named ``fingerprint`` is replaced
+    and the rest pass through. An empty table stays empty.
+    """
     return docs.withColumn("fingerprint", minhash.fingerprint(F.col("text")))

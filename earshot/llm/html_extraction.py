@@ -58,7 +58,8 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments. It is empty if the html is null or has no article. A page that is
     alone on its host, or has no host, is read without a template. Repeated rows are all returned
-    but count as one page, a null id stays null, and other columns are ignored.
+    but count as one page, a null id stays null, and other columns are ignored. Pages of any length
+    and depth are read whole. An empty table gives no rows.
     """
 
     def extract(batches: Batches) -> Batches:

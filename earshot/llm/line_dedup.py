@@ -149,7 +149,8 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Blank lines stay, as do null and empty texts; a text that loses every line becomes empty. Rows
     with the same id and text are one document and get the same result. Other columns pass through,
-    but for one named ``removed_lines``, which is replaced.
+    but for one named ``removed_lines``, which is replaced. Lines and texts may have any length, and
+    an empty table stays empty.
     """
     marked = boxed(docs, row_key()).join(repeated_lines(docs, min_words), "row_key", "left")
     text, removed = F.col("row.text"), F.col("removed_lines")

@@ -185,7 +185,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
     Sizes are counted in words, and each source gives its target to the nearest word. The plan
     depends on the rows and the seed alone. Null is a source like any other; a source without a
     positive weight gives nothing, nor does a null or empty text. Every row is a document of its
-    own, also if it is repeated or has no ``doc_id``. Other columns are ignored.
+    own, also if it is repeated or has no ``doc_id``, and a long one spans many blocks. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
     sized = materialize(
         docs.select(

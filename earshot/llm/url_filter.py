@@ -202,7 +202,8 @@ def judge_urls(
     ``words`` is ``url_words`` of these URLs. The verdict is the rule's; without one it is "block"
     if ``block_score`` is above one half and else "allow". A null URL, or one without ``://``, has
     an empty host and path and is scored by the prior alone. Repeated rows get equal results. Other
-    columns pass through unless they are named like a result, which replaces them.
+    columns pass through unless they are named like a result, which replaces them. URLs may have any
+    length, and an empty table stays empty.
     """
     url = F.col("url")
     rows = boxed(urls, host_of(url).alias("host"), path_of(url).alias("path"))
