@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from earshot.llm.batches import Batches, as_lists, map_batches, map_texts, offsets_of, text_slices
+from earshot.llm.batches import Batches, as_lists, map_batches, map_texts, text_slices
 from earshot.llm.wand import Bm25, Searcher, Shard, term_counts
 from earshot.operators.joins import join_lookup
 from earshot.operators.ranking import top_per_group
@@ -28,7 +28,7 @@ from earshot.sources.workspace import LoopTable, materialize, materialized
 
 # A task holds one shard and one block of queries at a time, each of about this size.
 SHARD_POSTINGS = 2_000_000
-BLOCK_TERMS = 750_000
+BLOCK_TERMS = 1_500_000
 _WAVE_GROWTH = 8
 
 _SHARDS = (
@@ -40,6 +40,7 @@ _BLOCKS = (
     "codes binary, vocabulary binary, idfs binary"
 )
 _HITS = "query_id bigint, doc_id bigint, score double"
+_HIT_TYPE = pa.struct({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -138,16 +139,10 @@ def _hits(meetings: DataFrame, k: int, mean_length: float, bm25: Bm25) -> DataFr
         )
         shard = Shard.from_bytes(row["postings"].as_buffer())
         searcher = Searcher(shard, vocabulary, idfs, mean_length, bm25)
-        queries = np.split(codes.astype(np.int64), offsets_of(row["sizes"].values)[1:-1])
-        floors = row["floors"].as_py()
-        ids, scores = zip(*(searcher.top(query, k, floor) for query, floor in zip(queries, floors)))
-        return pa.record_batch(
-            {
-                "query_id": np.repeat(row["query_ids"].values, list(map(len, ids))),
-                "doc_id": np.concatenate(ids),
-                "score": np.concatenate(scores),
-            }
-        )
+        found = searcher.search(codes, row["sizes"].values.to_numpy(), row["floors"].as_py(), k)
+        per_query = zip(row["query_ids"].as_py(), found)
+        hits = [(query_id, *hit) for query_id, best in per_query for hit in best]
+        return pa.RecordBatch.from_struct_array(pa.array(hits, _HIT_TYPE))
 
     def search_all(batches: Batches) -> Batches:
         for batch in batches:
@@ -189,7 +184,8 @@ def search(
     shard_count, documents, length = index.shards.agg(*totals).first()
     if length:
         weighted = materialize(_weighted_queries(queries, index, documents))
-        block_count = (weighted.agg(F.sum(F.array_size("terms"))).first()[0] or 0) // block_terms + 1
+        term_count = weighted.agg(F.sum(F.array_size("terms"))).first()[0] or 0
+        block_count = term_count // block_terms + 1
         best_so_far, open_blocks = LoopTable(), LoopTable()
         for shards in _waves(index.shards, shard_count):
             floors = best.where(F.col("place") == k).selectExpr("query_id", "score AS floor")

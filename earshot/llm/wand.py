@@ -8,8 +8,10 @@ the pivots, are looked up in the long lists in the order of their bounds while t
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from io import BytesIO
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +24,18 @@ from earshot.llm.words import split_terms
 SCORE_DECIMALS = 6
 BLOCK_DOCUMENTS = 4
 # A posting list is long if it has more than one in this many documents of the shard.
-_LONG_LIST_RATIO = 10
+_LONG_LIST_RATIO = 8
 # Short lists are kept in padded runs of this many postings, which are fetched whole.
 _RUN_POSTINGS = 16
 # Block maxima are rounded up to multiples of this, so that they add up exactly and quickly.
 _BOUND_UNIT = 2.0**-6
-# Lists are decoded in this many steps, which keeps the temporary arrays small.
-_DECODING_STEPS = 16
+# Lists are decoded, and queries prepared, in steps that keep the temporary arrays small.
+_DECODING_STEPS, _QUERIES_PER_STEP = 16, 32
 _TOLERANCE = 10.0**-SCORE_DECIMALS
 
+# Ids and scores of documents, the best first.
+Hits = list[tuple[int, float]]
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -108,7 +113,7 @@ class Searcher:
         self.fully_scored = 0
         # Arrays over the documents have a column for each block.
         self._shape = BLOCK_DOCUMENTS, -(-len(shard.doc_ids) // BLOCK_DOCUMENTS)
-        slots = np.arange(math.prod(self._shape)).reshape(self._shape).T.ravel()
+        slots = _narrowed(np.arange(math.prod(self._shape)).reshape(self._shape).T.ravel())
         self._doc_ids = np.zeros(len(slots), np.int64)
         self._doc_ids[slots[: len(shard.doc_ids)]] = shard.doc_ids
         places = np.minimum(np.searchsorted(shard.terms, terms), len(shard.terms) - 1)
@@ -116,58 +121,69 @@ class Searcher:
         starts = offsets_of(shard.list_sizes)[places]
         damping = bm25.k1 * (1 - bm25.b + bm25.b * shard.lengths / mean_length)
 
+        def decoded(is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            for lists in np.array_split(np.flatnonzero(is_wanted), _DECODING_STEPS):
+                postings = ranges(starts[lists], sizes[lists])
+                documents, counts = shard.documents.take(postings), shard.frequencies.take(postings)
+                weights = np.repeat(idfs[lists] * (bm25.k1 + 1), sizes[lists])
+                yield lists, slots.take(documents), weights / (1 + damping.take(documents) / counts)
+
         is_long = sizes * _LONG_LIST_RATIO > len(shard.doc_ids)
-        self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        self._is_long, self._long_numbers = is_long, np.cumsum(is_long) - 1
         self._long_impacts = np.zeros((len(slots), is_long.sum()))
-        self._run_counts = -(-sizes // _RUN_POSTINGS) * ~is_long
-        self._first_runs = offsets_of(self._run_counts)
-        self._run_impacts = np.zeros((self._first_runs[-1], _RUN_POSTINGS))
-        self._run_documents = np.zeros(self._run_impacts.shape, np.min_scalar_type(len(slots)))
-
-        for lists in np.array_split(np.arange(len(terms)), _DECODING_STEPS):
-            postings, owners = ranges(starts[lists], sizes[lists]), np.repeat(lists, sizes[lists])
-            documents, frequencies = shard.documents[postings], shard.frequencies[postings]
-            impacts = idfs[owners] * (bm25.k1 + 1) / (1 + damping[documents] / frequencies)
-            documents, long = slots[documents], is_long[owners]
-            self._long_impacts[documents[long], self._long_numbers[owners[long]]] = impacts[long]
-            cells = (self._first_runs[owners] * _RUN_POSTINGS + postings - starts[owners])[~long]
-            self._run_impacts.put(cells, impacts[~long])
-            self._run_documents.put(cells, documents[~long])
+        for lists, documents, impacts in decoded(is_long):
+            self._long_impacts[documents, self._long_numbers[lists].repeat(sizes[lists])] = impacts
         in_blocks = self._long_impacts.reshape(*self._shape, is_long.sum())
         units = np.ceil(in_blocks.max(axis=0) / _BOUND_UNIT)
         self._block_maxima = units.T.astype(np.min_scalar_type(int(units.sum(axis=1).max())), "C")
 
-    def top(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that match and score at least ``floor``.
-
-        The query lists distinct terms by their positions among those given to the searcher.
+        self._run_counts = -(-sizes // _RUN_POSTINGS) * ~is_long
+        self._first_runs = offsets_of(self._run_counts)
+        self._run_impacts = np.zeros((self._first_runs[-1], _RUN_POSTINGS))
+        self._run_documents = np.zeros(self._run_impacts.shape, slots.dtype)
+        for lists, documents, impacts in decoded(self._run_counts > 0):
+            cells = ranges(self._first_runs[lists] * _RUN_POSTINGS, sizes[lists])
+            self._run_impacts.ravel()[cells] = impacts
+            self._run_documents.ravel()[cells] = documents
+
+    def search(
+        self, terms: np.ndarray, sizes: np.ndarray, floors: Sequence[float], k: int
+    ) -> Iterator[Hits]:
+        """For each query, the best ``k`` documents that match it and score at least its floor.
+
+        The queries come end to end, their distinct terms as positions among the searcher's terms.
         """
-        runs = ranges(self._first_runs[query], self._run_counts[query])
+        bounds = offsets_of(sizes)
+        for first in range(0, len(sizes), _QUERIES_PER_STEP):
+            step = bounds[first : first + _QUERIES_PER_STEP + 1]
+            some, step = terms[step[0] : step[-1]], step - step[0]
+            run_counts, is_long = self._run_counts[some], self._is_long[some]
+            runs = ranges(self._first_runs[some], run_counts)
+            lists = self._long_numbers[some[is_long]]
+            spans = (pairwise(offsets_of(part)[step].tolist()) for part in (run_counts, is_long))
+            for number, (of_runs, of_lists) in enumerate(zip(*spans), first):
+                yield self._top(runs[slice(*of_runs)], lists[slice(*of_lists)], floors[number], k)
+
+    def _top(self, runs: np.ndarray, long_lists: np.ndarray, floor: float, k: int) -> Hits:
         documents, impacts = self._run_documents.take(runs, 0), self._run_impacts.take(runs, 0)
         known = np.bincount(documents.ravel(), impacts.ravel(), len(self._doc_ids))
-        long_lists = self._long_numbers[query]
-        long_lists = long_lists[long_lists >= 0]
         maxima = self._block_maxima.take(long_lists, 0)
         bounds = (known.reshape(self._shape) + maxima.sum(0, maxima.dtype) * _BOUND_UNIT).ravel()
 
-        best_ids, best_scores = np.zeros(0, np.int64), np.zeros(0)
-        pivots = np.flatnonzero(bounds > max(floor - _TOLERANCE, 0))
-        step = 4 * k
+        best, step = [], 3 * k
+        [pivots] = (bounds > max(floor - _TOLERANCE, 0)).nonzero()
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(-bounds[pivots], step)]
-            now, pivots = pivots[:step], pivots[step:]
+            now, pivots, step = pivots[:step], pivots[step:], 8 * step
             self.fully_scored += len(now)
             cells = now[:, None] * len(self._block_maxima) + long_lists
-            exact = known[now] + self._long_impacts.take(cells).sum(axis=1)
-            scores = exact.round(SCORE_DECIMALS)
-            enters = (exact > 0) & (scores >= floor)
-            ids = np.concatenate([best_ids, self._doc_ids[now[enters]]])
-            scores = np.concatenate([best_scores, scores[enters]])
-            best = np.lexsort((ids, -scores))[:k]
-            best_ids, best_scores = ids[best], scores[best]
-            if len(best) == k:
-                floor = best_scores[-1]
+            scores = known[now] + self._long_impacts.take(cells).sum(axis=1)
+            [entering] = (scores > max(floor - _TOLERANCE, 0)).nonzero()
+            if len(entering):
+                rounded = scores[entering].round(SCORE_DECIMALS)
+                best += zip(self._doc_ids[now[entering]].tolist(), rounded.tolist())
+                best = sorted(best, key=lambda hit: (-hit[1], hit[0]))[:k]
+                floor = best[-1][1] if len(best) == k else floor
                 pivots = pivots[bounds[pivots] > floor - _TOLERANCE]
-            step *= 4
-        return best_ids, best_scores
+        return best

@@ -92,6 +92,6 @@ def test_most_documents_of_the_sample_are_never_fully_scored():
     shard = Shard.from_bytes(shard.to_bytes())
     idfs = np.log(len(texts) / shard.list_sizes)
     searcher = Searcher(shard, shard.terms, idfs, shard.lengths.mean(), Bm25())
-    for text in texts[:50]:
-        searcher.top(np.searchsorted(shard.terms, term_counts(pa.array([text]))[0]), 10, 0.0)
+    terms, _, sizes, _ = term_counts(pa.array(texts[:50]))
+    assert all(searcher.search(np.searchsorted(shard.terms, terms), sizes, [0.0] * 50, k=10))
     assert searcher.fully_scored < 0.1 * 50 * len(texts)
