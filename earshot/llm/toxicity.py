@@ -28,6 +28,7 @@ THRESHOLD = 0.3
 # A feature that this share of the examples have gets at least this evidence. Such features tell
 # the language and kind of a text, which sets the odds where no insult is recognised.
 _COMMON_SHARE, _COMMON_EVIDENCE = 0.05, 0.05
+_EXAMPLES_PER_TASK = 1000
 _LARGEST_LOGIT = 30.0
 
 
@@ -134,7 +135,9 @@ def _feature_rows(examples: DataFrame, features: Features, among: np.ndarray | N
 @materialized
 def _evidence(examples: DataFrame, total: int, base_rate: float, training: Training) -> DataFrame:
     """``feature, evidence``: the distance from the base rate to each feature's Wilson interval."""
-    rows = _feature_rows(examples, training.features, None)
+    # A text has several times as many features as words, so tasks get few texts each.
+    spread = examples.repartition(total // _EXAMPLES_PER_TASK + 1, "doc_id")
+    rows = _feature_rows(spread, training.features, None)
     occurrences = rows.select(F.explode("features").alias("feature"), "toxic")
     counted = occurrences.groupBy("feature").agg(
         F.count("*").alias("seen"), F.count_if("toxic").alias("hits")
