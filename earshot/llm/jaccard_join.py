@@ -24,7 +24,7 @@ from earshot.operators.joins import join_lookup
 from earshot.sources.workspace import materialize, materialized
 
 # On average a tile holds at most this many sets, and fewer if they are larger than usual.
-TILE_SETS = 256
+TILE_SETS = 64
 _USUAL_SHINGLES = 2048
 
 Links = tuple[np.ndarray, np.ndarray]
