@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from earshot.llm.batches import as_lists, map_texts, run_sums
 from earshot.llm.count_tree import Similarity
-from earshot.llm.documents import ROW_KEY, row_key, take_documents
+from earshot.llm.documents import ROW_KEY, row_key, sieve, take_documents
 from earshot.llm.words import scramble, shingle_sets, split_words
 from earshot.operators.joins import join_lookup
 from earshot.sources.workspace import materialize, materialized
@@ -105,8 +105,8 @@ def suspect_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -
     counted = entries.agg(F.min("row_key").alias("row_key")).join(unshared, "entry", "left")
     suspects = counted.where(F.coalesce("unshared", F.lit(0)) <= F.col("slack"))
     wanted = materialize(suspects.select("row_key", F.lit(1).alias("copies")).distinct())
-    texts = take_documents(docs.select("doc_id", "text"), wanted)
-    sets = sketch_documents(texts, similarity, with_shingles=True)
+    texts = sieve(docs.select("doc_id", "text"), row_key(), wanted.select("row_key"))
+    sets = sketch_documents(take_documents(texts, wanted), similarity, with_shingles=True)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
