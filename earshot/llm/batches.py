@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from earshot.shipping import ship_package
 
 # A task works on about this much text at a time, or on one text if that is longer.
-TEXT_BYTES_PER_SLICE = 2**21
+SLICE_BYTES = 2**21
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,22 +22,25 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def text_slices(batches: Batches, column: str = "text") -> Batches:
+def text_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """The same rows in non-empty batches that hold a bounded amount of text."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        slice_numbers = offsets_of(sizes)[:-1] // TEXT_BYTES_PER_SLICE
+        slice_numbers = offsets_of(sizes)[:-1] // size
         for start, end in pairwise([*run_starts(slice_numbers), len(sizes)]):
             yield batch.slice(start, end - start)
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], dict[str, object]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each bounded slice of rows with a ``text`` into the columns that ``work`` returns."""
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(work(batch)) for batch in text_slices(batches))
+        return (pa.record_batch(work(batch)) for batch in text_slices(batches, size=slice_bytes))
 
     return map_batches(rows, run, schema)
 

@@ -28,7 +28,8 @@ THRESHOLD = 0.3
 # A feature that this share of the examples have gets at least this evidence. Such features tell
 # the language and kind of a text, which sets the odds where no insult is recognised.
 _COMMON_SHARE, _COMMON_EVIDENCE = 0.05, 0.05
-_EXAMPLES_PER_TASK = 1000
+# A text has several times as many features as words, so tasks and slices get few texts each.
+_EXAMPLES_PER_TASK, _SLICE_BYTES = 1000, 2**19
 _LARGEST_LOGIT = 30.0
 
 
@@ -129,13 +130,13 @@ def _feature_rows(examples: DataFrame, features: Features, among: np.ndarray | N
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "features": found}
 
     named = examples.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return map_texts(named, describe, "doc_id bigint, toxic boolean, features array<bigint>")
+    schema = "doc_id bigint, toxic boolean, features array<bigint>"
+    return map_texts(named, describe, schema, _SLICE_BYTES)
 
 
 @materialized
 def _evidence(examples: DataFrame, total: int, base_rate: float, training: Training) -> DataFrame:
     """``feature, evidence``: the distance from the base rate to each feature's Wilson interval."""
-    # A text has several times as many features as words, so tasks get few texts each.
     spread = examples.repartition(total // _EXAMPLES_PER_TASK + 1, "doc_id")
     rows = _feature_rows(spread, training.features, None)
     occurrences = rows.select(F.explode("features").alias("feature"), "toxic")
@@ -211,7 +212,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
+        slices = text_slices([pa.record_batch({"text": texts})], size=_SLICE_BYTES)
         return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in slices)]))
 
     return docs.withColumn("score", score("text"))

@@ -6,7 +6,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.llm import batches
+from earshot.llm.batches import text_slices
 from earshot.llm.toxicity import Features
 from earshot.llm.words import Words, shingle_sets, split_terms, split_words
 from tests.llm.made_up import shingles_in
@@ -38,8 +38,7 @@ def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     assert overlaps == [len(left & right) for left in spelled for right in spelled]
 
 
-def test_slices_are_bounded_and_lose_no_row(monkeypatch):
-    monkeypatch.setattr(batches, "TEXT_BYTES_PER_SLICE", 10)
+def test_slices_are_bounded_and_lose_no_row():
     batch = pa.record_batch({"text": ["a" * 6, None, "b" * 6, "c" * 50, "", "d"]})
-    slices = [part["text"].to_pylist() for part in batches.text_slices([batch, batch[:0]])]
+    slices = [part["text"].to_pylist() for part in text_slices([batch, batch[:0]], size=10)]
     assert slices == [["a" * 6, None, "b" * 6], ["c" * 50], ["", "d"]]
