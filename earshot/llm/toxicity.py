@@ -1,10 +1,12 @@
 """Scoring texts for toxicity by FTRL-proximal logistic regression (McMahan et al., 2013).
 
-A text's features are the hashed words, word pairs and skip-grams that occur in it. A feature's
-value is its evidence: how far the share of toxic examples that have it lies, at the very least,
-from the share among all examples. Thousands of everyday words thus cannot drown the one insult in
-a long text. Each weight has a learning rate of its own, and the L1 penalty leaves a few hundred of
-them, so the model travels with the tasks and scoring needs no shuffle.
+A text's features are the hashed words, word pairs and skip-grams that occur in it. A word also
+counts as its stems, so that an insult is recognised in an inflection that no example had.
+
+A feature's value is its evidence: how far the share of toxic examples that have it lies, at the
+very least, from the share among all examples. Thousands of everyday words thus cannot drown the one
+insult in a long text. Each weight has a learning rate of its own, and the L1 penalty leaves a few
+hundred of them, so the model travels with the tasks and scoring needs no shuffle.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.batches import as_lists, map_texts, owners_of, sorted_distinct, text_slices
 from earshot.llm.documents import boxed, unboxed
-from earshot.llm.words import extend, split_terms
+from earshot.llm.words import extend, scramble, split_terms
 from earshot.shipping import ship_package
 from earshot.sources.workspace import materialize, materialized, scratch_scope
 
@@ -35,14 +37,16 @@ _LARGEST_LOGIT = 30.0
 
 @dataclass(frozen=True)
 class Features:
-    """``2**hash_bits`` features: words, and pairs of words with up to ``max_skip`` between them.
+    """``2**hash_bits`` features: words, stems, and word pairs with up to ``max_skip`` between them.
 
+    A word's stems are its first ``stem_lengths`` characters, which needs no rules for any language.
     Only features in use take space, so there can be so many that even the longest text is unlikely
     to hit a weighted one by chance.
     """
 
     hash_bits: int = 40
     max_skip: int = 1
+    stem_lengths: tuple[int, ...] = (3, 5)
 
     def __post_init__(self):
         if not 0 < self.hash_bits <= 40:
@@ -58,6 +62,10 @@ class Features:
         terms = split_terms(texts)
         hashes, owners = terms.hashes(), owners_of(terms.counts)
         found = [(hashes, owners)]
+        for length in self.stem_lengths:
+            stems = terms.stems(length).hashes()
+            is_shortened = stems != hashes
+            found.append((scramble(stems[is_shortened]), owners[is_shortened]))
         for distance in range(1, self.max_skip + 2):
             in_one_text = owners[:-distance] == owners[distance:]
             pairs = extend(hashes[:-distance] + distance, hashes[distance:])
@@ -86,7 +94,7 @@ class Training:
     beta: float = 1.0
     l1: float = 0.3
     l2: float = 0.01
-    epochs: int = 3
+    epochs: int = 8
     confidence: float = 2.5
     max_examples: int = 40_000
     max_features: int = 100_000

@@ -29,6 +29,11 @@ class Words:
         """The hash of every word, in the order of the texts."""
         return self.vocabulary_hashes()[self.codes]
 
+    def stems(self, length: int) -> "Words":
+        """The same words, each cut to at most ``length`` code points."""
+        cut = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode()
+        return Words(cut.dictionary, cut.indices.to_numpy()[self.codes], self.counts)
+
 
 def split_words(texts: pa.StringArray) -> Words:
     """The runs between ASCII white space, with A-Z lower-cased. A null text has no words."""

@@ -83,6 +83,17 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found(model):
     assert clean < 0.3 < insulting
 
 
+def test_an_insult_is_recognised_in_an_inflection_that_no_example_had(spark):
+    def text(seed: int, stem: str) -> str:
+        return f"{prose(seed % 7, 30)} {stem}{prose(seed, 1)}"
+
+    # "Grüba" is the stem of a made-up insult.
+    rows = [(n, text(n, "heiter" if n % 5 else "grüba"), int(n % 5 == 0)) for n in range(10, 410)]
+    unseen = pa.array([text(1000, "heiter"), text(1000, "GRÜBA")])
+    clean, insulting = fitted(spark, rows).scores(unseen)
+    assert clean < 0.3 < insulting
+
+
 def test_odd_rows_are_scored_and_filtered(spark, model):
     docs = with_clashes(documents(spark, [*odd_documents(), (99, "a grobnik")]))
     scores = dict(score_toxicity(docs, model).select("text", "score").collect())

@@ -29,6 +29,14 @@ def test_terms_are_runs_of_letters_and_digits(texts):
     assert (features > 0).tolist() == list(map(bool, expected))
 
 
+@REPEATABLY
+@given(TEXTS, st.integers(1, 3))
+def test_stems_are_the_first_code_points_of_terms(texts, length):
+    terms = split_terms(pa.array(texts, pa.string()))
+    expected = [[term[:length] for term in text] for text in per_text(terms)]
+    assert per_text(terms.stems(length)) == expected
+
+
 @REPEATABLY
 @given(TEXTS, st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
