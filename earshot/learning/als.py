@@ -3,7 +3,10 @@
 For each side, users and songs, the ratings are dealt into blocks once, and a hit song or a shared
 account is split over many. Half an iteration sends each block the distinct partner vectors that it
 needs, sums normal equations there, and merges and solves them in the home block of their id. Spark
-reuses the shuffled ratings, so only vectors and sums are shuffled again.
+reuses the shuffled layout, so only vectors and sums are shuffled again.
+
+Whatever goes to the same block travels in parcels, rows that list hundreds of entries, so Spark
+sorts and converts few rows however many ratings there are.
 
 Blocks decide where sums are formed and nothing else. The start is hashed from the index and the
 seed, and all arithmetic is in double precision, so any layout gives the same factors.
@@ -14,40 +17,75 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import outer_product_sum
-from earshot.learning.kernels import normal_equations, solve_ridge, to_lists
+from earshot.learning.kernels import normal_equations, solve_ridge
 from earshot.learning.settings import ModelSettings
 from earshot.shipping import ship_package
-from earshot.sources.workspace import LoopTable
+from earshot.sources.workspace import LoopTable, materialize
 
 # A block holds at most about this many ratings.
 BLOCK_RATINGS = 1_000_000
+# A parcel holds at most this many ratings, vectors or sums.
+_PARCEL_ENTRIES = 256
 # The vectors are written after this many iterations, which keeps plans and lineage short.
 _ITERATIONS_PER_PLAN = 5
 
-# Rows of this schema carry a vector or the sums of an id to a block.
-_MESSAGES = "block int, id int, factors array<double>"
+_USERS, _SONGS = "user_index", "song_index"
+
+# Parcels of a side's ratings, or else of its ids with the other side's blocks that read them.
+_LAYOUT = (
+    "side string, block int, ids array<int>, "
+    "partners array<int>, frequencies array<bigint>, readers array<int>"
+)
+# Parcels that carry the vectors or the sums of ids, end to end, to a block.
+_MESSAGES = "block int, ids array<int>, factors array<double>"
 # The id under which the Gram matrix of a side's vectors travels. Block 0 adds up its parts.
 _GRAM = -1
 # The block to which the vectors that make up the result are addressed.
 _RESULT = -1
 
 
-def _messages(blocks: np.ndarray | int, ids: np.ndarray | int, values: np.ndarray) -> pa.Table:
-    blocks, ids = (np.full(len(values), part, np.int32) for part in (blocks, ids))
-    return pa.table({"block": blocks, "id": ids, "factors": to_lists(values)})
+def _parcels(
+    blocks: np.ndarray | int, columns: dict[str, np.ndarray], entries: int = _PARCEL_ENTRIES
+) -> pa.Table:
+    """Rows of a ``block`` and, as lists, some of the entries of the columns that go there."""
+    blocks = np.full(len(columns["ids"]), blocks, np.int32)
+    order = np.argsort(blocks, kind="stable")
+    changes = np.flatnonzero(np.diff(blocks[order])) + 1
+    starts = np.union1d(changes, np.arange(0, len(order), entries))
+    bounds = np.append(starts, len(order))
+    lists = {
+        name: pa.ListArray.from_arrays(bounds * math.prod(values.shape[1:]), values[order].ravel())
+        for name, values in columns.items()
+    }
+    return pa.table({"block": blocks[order[starts]]} | lists)
+
+
+def _unpacked(parcels: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [pc.list_flatten(parcels[name]).to_numpy() for name in columns]
+
+
+def _messages(
+    blocks: np.ndarray | int,
+    ids: np.ndarray | int,
+    values: np.ndarray,
+    entries: int = _PARCEL_ENTRIES,
+) -> pa.Table:
+    columns = {"ids": np.full(len(values), ids, np.int32), "factors": values}
+    return _parcels(blocks, columns, entries)
 
 
 def _received(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending ids, their values, and the sum of the Gram matrix's parts, which may be 0."""
-    ordered = messages.sort_by("id")
-    ids, values = ordered["id"].to_numpy(), ordered["factors"].combine_chunks()
-    parts = np.searchsorted(ids, 0)
-    gram = np.sum(values[:parts].to_pylist(), axis=0)
-    return ids[parts:], values[parts:].flatten().to_numpy().reshape(-1, width), gram
+    is_gram = pc.equal(pc.list_element(messages["ids"], 0), _GRAM)
+    gram = np.sum(messages["factors"].filter(is_gram).to_pylist(), axis=0)
+    ids, values = _unpacked(messages.filter(pc.invert(is_gram)), "ids", "factors")
+    order = np.argsort(ids, kind="stable")
+    return ids[order], values.reshape(-1, width)[order], gram
 
 
 def _per_block(layout: DataFrame, messages: DataFrame, work: Callable) -> DataFrame:
@@ -55,35 +93,58 @@ def _per_block(layout: DataFrame, messages: DataFrame, work: Callable) -> DataFr
     return together.applyInArrow(work, _MESSAGES)
 
 
+def _lay_out(ratings: DataFrame, blocks: int) -> DataFrame:
+    """The written ``_LAYOUT`` of both sides."""
+
+    def dealt(own: str, other: str) -> DataFrame:
+        # Indexes fall with activity, so the n-th id has at most one n-th of the ratings.
+        pieces = F.least(F.ceil(4 * blocks / (F.col(own) + 1.0)), F.lit(blocks))
+        block = ((F.col(own) + F.col(other) % pieces) % blocks).cast("int")
+        rows = ratings.select(F.lit(own), block, own, other, F.col("frequency").cast("bigint"))
+        return rows.toDF("side", "block", "ids", "partners", "frequencies")
+
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        side, block = (part.as_py() for part in key)
+        rows = rows.sort_by([("ids", "ascending"), ("partners", "ascending")])
+        rated = {name: rows[name].to_numpy() for name in ("ids", "partners", "frequencies")}
+        needed = np.unique(rated["partners"])
+        requests = {"ids": needed, "readers": np.full_like(needed, block)}
+        other = _SONGS if side == _USERS else _USERS
+        parcels = {side: _parcels(block, rated), other: _parcels(needed % blocks, requests)}
+        tables = [t.add_column(0, "side", pa.repeat(name, len(t))) for name, t in parcels.items()]
+        return pa.concat_tables(tables, promote_options="default")
+
+    both = dealt(_USERS, _SONGS).union(dealt(_SONGS, _USERS))
+    return materialize(both.groupBy("side", "block").applyInArrow(pack, _LAYOUT))
+
+
 class _Side:
     """The layout for fitting one kind of id to the vectors of the other."""
 
-    def __init__(self, ratings: DataFrame, blocks: int, settings: ModelSettings):
-        self._blocks, self._settings = blocks, settings
-        self._ratings = ratings.withColumn("block", self._block_of("id", "partner"))
-        home, reader = F.col("id") % blocks, self._block_of("partner", "id")
-        self._readers = ratings.select(home.alias("block"), "id", reader.alias("reader")).distinct()
-
-    def _block_of(self, own: str, other: str) -> Column:
-        """Indexes fall with activity, so the n-th id has at most one n-th of the ratings."""
-        pieces = F.least(F.ceil(4 * self._blocks / (F.col(own) + 1.0)), F.lit(self._blocks))
-        return ((F.col(own) + F.col(other) % pieces) % self._blocks).cast("int")
+    def __init__(self, layout: DataFrame, key: str, blocks: int, settings: ModelSettings):
+        self._key, self._blocks, self._settings = key, blocks, settings
+        own, holds_ratings = layout.where(F.col("side") == key), F.col("readers").isNull()
+        self._ratings = own.where(holds_ratings).select("block", "ids", "partners", "frequencies")
+        self._readers = own.where(~holds_ratings).select("block", "ids", "readers")
 
-    def start(self) -> DataFrame:
+    def start(self, ratings: DataFrame) -> DataFrame:
         """Messages with random vectors for the other side's blocks.
 
         For explicit ratings a vector starts as long as the root of its id's highest one. Both
         sides then bear a huge rating equally, and neither grows so long that rounding matters.
         """
-        rank, seed = self._settings.rank, F.lit(self._settings.seed)
+        key, rank, seed = self._key, self._settings.rank, F.lit(self._settings.seed)
         highest = F.lit(1) if self._settings.implicit else F.max("frequency")
         scale = F.sqrt(highest * 3.0 / rank) / 2.0**63
-        draws = F.array(*(F.xxhash64("id", seed, F.lit(i)) * scale for i in range(rank)))
-        vectors = self._ratings.groupBy("id").agg(draws.alias("factors"))
-        messages = self._readers.join(vectors, "id").selectExpr("reader AS block", "id", "factors")
-        everyone = vectors.withColumns({"block": F.lit(0), "id": F.lit(_GRAM)})
-        gram = everyone.groupBy("block", "id").agg(outer_product_sum("factors", rank))
-        return messages.union(gram) if self._settings.implicit else messages
+        draws = F.array(*(F.xxhash64(key, seed, F.lit(i)) * scale for i in range(rank)))
+        vectors = ratings.groupBy(key).agg(draws.alias("factors"))
+        wanted = self._readers.select(F.inline(F.arrays_zip("ids", "readers")).alias(key, "block"))
+        messages = wanted.join(vectors, key).select("block", F.array(key).alias("ids"), "factors")
+        if not self._settings.implicit:
+            return messages
+        everyone = vectors.withColumns({"block": F.lit(0), "ids": F.lit([_GRAM])})
+        gram = everyone.groupBy("block", "ids").agg(outer_product_sum("factors", rank))
+        return messages.union(gram)
 
     def fit(self, partners: DataFrame, *, send: bool = True, keep: bool = False) -> DataFrame:
         """Messages with this side's best vectors: for the other side's blocks or the result."""
@@ -92,8 +153,8 @@ class _Side:
 
         def add_up(ratings: pa.Table, messages: pa.Table) -> pa.Table:
             known, vectors, gram = _received(messages, rank)
-            ids, others, counts = (ratings[c].to_numpy() for c in ("id", "partner", "frequency"))
-            order = np.argsort(ids.astype(np.int64) << 32 | others)
+            ids, others, counts = _unpacked(ratings, "ids", "partners", "frequencies")
+            order = np.argsort(ids.astype(np.int64) << 32 | others, kind="stable")
             rated = vectors.T.take(np.searchsorted(known, others[order]), axis=1)
             ids, sums = normal_equations(ids[order], rated, counts[order], settings.implicit)
             tables = [_messages(ids % blocks, ids, sums)]
@@ -110,9 +171,9 @@ class _Side:
             if keep:
                 # The other side is then fitted to these vectors exactly as they will be stored.
                 vectors = vectors.astype(np.float32).astype(np.float64)
-                tables.append(_messages(_RESULT, ids, vectors))
+                tables.append(_messages(_RESULT, ids, vectors, entries=1))
             if send:
-                wanted, reader = readers["id"].to_numpy(), readers["reader"].to_numpy()
+                wanted, reader = _unpacked(readers, "ids", "readers")
                 tables.append(_messages(reader, wanted, vectors[np.searchsorted(ids, wanted)]))
             if send and settings.implicit:
                 triangle = (vectors.T @ vectors)[np.triu_indices(rank)]
@@ -134,21 +195,19 @@ def alternate(
     if blocks is None:
         count = ratings.count()
         blocks = math.ceil(max(count / BLOCK_RATINGS, math.sqrt(count) / 150, 1))
-    users, songs = (
-        _Side(ratings.withColumnsRenamed({own: "id", other: "partner"}), blocks, settings)
-        for own, other in (("user_index", "song_index"), ("song_index", "user_index"))
-    )
-    written, user_vectors = LoopTable(), users.start()
+    layout = _lay_out(ratings, blocks)
+    users, songs = (_Side(layout, key, blocks, settings) for key in (_USERS, _SONGS))
+    written, user_vectors = LoopTable(), users.start(ratings)
     for iteration in range(1, settings.factor_iterations + 1):
         is_last = iteration == settings.factor_iterations
         song_vectors = songs.fit(user_vectors, keep=is_last)
         if is_last or iteration % _ITERATIONS_PER_PLAN == 0:
             song_vectors = written.rewrite(song_vectors)
-        partners = song_vectors.where(F.col("block") != _RESULT)
+        partners = song_vectors.where(F.col("block") != _RESULT) if is_last else song_vectors
         user_vectors = users.fit(partners, send=not is_last, keep=is_last)
-    return _result(user_vectors, "user_index"), _result(song_vectors, "song_index")
+    return _result(user_vectors, _USERS), _result(song_vectors, _SONGS)
 
 
 def _result(messages: DataFrame, key: str) -> DataFrame:
     kept = messages.where(F.col("block") == _RESULT)
-    return kept.select(F.col("id").alias(key), F.col("factors").cast("array<float>"))
+    return kept.select(F.col("ids")[0].alias(key), F.col("factors").cast("array<float>"))

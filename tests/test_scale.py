@@ -84,7 +84,9 @@ def test_factorising_splits_a_hot_user_and_shuffles_ratings_once(hot_counts, pla
     monkeypatch.setattr(LoopTable, "rewrite", explaining)
     als.alternate(ratings, ModelSettings(rank=1, factor_iterations=3), blocks=30)
 
-    assert max(row["count"] for row in layouts[2].groupBy("block").count().collect()) < ROWS / 15
+    per_block = layouts[2].groupBy("block").agg(F.sum(F.array_size("ids")))
+    sizes = [size for _, size in per_block.collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 15
     # Of five half iterations, the last three find both layouts of their side already shuffled.
     assert plans[0].count("ReusedExchange") >= 6
 
