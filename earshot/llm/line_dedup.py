@@ -1,6 +1,8 @@
-"""Removing lines that repeat an earlier line exactly or but for one word. Uses only Spark SQL.
+"""Removing lines that repeat an earlier line exactly or nearly. Uses only Spark SQL.
 
-Near repeats are found by a deletion-neighbourhood join. A line's variants are the line with one
+The longer a line, the more edits it allows. ``similar_lines`` joins those that allow two or more.
+
+Shorter lines meet in a deletion-neighbourhood join. A line's variants are the line with one
 gap in it: where a word was deleted, or between two words, where a longer line has one deleted.
 Because a variant records where its gap is, all lines that share one are within one edit of each
 other. Each is therefore compared only with the earliest of them, however many they are.
@@ -15,15 +17,18 @@ from pyspark.sql import functions as F
 
 from earshot.llm.documents import boxed, row_key, sieve, unboxed
 from earshot.llm.expressions import let, words_of
+from earshot.llm.similar_lines import similar_to_earlier, within_edits
 from earshot.operators.joins import join_lookup
 from earshot.operators.ranking import number_rows
 from earshot.sources.workspace import materialize, materialized
 
-# One edit in five words leaves a similarity of 0.8. Shorter lines must be equal.
+# One edit for every five words leaves a similarity of 0.8 at any length.
+WORDS_PER_EDIT = 5
+# Shorter lines must be equal.
 MIN_WORDS = 5
 
 
-def _half_keys(words: Column, min_words: int) -> Column:
+def _half_keys(words: Column, lengths: range) -> Column:
     """Hashes of the first and last half of variants as long as the line, then one word longer."""
     count = F.array_size(words)
     keys = []
@@ -31,11 +36,11 @@ def _half_keys(words: Column, min_words: int) -> Column:
         half = F.shiftright(length, 1)
         for side, start in enumerate((F.lit(1), count - half + 1)):
             key = F.xxhash64(length, F.lit(side), F.slice(words, start, half))
-            keys.append(F.when(length >= min_words, key))
+            keys.append(F.when(length.between(lengths.start, lengths.stop - 1), key))
     return F.array(*keys)
 
 
-def _hashed_lines(texts: DataFrame, min_words: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame, lengths: range) -> DataFrame:
     """``place, content, content_check, halves`` of every line that has words."""
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     worded = lines.where(F.col("line").rlike(r"\S")).withColumn("words", words_of(F.col("line")))
@@ -43,7 +48,7 @@ def _hashed_lines(texts: DataFrame, min_words: int) -> DataFrame:
         F.struct("row_key", "number").alias("place"),
         F.xxhash64("words").alias("content"),
         F.xxhash64(F.array_size("words"), "words").alias("content_check"),
-        _half_keys(F.col("words"), min_words).alias("halves"),
+        _half_keys(F.col("words"), lengths).alias("halves"),
     )
 
 
@@ -98,14 +103,7 @@ def _variants(suspects: DataFrame) -> DataFrame:
 
 def within_one_edit(left: Column, right: Column) -> Column:
     """Whether at most one insertion, deletion or substitution turns one array into the other."""
-
-    def common_start(first: Column, second: Column) -> Column:
-        agreeing = F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
-        return F.array_position(F.array_append(agreeing, False), False) - 1
-
-    sizes = F.array_size(left), F.array_size(right)
-    common_ends = common_start(left, right) + common_start(F.reverse(left), F.reverse(right))
-    return F.greatest(*sizes) - F.least(common_ends, *sizes) <= 1
+    return within_edits(left, right, F.lit(1))
 
 
 def _near_repeats(suspects: DataFrame) -> DataFrame:
@@ -122,11 +120,10 @@ def _near_repeats(suspects: DataFrame) -> DataFrame:
 
 
 @materialized
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``row_key, removed_lines``: for each document that has any, its repeats' numbers from 0."""
-    texts = docs.select(row_key(), "text")
+def _close_repeats(texts: DataFrame, lengths: range) -> DataFrame:
+    """The ``place`` of exact repeats, and of those by one edit if the longer has such a length."""
     content = ["content", "content_check"]
-    lines = materialize(_hashed_lines(texts, min_words))
+    lines = materialize(_hashed_lines(texts, lengths))
     grouped = lines.groupBy(*content).agg(
         F.min(F.struct("place", "halves")).alias("first"), F.count("*").alias("n")
     )
@@ -134,25 +131,44 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = firsts.where(F.col("n") > 1).select(*content, F.col("place").alias("first"))
     occurrences = join_lookup(lines, repeated, content)
     exact = occurrences.where(F.col("place") != F.col("first")).select("place")
-    removed = exact.union(_near_repeats(_suspect_lines(texts, firsts)))
+    return exact.union(_near_repeats(_suspect_lines(texts, firsts)))
+
+
+@materialized
+def repeated_lines(
+    docs: DataFrame, min_words: int = MIN_WORDS, words_per_edit: int = WORDS_PER_EDIT
+) -> DataFrame:
+    """``row_key, removed_lines``: for each document that has any, its repeats' numbers from 0."""
+    if words_per_edit < 2:
+        raise ValueError(f"words_per_edit must be at least 2, not {words_per_edit}")
+    texts = docs.select(row_key(), "text")
+    long_from = max(min_words, 2 * words_per_edit)
+    close = _close_repeats(texts, range(min_words, long_from))
+    removed = close.union(similar_to_earlier(texts, long_from, words_per_edit))
     numbers = F.sort_array(F.collect_set("place.number")).alias("removed_lines")
     return removed.groupBy("place.row_key").agg(numbers)
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_words: int = MIN_WORDS, words_per_edit: int = WORDS_PER_EDIT
+) -> DataFrame:
     """Every row, with the repeated lines gone from ``text`` and listed in ``removed_lines``.
 
     Lines end at ``\\n`` and are compared as sequences of words, so spacing does not count but case
-    does. A line goes if any earlier line has the same words, or if one inserted, deleted or
-    replaced word separates them and the longer has ``min_words`` or more. Earlier means a smaller
-    ``doc_id``, nulls last, then a smaller hash of the text, then higher up in the text.
+    does. A line goes if any earlier line has the same words, or if the longer of the two has
+    ``min_words`` or more and few inserted, deleted or replaced words separate them: one for every
+    ``words_per_edit`` of the longer, and at least one. Earlier means a smaller ``doc_id``, nulls
+    last, then a smaller hash of the text, then higher up in the text.
 
     Blank lines stay, as do null and empty texts; a text that loses every line becomes empty. Rows
     with the same id and text are one document and get the same result. Other columns pass through,
-    but for one named ``removed_lines``, which is replaced. Lines and texts may have any length, and
-    an empty table stays empty.
+    but for one named ``removed_lines``, which is replaced. An empty table stays empty.
+
+    Lines and texts may have any length. But two lines whose edits lie far apart take quadratic time
+    to compare, and raise an error if they also share over 2^20 different words.
     """
-    marked = boxed(docs, row_key()).join(repeated_lines(docs, min_words), "row_key", "left")
+    repeats = repeated_lines(docs, min_words, words_per_edit)
+    marked = boxed(docs, row_key()).join(repeats, "row_key", "left")
     text, removed = F.col("row.text"), F.col("removed_lines")
 
     def without_removed(lines: Column) -> Column:

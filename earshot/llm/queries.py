@@ -41,7 +41,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one exactly or but for a word."""
+    """Each document without the lines that repeat an earlier one in 80% of their words or more."""
     return dedup_lines(Corpus(spark, folder).documents().select("doc_id", "text"))
 
 

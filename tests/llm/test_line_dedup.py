@@ -1,12 +1,12 @@
 """Line dedup against a comparison of every line with every earlier one."""
 
 import random
-from collections import defaultdict
 
 import pytest
 
 from earshot.llm import queries
 from earshot.llm.line_dedup import dedup_lines, within_one_edit
+from earshot.llm.similar_lines import within_edits
 from tests.llm.made_up import documents, odd_documents, prose, read_rows, with_clashes, words_in
 from tests.support import assert_rows, sample_folder
 
@@ -20,23 +20,24 @@ def edit_distance(left: list, right: list) -> int:
     return row[-1]
 
 
-def dedup_by_brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
+def dedup_by_brute_force(rows: list[tuple], min_words: int, per_edit: int = 5) -> list[tuple]:
     def repeats(words: list, other: list) -> bool:
-        is_plausible = max(len(words), len(other)) >= min_words and len({*words} ^ {*other}) <= 2
-        return words == other or is_plausible and edit_distance(words, other) <= 1
+        shorter, longer = sorted([len(words), len(other)])
+        bound = max(1, longer // per_edit) if longer >= min_words else 0
+        is_plausible = longer - shorter <= bound and len({*words} ^ {*other}) <= 2 * bound
+        return words == other or is_plausible and edit_distance(words, other) <= bound
 
-    earlier, results = defaultdict(list), []
+    earlier, results = [], []
     for doc_id, text in sorted(rows):
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
             words = words_in(line)
-            others = (other for gap in (-1, 0, 1) for other in earlier[len(words) + gap])
-            if words and any(repeats(words, other) for other in others):
+            if words and any(repeats(words, other) for other in earlier):
                 removed.append(number)
             else:
                 kept.append(line)
             if words:
-                earlier[len(words)].append(words)
+                earlier.append(words)
         results.append((doc_id, "\n".join(kept), removed))
     return results
 
@@ -51,6 +52,35 @@ def test_lines_of_few_different_words_are_removed_exactly(spark, no_broadcasts,
     assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
 
 
+def test_a_line_allows_one_edit_for_every_five_words(spark):
+    rows, expected = [], []
+    for size in (9, 10, 14, 15, 66, 400):
+        for edits in (size // 5, size // 5 + 1):
+            words = [f"w{len(rows)}-{at}" for at in range(size)]
+            changed = ["x" if at in range(1, 5 * edits, 5) else w for at, w in enumerate(words)]
+            changed[-1] = "x" if changed.count("x") < edits else changed[-1]
+            expected.append((len(rows), [1] if edits == size // 5 else []))
+            rows.append((len(rows), f"{' '.join(words)}\n{' '.join(changed)}"))
+    assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "removed_lines"), expected)
+
+
+@pytest.mark.parametrize("per_edit", [2, 5])
+def test_chains_of_edited_lines_are_removed_exactly(spark, per_edit):
+    draw = random.Random(per_edit)
+    vocabulary = [f"w{n}" for n in range(60)]
+    lines = [draw.choices(vocabulary[: draw.choice([2, 60])], k=size) for size in range(4, 50)]
+    for _ in range(400):
+        words = list(draw.choice(lines))
+        for _ in range(len(words) // per_edit + draw.randrange(3)):
+            at, (cut, put) = draw.randrange(len(words) + 1), draw.choice([(0, 1), (1, 0), (1, 1)])
+            words[at : at + cut] = draw.choices(vocabulary, k=put)
+        lines.append(words)
+    rows = [(n, "\n".join(map(" ".join, lines[n::150]))) for n in range(150)]
+    result = dedup_lines(documents(spark, rows), words_per_edit=per_edit)
+    expected = dedup_by_brute_force(rows, 5, per_edit)
+    assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_the_sample_loses_its_repeated_lines(spark):
     folder = sample_folder("sf0.001")
     expected = dedup_by_brute_force(read_rows(folder, "documents", "doc_id", "text"), 5)
@@ -87,6 +117,15 @@ def test_verification_is_the_edit_distance(spark):
     assert_rows(verified, [(*pair, edit_distance(*pair) <= 1) for pair in pairs])
 
 
+def test_verification_holds_for_any_bound(spark):
+    draw = random.Random(1)
+    pairs = [[draw.choices("abcd", k=draw.randrange(14)) for _ in range(2)] for _ in range(900)]
+    rows = [(*pair, max(0, edit_distance(*pair) - draw.randrange(2))) for pair in pairs]
+    table = spark.createDataFrame(rows, "one array<string>, other array<string>, bound int")
+    verified = table.withColumn("near", within_edits(table.one, table.other, table.bound))
+    assert_rows(verified, [(*row, edit_distance(*row[:2]) <= row[2]) for row in rows])
+
+
 def test_no_step_leaves_the_jvm_or_joins_without_a_key(spark, sample, no_broadcasts, plans_of):
     plans = plans_of(lambda: queries.line_dedup(spark, sample))
     for unwanted in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):

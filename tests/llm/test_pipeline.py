@@ -9,7 +9,7 @@ from tests.support import assert_rows
 
 PASSAGE = prose(900, 60)
 CLEAN, TOXIC = range(100, 200), range(200, 240)
-EXACT_COPY, NEAR_COPY, QUOTING = 300, 301, 302
+EXACT_COPY, NEAR_COPY, QUOTING, EDITED_COPY = 300, 301, 302, 303
 
 
 def planted_corpus(folder) -> str:
@@ -18,7 +18,10 @@ def planted_corpus(folder) -> str:
     texts |= {n: f"{prose(n, 50)} you grobnik {prose(n + 1000, 9)}" for n in TOXIC}
     texts[102] += f"\n{PASSAGE}"
     texts[EXACT_COPY] = texts[100]
-    texts[NEAR_COPY] = edited(texts[101].replace("\n", " "), 2, 0)
+    texts[EDITED_COPY] = edited(texts[101].replace("\n", " "), 2, 0)
+    # Broken in the middle, so that the document is like an earlier one but neither line is.
+    copied = texts[EDITED_COPY].split(" ")
+    texts[NEAR_COPY] = f"{' '.join(copied[:85])}\n{' '.join(copied[85:])}"
     texts[QUOTING] = f"{edited(PASSAGE, 1, 1)}\n{prose(QUOTING, 30)}"
     rows = [(doc_id, text, "aaab"[doc_id % 4]) for doc_id, text in texts.items()]
     return write_corpus(folder, rows, [(n, int(n in TOXIC)) for n in (*CLEAN, *TOXIC[:30])])
@@ -36,7 +39,8 @@ def test_each_stage_removes_what_is_planted_and_nothing_else(spark, ids_of, tmp_
     harmless, trimmed, distinct, mixed, packed = results
 
     assert_rows(harmless, [row for row in original.collect() if row.doc_id not in TOXIC])
-    expected = {row.doc_id: row.text for row in harmless if row.doc_id != EXACT_COPY}
+    emptied = EXACT_COPY, EDITED_COPY
+    expected = {row.doc_id: row.text for row in harmless if row.doc_id not in emptied}
     expected[QUOTING] = prose(QUOTING, 30)
     assert_rows(
         [(row.doc_id, row.text, row.n_chars) for row in trimmed],
