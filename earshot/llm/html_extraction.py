@@ -1,8 +1,8 @@
 """The main text of web pages, by wrapper induction on pages of the same host.
 
-Pages are shuffled once, into panels of a few dozen from one host. A panel's pages are aligned and
-stripped of their common template (``wrappers``), and the article is taken from the slots that vary
-(``main_region``). Every page takes part in a panel, and a large host simply has many of them.
+Pages are aligned in panels of a few dozen from one host (``wrappers``); a large host has many. The
+texts in the slots are counted over the whole host to find its template. The same panels are then
+stripped of it, and the article is taken from the slots that vary (``main_region``).
 """
 
 from collections.abc import Iterator
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from earshot.llm.batches import Batches, map_batches, text_slices
 from earshot.llm.expressions import host_of
 from earshot.llm.main_region import article_blocks
-from earshot.llm.page_tree import parse_page
-from earshot.llm.wrappers import without_template
+from earshot.llm.page_tree import Page, parse_page
+from earshot.llm.wrappers import CONSTANT, CONSTANT_IN_ARTICLE, mark_blocks, without_template
+from earshot.operators.joins import join_lookup
+from earshot.sources.workspace import materialize, materialized
 
 PANEL_PAGES = 32
 # A panel ends early once it has this many characters of html.
@@ -24,16 +26,23 @@ _PANEL_CHARACTERS = 2**24
 _SPREAD_HOSTS = 100_000
 
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_HASHES = pa.list_(pa.int64())
+_MARKED = pa.schema(
+    {"site": pa.int64(), "page": pa.int64(), "filling": pa.int64()}
+    | dict.fromkeys(("outside", "inside", "passages", "lengths"), _HASHES)
+)
+
+
+def _article_text(page: Page) -> str:
+    return "\n".join(block.text for block in article_blocks(page))
 
 
 def main_texts(htmls: list[str | None]) -> list[str]:
-    """The articles of some pages of one host, with a line for each block."""
+    """The articles of all pages of a host that fits in memory, with a line for each block."""
     pages = [parse_page(html or "") for html in htmls]
-    articles = list(map(article_blocks, without_template(pages)))
-    if not any(articles):
-        # Pages that differ in nothing but furniture are copies, which show no template.
-        articles = map(article_blocks, pages)
-    return ["\n".join(block.text for block in blocks) for blocks in articles]
+    articles = list(map(_article_text, without_template(pages)))
+    # Pages that differ in nothing but furniture are copies, which show no template.
+    return articles if any(articles) else list(map(_article_text, pages))
 
 
 def _panels(batches: Batches, most_pages: int) -> Iterator[list[dict]]:
@@ -52,6 +61,111 @@ def _panels(batches: Batches, most_pages: int) -> Iterator[list[dict]]:
         yield panel
 
 
+def _in_panels(salted: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """The pages in an order that gives the same panels every time, each with its ``template``."""
+    dealt = salted.repartition("host", "salt")
+    if templates is not None:
+        dealt = dealt.join(templates, ["host", "salt"], "left")
+    return dealt.sortWithinPartitions("salt", "host", "page")
+
+
+def _stripped(panel: list[dict]) -> list[Page]:
+    """A panel's pages without the template of their host."""
+    pages = [parse_page(row["html"] or "") for row in panel]
+    if not (template := set(panel[0]["template"] or ())):
+        return pages
+    return [
+        Page(root, [block for block, mark in zip(blocks, marks) if mark.key not in template])
+        for (root, blocks), marks in zip(pages, mark_blocks(pages))
+    ]
+
+
+@materialized
+def _marked_pages(salted: DataFrame, most_pages: int) -> DataFrame:
+    """Per page with text: its keys ``outside`` and ``inside`` articles, and the latter's texts."""
+
+    def described(panel: list[dict]) -> Iterator[dict]:
+        pages = [parse_page(row["html"] or "") for row in panel]
+        for row, marks in zip(panel, mark_blocks(pages)):
+            article = [mark for mark in marks if mark.in_article]
+            if marks:
+                yield row | {
+                    "filling": hash(frozenset((mark.path, mark.text) for mark in marks)),
+                    "outside": list({mark.key for mark in marks if not mark.in_article}),
+                    "inside": list({mark.key for mark in article}),
+                    "passages": [mark.text for mark in article],
+                    "lengths": [mark.length for mark in article],
+                }
+
+    def describe(batches: Batches) -> Batches:
+        for panel in _panels(batches, most_pages):
+            yield pa.RecordBatch.from_pylist(list(described(panel)), _MARKED)
+
+    schema = ", ".join(
+        f"{field.name} {'array<bigint>' if field.type == _HASHES else 'bigint'}"
+        for field in _MARKED
+    )
+    return map_batches(_in_panels(salted).withColumn("site", F.xxhash64("host")), describe, schema)
+
+
+@materialized
+def _copies(marked: DataFrame) -> DataFrame:
+    """Each ``page`` of whose article more than half stands on earlier pages of its host."""
+    passages = marked.select("site", "page", F.inline(F.arrays_zip("passages", "lengths")))
+    uses = passages.groupBy("site", "passages").agg(
+        F.min("page").alias("first"), F.count("*").alias("n")
+    )
+    reused = materialize(uses.where(F.col("n") > 1))
+    met = join_lookup(passages, reused, ["site", "passages"]).where(F.col("page") > F.col("first"))
+    quoted = met.groupBy("page").agg(F.sum("lengths").alias("quoted"))
+    whole = passages.groupBy("page").agg(F.sum("lengths").alias("whole"))
+    return quoted.join(whole, "page").where(2 * F.col("quoted") > F.col("whole")).select("page")
+
+
+@materialized
+def _constant_keys(salted: DataFrame, most_pages: int) -> DataFrame:
+    """``site, template``: the keys that most pages of a host have. Copies count as one page."""
+    marked = _marked_pages(salted, most_pages)
+    originals = marked.select("site", "filling", "page").join(_copies(marked), "page", "left_anti")
+    chosen = materialize(originals.groupBy("site", "filling").agg(F.min("page").alias("page")))
+    witnesses = marked.join(chosen, "page", "left_semi").dropDuplicates(["page"])
+    sides = witnesses.select("site", F.posexplode(F.array("outside", "inside")).alias("in", "keys"))
+    keys = sides.select("site", "in", F.explode("keys").alias("key"))
+    counts = keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
+    totals = chosen.groupBy("site").agg(F.count("*").alias("pages"))
+    outside, inside = (
+        F.greatest(F.lit(least), share * F.col("pages"))
+        for share, least in (CONSTANT, CONSTANT_IN_ARTICLE)
+    )
+    is_constant = F.col("count") >= F.when(F.col("in") == 1, inside).otherwise(outside)
+    constant = join_lookup(counts, totals, "site").where(is_constant)
+    return constant.groupBy("site").agg(F.collect_list("key").alias("template"))
+
+
+@materialized
+def _templates(salted: DataFrame, most_pages: int) -> DataFrame:
+    """``host, salt, template`` of the hosts on which some article is left without the template.
+
+    The pages of any other host differ in nothing but furniture. They are copies, which show none.
+    """
+
+    def with_articles(batches: Batches) -> Batches:
+        found = set()
+        for panel in _panels(batches, most_pages):
+            is_open = panel[0]["template"] and panel[0]["host"] not in found
+            if is_open and any(map(article_blocks, _stripped(panel))):
+                found.add(panel[0]["host"])
+        yield pa.record_batch({"host": pa.array(sorted(found), pa.string())})
+
+    groups = salted.select("host", "salt").distinct().withColumn("site", F.xxhash64("host"))
+    constant = _constant_keys(salted, most_pages)
+    templates = materialize(join_lookup(groups, constant, "site").drop("site"))
+    if templates.isEmpty():
+        return templates
+    varied = map_batches(_in_panels(salted, templates), with_articles, "host string")
+    return join_lookup(templates, varied.distinct(), "host", "left_semi")
+
+
 def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataFrame:
     """``page_id, url, text`` for every row; reruns on the same pages agree.
 
@@ -64,7 +178,7 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
 
     def extract(batches: Batches) -> Batches:
         for panel in _panels(batches, 2 * panel_pages):
-            texts = main_texts([row["html"] for row in panel])
+            texts = map(_article_text, _stripped(panel))
             rows = [row | {"text": text} for row, text in zip(panel, texts)]
             yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
 
@@ -75,5 +189,6 @@ def extract_main_text(pages: DataFrame, panel_pages: int = PANEL_PAGES) -> DataF
     draw = F.xxhash64("page_id", "url")
     salt = F.pmod(draw, F.coalesce(F.ceil(F.col("count") / panel_pages), F.lit(1)))
     salted = hosted.join(largest, "host", "left").withColumn("salt", salt).drop("count")
-    ordered = salted.repartition("host", "salt").sortWithinPartitions("salt", "host", draw, "html")
+    salted = salted.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    ordered = _in_panels(salted, _templates(salted.where(F.col("host") != ""), 2 * panel_pages))
     return map_batches(ordered, extract, "page_id bigint, url string, text string")

@@ -7,6 +7,7 @@ is template.
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import chain
 from typing import NamedTuple
 
@@ -14,8 +15,8 @@ from earshot.llm.page_tree import Element, Label, Page
 
 # Text is constant if this share and number of the pages have it in the same slot. Articles quote
 # each other and reuse sentences, so inside an element that is declared as one it takes more.
-_CONSTANT = 0.6, 2
-_CONSTANT_IN_ARTICLE = 0.9, 5
+CONSTANT = 0.6, 2
+CONSTANT_IN_ARTICLE = 0.9, 5
 
 
 class Shape(NamedTuple):
@@ -27,11 +28,26 @@ class Shape(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A place in the wrapper."""
+    """A place in the wrapper. ``path`` is a hash of the labels that lead to it."""
 
     label: Label
     children: list["Slot"] = field(default_factory=list)
     in_article: bool = False
+    path: int = 0
+
+
+class Mark(NamedTuple):
+    """A block of text by hashes that mean the same in every wrapper of a site."""
+
+    key: int
+    path: int
+    text: int
+    length: int
+    in_article: bool
+
+
+def _digest(*parts: object) -> int:
+    return int.from_bytes(blake2b(repr(parts).encode(), digest_size=8).digest(), signed=True)
 
 
 def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
@@ -90,7 +106,8 @@ def align(wrapper: Slot, root: Element) -> dict[Element, Slot]:
             else:
                 position, inserted = position + 1, inserted + 1
                 in_article = slot.in_article or shape.label.is_article
-                slot.children.insert(position, Slot(shape.label, [], in_article))
+                path = _digest(slot.path, *shape.label)
+                slot.children.insert(position, Slot(shape.label, [], in_article, path))
             waiting.append((slot.children[position], children))
     return slots
 
@@ -105,18 +122,37 @@ def _constants(fillings: list[list[tuple[Slot, str]]]) -> set[tuple[Slot, str]]:
             witnesses.add(frozenset(filling))
         quoted.update(article)
     outside, inside = (
-        max(least, share * len(witnesses)) for share, least in (_CONSTANT, _CONSTANT_IN_ARTICLE)
+        max(least, share * len(witnesses)) for share, least in (CONSTANT, CONSTANT_IN_ARTICLE)
     )
     counts = Counter(chain.from_iterable(witnesses)).items()
     return {pair for pair, count in counts if count >= (inside if pair[0].in_article else outside)}
 
 
-def without_template(pages: list[Page]) -> list[Page]:
-    """The pages of one site, each with only the blocks of text that vary among them."""
+def _fillings(pages: list[Page]) -> list[list[tuple[Slot, str]]]:
     wrapper, fillings = Slot(Label("html")), []
     for root, blocks in pages:
         slots = align(wrapper, root)
         fillings.append([(slots[block.element], block.text) for block in blocks])
+    return fillings
+
+
+def mark_blocks(pages: list[Page]) -> list[list[Mark]]:
+    """A mark for each block of some pages of one site. Its ``key`` names the text in its slot.
+
+    Slots with the same path are told apart by how many pages have the text there. Their positions
+    would not do, as those shift with the optional elements that these pages happen to have.
+    """
+    fillings, marks, rivals = _fillings(pages), {}, Counter()
+    for (slot, text), _ in Counter(chain.from_iterable(map(dict.fromkeys, fillings))).most_common():
+        named = slot.path, _digest(text)
+        marks[slot, text] = Mark(_digest(*named, rivals[named]), *named, len(text), slot.in_article)
+        rivals[named] += 1
+    return [[marks[pair] for pair in filling] for filling in fillings]
+
+
+def without_template(pages: list[Page]) -> list[Page]:
+    """The pages of one site, each with only the blocks of text that vary among them."""
+    fillings = _fillings(pages)
     template = _constants(fillings)
     return [
         Page(root, [block for block, pair in zip(blocks, filling) if pair not in template])

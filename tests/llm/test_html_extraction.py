@@ -139,5 +139,19 @@ def test_a_hot_host_is_spread_and_odd_rows_are_kept(spark, no_broadcasts):
     assert len({row.task for row in rows if "HOT" in (row.url or "")}) > 4
 
 
+@pytest.mark.parametrize("panel_pages", [1, 3])
+def test_the_template_is_judged_on_the_whole_host(spark, panel_pages):
+    notice, rows = f"<p>{prose(-7, 30)}</p>", []
+    for name in ("unnamed", "semantic"):
+        for n in range(90):
+            # Two pages in five are copies of one article under different adverts.
+            html, article = page_of(LAYOUTS[name], n if n % 5 > 1 else 0, notice)
+            rows.append((n, f"http://{name}.org/{n}", f"{html}<div class=ad>{n}</div>", article))
+    html, article = page_of(LAYOUTS["unnamed"], 1)
+    rows += [(n, f"http://copies.org/{n}", f"{html}<footer>{n}", article) for n in range(9)]
+    texts = extract_main_text(frame(spark, table_of(PAGES, rows)), panel_pages)
+    assert_rows(texts, [(*row[:2], row[3]) for row in rows])
+
+
 def test_an_empty_table_gives_no_texts(spark):
     assert extract_main_text(frame(spark, table_of(PAGES, []))).isEmpty()
