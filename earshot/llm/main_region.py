@@ -7,7 +7,7 @@ their tag or name, by consisting of links, or by lying outside the region with m
 from collections import defaultdict
 from collections.abc import Iterator
 
-from earshot.llm.page_tree import HEADINGS, Block, Element, Page
+from earshot.llm.page_tree import HEADINGS, Block, Element, Page, bottom_up
 
 # A container with this share of the text around it holds the main content.
 _MAIN_SHARE = 0.6
@@ -28,11 +28,11 @@ class _Layout:
             in_links = 0 if element.label.tag == "h1" else linked
             self.plain[element] += len(text) - in_links
             self.linked[element] += in_links
-        self._add_up(page.root)
+        for element in bottom_up(page.root):
+            self._add_up(element)
 
     def _add_up(self, element: Element) -> None:
         for child in element.children:
-            self._add_up(child)
             self.plain[element] += self.plain[child]
             self.linked[element] += self.linked[child]
         label = element.label
@@ -69,12 +69,14 @@ class _Layout:
 
     def content(self, element: Element) -> Iterator[Element]:
         """The element and those inside it, without furniture and lists of links."""
-        yield element
-        for child in element.children:
-            if "header" in (child.label.tag, *child.label.names):
-                yield from (inner for inner in child.children if inner.label.tag in HEADINGS)
-            if not child.label.is_furniture and not self._is_link_list(child):
-                yield from self.content(child)
+        waiting = [element]
+        while waiting:
+            yield (outer := waiting.pop())
+            for child in outer.children:
+                if "header" in (child.label.tag, *child.label.names):
+                    yield from (inner for inner in child.children if inner.label.tag in HEADINGS)
+                if not child.label.is_furniture and not self._is_link_list(child):
+                    waiting.append(child)
 
     def _is_link_list(self, element: Element) -> bool:
         is_prose = element.label.tag == "p" or element.label.tag in HEADINGS

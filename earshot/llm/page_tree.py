@@ -1,14 +1,12 @@
 """A web page as a tree of block elements and the runs of text in them."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Elements nested deeper than this are not told apart; their text goes to the deepest one that is.
-MAX_DEPTH = 100
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML elements that break the flow of text.
 _BLOCKS = HEADINGS | frozenset(
@@ -89,19 +87,27 @@ def _label(tag: str, attributes: str) -> Label:
     return Label(tag, tuple(sorted(names)), is_furniture, is_article)
 
 
-def _open(stack: list[Element], label: Label) -> None:
+def _open(stack: list[Element], open_tags: Counter, label: Label) -> None:
     while stack[-1].label.tag == "p" or stack[-1].label.tag in _IMPLIED_ENDS.get(label.tag, ()):
-        stack.pop()
-    if len(stack) < MAX_DEPTH:
-        stack[-1].children.append(element := Element(label))
-        stack.append(element)
+        open_tags[stack.pop().label.tag] -= 1
+    stack[-1].children.append(element := Element(label))
+    stack.append(element)
+    open_tags[label.tag] += 1
+
+
+def _close(stack: list[Element], open_tags: Counter, tag: str) -> None:
+    """The counts spare a stray end tag from searching the whole stack."""
+    remaining = max(open_tags[tag] - 1, 0)
+    while open_tags[tag] > remaining:
+        open_tags[stack.pop().label.tag] -= 1
 
 
-def _close(stack: list[Element], tag: str) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].label.tag == tag:
-            del stack[depth:]
-            return
+def bottom_up(root: Element) -> list[Element]:
+    """All elements of a tree of any depth, each after those inside it."""
+    elements = [root]
+    for element in elements:
+        elements.extend(element.children)
+    return elements[::-1]
 
 
 def parse_page(html: str) -> Page:
@@ -109,7 +115,7 @@ def parse_page(html: str) -> Page:
 
     Character references are decoded, and white space inside a block becomes one space.
     """
-    stack, blocks = [Element(Label("html"))], []
+    stack, open_tags, blocks = [Element(Label("html"))], Counter(), []
     pieces, linked, in_link, position = [], 0, False, 0
     for markup in [*_MARKUP.finditer(html), None]:
         if piece := html[position : markup and markup.start()]:
@@ -125,7 +131,7 @@ def parse_page(html: str) -> Page:
             pieces, linked = [], 0
             if tag in _BLOCKS and closing:
                 in_link = False
-                _close(stack, tag)
+                _close(stack, open_tags, tag)
             elif tag in _BLOCKS:
-                _open(stack, _label(tag, attributes))
+                _open(stack, open_tags, _label(tag, attributes))
     return Page(stack[0], blocks)

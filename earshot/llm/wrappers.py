@@ -11,7 +11,7 @@ from hashlib import blake2b
 from itertools import chain
 from typing import NamedTuple
 
-from earshot.llm.page_tree import Element, Label, Page
+from earshot.llm.page_tree import Element, Label, Page, bottom_up
 
 # Text is constant if this share and number of the pages have it in the same slot. Articles quote
 # each other and reuse sentences, so inside an element that is declared as one it takes more.
@@ -19,8 +19,12 @@ CONSTANT = 0.6, 2
 CONSTANT_IN_ARTICLE = 0.9, 5
 
 
-class Shape(NamedTuple):
-    """An element's structure. Children of equal shape, such as paragraphs, count as one."""
+@dataclass(eq=False, slots=True)
+class Shape:
+    """An element's structure. Children of equal shape, such as paragraphs, count as one.
+
+    Equal shapes of a page are one object, so comparing them takes no walk through their depth.
+    """
 
     label: Label
     children: tuple["Shape", ...] = ()
@@ -50,13 +54,29 @@ def _digest(*parts: object) -> int:
     return int.from_bytes(blake2b(repr(parts).encode(), digest_size=8).digest(), signed=True)
 
 
-def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
+Match = tuple[int, dict[int, int]]
+Matches = dict[tuple[Slot, Shape], Match]
+
+
+def match_trees(slot: Slot, shape: Shape, known: Matches | None = None) -> Match:
     """Simple tree matching: the most nodes that can be paired top-down and in order.
 
     Also returns, by the position of each paired child of ``shape``, the position of its slot.
+    ``known`` keeps the matches of inner trees for later calls.
     """
     if slot.label != shape.label:
         return 0, {}
+    known = {} if known is None else known
+    wanted = [] if (slot, shape) in known else [(slot, shape)]
+    for outer, parent in wanted:
+        for child in parent.children:
+            wanted.extend((inner, child) for inner in outer.children if inner.label == child.label)
+    for pair in reversed(wanted):
+        known[pair] = _match_children(*pair, known)
+    return known[slot, shape]
+
+
+def _match_children(slot: Slot, shape: Shape, known: Matches) -> Match:
     if not shape.children:
         return 1, {}
     labels = {child.label for child in shape.children}
@@ -65,7 +85,7 @@ def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
     for position in positions:
         above, row = table[-1], [0]
         for column, child in enumerate(shape.children):
-            paired = above[column] + match_trees(slot.children[position], child)[0]
+            paired = above[column] + known.get((slot.children[position], child), (0,))[0]
             row.append(max(row[-1], above[column + 1], paired))
         table.append(row)
     pairs, line, column = {}, len(positions), len(shape.children)
@@ -80,16 +100,17 @@ def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
     return table[-1][-1] + 1, pairs
 
 
-def _shape_of(element: Element, shapes: dict[Element, Shape]) -> Shape:
-    children = dict.fromkeys([_shape_of(child, shapes) for child in element.children])
-    shapes[element] = Shape(element.label, tuple(children))
-    return shapes[element]
+def _shapes_in(root: Element) -> dict[Element, Shape]:
+    shapes, distinct = {}, {}
+    for element in bottom_up(root):
+        parts = element.label, tuple(dict.fromkeys(shapes[child] for child in element.children))
+        shapes[element] = distinct.setdefault(parts, Shape(*parts))
+    return shapes
 
 
 def align(wrapper: Slot, root: Element) -> dict[Element, Slot]:
     """The slot of each element of a page. The wrapper gains the slots that it lacked."""
-    shapes: dict[Element, Shape] = {}
-    _shape_of(root, shapes)
+    shapes, known = _shapes_in(root), {}
     slots, waiting = {}, [(wrapper, [root])]
     while waiting:
         slot, alike = waiting.pop()
@@ -98,7 +119,7 @@ def align(wrapper: Slot, root: Element) -> dict[Element, Slot]:
             slots[element] = slot
             for child in element.children:
                 by_shape[shapes[child]].append(child)
-        _, pairs = match_trees(slot, shapes[alike[0]])
+        _, pairs = match_trees(slot, shapes[alike[0]], known)
         position, inserted = -1, 0
         for number, (shape, children) in enumerate(by_shape.items()):
             if number in pairs:

@@ -97,6 +97,15 @@ def test_markup_is_read_like_a_browser_would(html, text):
     assert main_texts([html]) == [text]
 
 
+@pytest.mark.parametrize("depth", [150, 5000])
+def test_deep_elements_keep_their_meaning(depth):
+    opened, closed = "<div>" * depth, "</div>" * depth
+    furnished = f"{opened}<nav>menu</nav><p>story</p><div class=comment>no</div><footer>end"
+    assert main_texts([furnished]) == ["story"]
+    nested = [f"<div><article><p>a{n}</p>{opened}b{n}{closed}<p>c{n}</article>" for n in range(3)]
+    assert main_texts(nested) == [f"a{n}\nb{n}\nc{n}" for n in range(3)]
+
+
 def test_tree_matching_pairs_nodes_top_down_and_in_order():
     def tree(kind, tag: str, *children):
         return kind(Label(tag), [*children] if kind is Slot else children)
