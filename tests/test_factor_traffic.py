@@ -1,12 +1,14 @@
 """How much the factor model shuffles, and what it leaves on disk."""
 
 import time
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from earshot.learning import als
 from earshot.learning.settings import ModelSettings
+from earshot.queries import models
 from earshot.sources.workspace import materialize
 from tests.traffic import shuffle_files, shuffled_bytes
 
@@ -43,3 +45,17 @@ def test_writing_after_every_iteration_changes_no_factor(ratings, implicit):
     whole, cut = (sorted(blocked.alternate(settings, size)[0].collect()) for size in (2**40, 1))
     assert len(whole) == IDS
     np.testing.assert_allclose([r[1] for r in whole], [r[1] for r in cut], rtol=1e-6, atol=1e-9)
+
+
+def test_retraining_waits_for_the_first_training(spark, empty, monkeypatch):
+    members, events = spark.createDataFrame([], "user_id string, cluster_id int"), []
+
+    def train(plays, path):
+        events.append("start")
+        time.sleep(0.5)
+        events.append("end")
+        return SimpleNamespace(members=lambda: members)
+
+    monkeypatch.setattr(models.CohortModel, "train", train)
+    models.retrain_cohort_migration(spark, empty)
+    assert events == ["start", "end", "start", "end"]
