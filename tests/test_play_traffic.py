@@ -38,3 +38,19 @@ def shuffles_of(spark, plays):
 
 def test_cohort_listens_shuffle_the_plays_once(plays, credits, segments, shuffles_of):
     assert shuffles_of(lambda: listening.segment_artist_listens(plays, credits, segments)) < 1.3
+
+
+def test_play_counts_keep_each_user_together(plays):
+    users = [row.user_id for row in listening.play_counts(plays).collect()]
+    assert sum(one != other for one, other in zip(users, users[1:])) == 2000 - 1
+
+
+def test_a_busy_account_is_counted_in_many_tasks(spark, plays, credits, monkeypatch):
+    monkeypatch.setattr(listening, "BUSY_ROWS", 10_000)
+    shared = materialize(plays.withColumn("user_id", F.lit("shared")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counts = listening.play_counts(shared).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in counts}) > 4
+    assert_rows(listening.count_plays(shared, "user_id", "song_id"), [row[:3] for row in counts])
+    listens = listening.user_artist_listens(shared, credits)
+    assert_rows(listens, [("shared", "a", sum(n % 97 > 0 for n in range(80_000)))])
