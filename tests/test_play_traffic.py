@@ -54,3 +54,18 @@ def test_a_busy_account_is_counted_in_many_tasks(spark, plays, credits, monkeypa
     assert_rows(listening.count_plays(shared, "user_id", "song_id"), [row[:3] for row in counts])
     listens = listening.user_artist_listens(shared, credits)
     assert_rows(listens, [("shared", "a", sum(n % 97 > 0 for n in range(80_000)))])
+
+
+def test_targeted_listeners_are_mostly_settled_by_one_song(spark, plays, segments, shuffles_of):
+    credits = spark.range(97).selectExpr("string(id) song_id", "'a' artist_id", "1 credits")
+    targets = spark.createDataFrame([(0, "a")], "segment_id int, artist_id string")
+    assert shuffles_of(lambda: audience.targeted_listeners(targets, segments, plays, credits)) < 2
+
+
+def test_a_listener_whose_first_song_has_no_credit_is_still_targeted(spark, credits):
+    rows = [("first", "1"), ("later", "0"), ("later", "5"), ("later", "6"), ("never", "0")]
+    plays = spark.createDataFrame(rows, "user_id string, song_id string")
+    segments = plays.select("user_id", F.lit(0).alias("segment_id")).distinct()
+    targets = spark.createDataFrame([(0, "a")], "segment_id int, artist_id string")
+    listeners = audience.targeted_listeners(targets, segments, plays, credits)
+    assert_rows(listeners, [(0, "a", "first"), (0, "a", "later")])
