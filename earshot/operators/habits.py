@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.dates import calendar_day, epoch_instant, week_start
 from earshot.operators.cleaning import with_parsed
 from earshot.operators.joins import join_lookup
+from earshot.operators.listening import busy_accounts
 from earshot.sources.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800
@@ -14,10 +15,27 @@ SESSION_GAP_SECONDS = 1800
 def listening_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``user_id, session_start, session_end, play_count, song_count``. A longer gap ends a session.
 
+    The plays of all but the busiest accounts are shuffled once, by user, and cut where they arrive.
+    """
+    is_busy, second = busy_accounts(plays), F.unix_seconds(epoch_instant("play_ts"))
+    ordinary, busy = (with_parsed(plays.where(of), "second", second) for of in (~is_busy, is_busy))
+    by_plays = _sessions_by_plays(ordinary, gap_seconds)
+    return by_plays.unionByName(_sessions_by_spans(busy, gap_seconds))
+
+
+def _sessions_by_plays(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    second, in_time = F.col("second"), Window.partitionBy("user_id").orderBy("second")
+    gaps = timed.withColumn("after_gap", second - F.lag(second).over(in_time) > gap_seconds)
+    numbered = gaps.withColumn("session", F.count_if("after_gap").over(in_time))
+    return _session_totals(numbered.withColumns({"first": second, "last": second, "n": F.lit(1)}))
+
+
+def _sessions_by_spans(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """The same sessions, without bringing all plays of a user together.
+
     Time is cut into spans too short to hold a gap, and only the spans are put in order. An account
     that thousands share thus brings one row per span to the window, however much it plays.
     """
-    timed = with_parsed(plays, "second", F.unix_seconds(epoch_instant("play_ts")))
     span = F.expr(f"second div {gap_seconds + 1}").alias("span")
     figures = F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("n")
     songs = materialize(timed.groupBy("user_id", span, "song_id").agg(*figures))
@@ -27,9 +45,13 @@ def listening_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     in_time = Window.partitionBy("user_id").orderBy("span")
     gaps = spans.withColumn("after_gap", F.col("first") - F.lag("last").over(in_time) > gap_seconds)
     session = F.count_if("after_gap").over(in_time).alias("session")
+    numbers = gaps.select("user_id", "span", session)
+    return _session_totals(join_lookup(songs, numbers, ["user_id", "span"]))
+
+
+def _session_totals(numbered: DataFrame) -> DataFrame:
     return (
-        join_lookup(songs, gaps.select("user_id", "span", session), ["user_id", "span"])
-        .groupBy("user_id", "session")
+        numbered.groupBy("user_id", "session")
         .agg(
             F.timestamp_seconds(F.min("first")).alias("session_start"),
             F.timestamp_seconds(F.max("last")).alias("session_end"),

@@ -69,3 +69,17 @@ def test_a_listener_whose_first_song_has_no_credit_is_still_targeted(spark, cred
     targets = spark.createDataFrame([(0, "a")], "segment_id int, artist_id string")
     listeners = audience.targeted_listeners(targets, segments, plays, credits)
     assert_rows(listeners, [(0, "a", "first"), (0, "a", "later")])
+
+
+def test_sessions_shuffle_the_plays_once(plays, shuffles_of):
+    assert shuffles_of(lambda: habits.listening_sessions(plays)) < 1.3
+
+
+def test_a_busy_account_has_the_same_sessions(plays, monkeypatch):
+    user = F.when(F.col("user_id") < "8", "shared").otherwise(F.col("user_id"))
+    mixed = plays.withColumn("user_id", user)
+    expected = habits.listening_sessions(mixed, 41).collect()
+    monkeypatch.setattr(listening, "BUSY_ROWS", 10_000)
+    busy = mixed.where(listening.busy_accounts(mixed))
+    assert_rows(busy.select("user_id").distinct(), [("shared",)])
+    assert sorted(habits.listening_sessions(mixed, 41).collect()) == sorted(expected)
