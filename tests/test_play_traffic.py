@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import audience, habits, listening
+from earshot.queries import audiences
 from earshot.sources.workspace import materialize
 from tests.support import assert_rows, settings
 from tests.traffic import shuffled_bytes
@@ -83,3 +84,8 @@ def test_a_busy_account_has_the_same_sessions(plays, monkeypatch):
     busy = mixed.where(listening.busy_accounts(mixed))
     assert_rows(busy.select("user_id").distinct(), [("shared",)])
     assert sorted(habits.listening_sessions(mixed, 41).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("query", [audiences.push_fatigue])
+def test_pushes_per_listener_work_from_written_counts(spark, odd, query):
+    assert not any("plays.parquet" in file for file in query(spark, odd).inputFiles())
