@@ -86,6 +86,6 @@ def test_a_busy_account_has_the_same_sessions(plays, monkeypatch):
     assert sorted(habits.listening_sessions(mixed, 41).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("query", [audiences.push_fatigue])
+@pytest.mark.parametrize("query", [audiences.push_fatigue, audiences.best_pushes_per_listener])
 def test_pushes_per_listener_work_from_written_counts(spark, odd, query):
     assert not any("plays.parquet" in file for file in query(spark, odd).inputFiles())
