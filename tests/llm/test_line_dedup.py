@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.llm import queries
 from earshot.llm.line_dedup import dedup_lines, within_one_edit
-from earshot.llm.similar_lines import within_edits
+from earshot.llm.similar_lines import _of_neighbours, within_edits
 from tests.llm.made_up import documents, odd_documents, prose, read_rows, with_clashes, words_in
 from tests.support import assert_rows, sample_folder
 
@@ -126,6 +127,13 @@ def test_verification_holds_for_any_bound(spark):
     assert_rows(verified, [(*row, edit_distance(*row[:2]) <= row[2]) for row in rows])
 
 
+def test_values_are_computed_once_to_be_paired_with_their_neighbours(spark, plans_of):
+    values = F.transform(F.sequence("id", F.lit(3)), lambda number: F.factorial(number))
+    paired = spark.range(1, 2).select(_of_neighbours(values, lambda a, b: a + b).alias("sums"))
+    assert_rows(paired.select(F.array_compact("sums"), F.array_size("sums")), [([3, 8], 4)])
+    assert plans_of(lambda: paired).count("factorial(") == 1
+
+
 def test_no_step_leaves_the_jvm_or_joins_without_a_key(spark, sample, no_broadcasts, plans_of):
     plans = plans_of(lambda: queries.line_dedup(spark, sample))
     for unwanted in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):
