@@ -4,13 +4,16 @@ import time
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot.learning import als
 from earshot.learning.settings import ModelSettings
+from earshot.plans.cohort_model import train_factors
 from earshot.queries import models
+from earshot.sources.store import TableStore
 from earshot.sources.workspace import materialize
-from tests.traffic import shuffle_files, shuffled_bytes
+from tests.traffic import shuffle_bytes_left, shuffle_files, shuffled_bytes
 
 IDS = 20_000
 
@@ -59,3 +62,27 @@ def test_retraining_waits_for_the_first_training(spark, empty, monkeypatch):
     monkeypatch.setattr(models.CohortModel, "train", train)
     models.retrain_cohort_migration(spark, empty)
     assert events == ["start", "end", "start", "end"]
+
+
+def test_a_vector_goes_to_few_blocks_while_they_fit_in_memory(spark):
+    columns = "int(id % 800) user_index", "int(id div 800) song_index", "1 frequency"
+    everyone_hears_everything = materialize(spark.range(800 * 800).selectExpr(*columns))
+    assert als.BlockedRatings(everyone_hears_everything)._copies <= 4 * 1600
+
+
+def test_vectors_are_read_from_the_batches_that_brought_them():
+    random = np.random.default_rng(0)
+    ids, vectors = random.permutation(3000) * 2, random.normal(size=(3000, 3))
+    parts = [als._messages(0, ids[n::3], vectors[n::3]) for n in range(3)]
+    gram = als._messages(0, als._GRAM, np.ones((1, 6)))
+    messages = pa.concat_tables([pa.concat_tables([gram, p]).combine_chunks() for p in parts])
+    before = pa.total_allocated_bytes()
+    vectors_at = als._partner_lookup(messages, 3)
+    assert pa.total_allocated_bytes() - before < vectors.nbytes / 4
+    np.testing.assert_array_equal(vectors_at(ids // 2), vectors)
+
+
+def test_counting_and_indexing_release_their_shuffle_files(spark, tmp_path):
+    plays = spark.range(IDS).selectExpr("md5(string(id)) user_id", "string(id % 50) song_id")
+    store, settings = TableStore(spark, str(tmp_path)), ModelSettings(rank=1, factor_iterations=1)
+    assert shuffle_bytes_left(spark, lambda: train_factors(plays, store, settings)) < IDS

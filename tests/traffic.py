@@ -1,5 +1,6 @@
 """What Spark moves and keeps while a piece of work runs."""
 
+import time
 from collections.abc import Callable
 from pathlib import Path
 from uuid import uuid4
@@ -26,3 +27,13 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     """The shuffle files that a local session has at present."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
     return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def shuffle_bytes_left(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that some work has made and not released."""
+    before = shuffle_files(spark)
+    work()
+    deadline = time.monotonic() + 3
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return sum(file.stat().st_size for file in shuffle_files(spark) - before)
