@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import queries
 from earshot.llm.line_dedup import dedup_lines, within_one_edit
-from earshot.llm.similar_lines import _of_neighbours, within_edits
+from earshot.llm.similar_lines import _commonness, _of_neighbours, within_edits
 from tests.llm.made_up import documents, odd_documents, prose, read_rows, with_clashes, words_in
 from tests.support import assert_rows, sample_folder
 
@@ -138,3 +138,11 @@ def test_no_step_leaves_the_jvm_or_joins_without_a_key(spark, sample, no_broadca
     plans = plans_of(lambda: queries.line_dedup(spark, sample))
     for unwanted in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):
         assert unwanted not in plans
+
+
+def test_plans_do_not_spell_out_the_table_of_common_words(spark, plans_of):
+    sample = spark.range(16).selectExpr("array(bigint(-7), 100 + id % 4, 200 + id) AS words")
+    level_of = _commonness(sample, F.col("words"))
+    levels = sample.select(F.transform("words", level_of).alias("levels"))
+    assert_rows(levels.distinct(), [([4, 2, 0],)])
+    assert len(plans_of(lambda: levels)) < 5000

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.llm import queries
+from earshot.llm import queries, toxicity
 from earshot.llm.toxicity import (
     Features,
     Training,
@@ -139,3 +139,20 @@ def test_without_penalties_ftrl_is_gradient_descent_with_a_rate_per_weight():
         squares += gradient**2
         weights -= training.alpha * gradient / (training.beta + np.sqrt(squares))
     np.testing.assert_allclose(ftrl_proximal([np.arange(2)], [1], values, 0, training), weights)
+
+
+def test_examples_are_learned_in_order_without_being_copied(spark, monkeypatch):
+    calls = []
+
+    def recording(rows, labels, *rest):
+        calls.append((rows, labels))
+        return ftrl_proximal(rows, labels, *rest)
+
+    monkeypatch.setattr(toxicity, "ftrl_proximal", recording)
+    docs = documents(spark, [(n, "kind words" if n % 3 else TOXIC[0]) for n in range(90)])
+    labels = spark.range(90).selectExpr("id AS doc_id", "id % 3 = 0 AS toxic")
+    fit_toxicity(docs, labels)
+    [(rows, judged)] = calls
+    assert judged.tolist() == [n % 3 == 0 for n in range(90)]
+    assert [row.tolist() for row in rows] == [rows[n % 3].tolist() for n in range(90)]
+    assert all(row.dtype == np.int32 and not row.flags.owndata for row in rows)
