@@ -3,10 +3,13 @@
 from earshot.learning import als
 from earshot.learning.settings import ModelSettings
 from earshot.plans.campaign_job import ExclusiveCampaignJob
+from earshot.plans.cohort_model import CohortModel
 from earshot.plans.inputs import Inputs
+from earshot.plans.weekly_release import WeeklyRelease
 from earshot.sources import filesystem
 from earshot.sources.tables import Tables
 from earshot.sources.workspace import LoopTable, materialize, shared_root
+from tests.made_up import odd_tables
 from tests.traffic import shuffled_bytes
 
 
@@ -35,3 +38,13 @@ def test_a_campaign_leaves_no_working_tables(spark, odd, tmp_path):
     tables, before = Tables(spark, odd), scratch_tables(spark)
     ExclusiveCampaignJob(Inputs(tables), str(tmp_path), segments=tables.listener_segments()).run()
     assert scratch_tables(spark) == before
+
+
+def test_a_weekly_run_leaves_no_working_tables(spark, odd, tmp_path):
+    tables, settings = Tables(spark, odd), ModelSettings(rank=2, factor_iterations=1, cohorts=2)
+    model = CohortModel.train(Inputs(tables).plays, str(tmp_path / "model"), settings)
+    landed = tmp_path / "plays.csv"
+    landed.write_text("\n".join(line for _, line in odd_tables()["play_feed"]))
+    job, before = WeeklyRelease(spark, str(tmp_path), model), scratch_tables(spark)
+    job.run(str(landed), Inputs(tables).catalog, tables.song_releases())
+    assert scratch_tables(spark) == before
