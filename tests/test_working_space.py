@@ -2,7 +2,9 @@
 
 from earshot.learning import als
 from earshot.learning.settings import ModelSettings
+from earshot.plans.campaign import MergedCampaign
 from earshot.plans.campaign_job import ExclusiveCampaignJob
+from earshot.plans.cohort_count import compare_clusterings
 from earshot.plans.cohort_model import CohortModel
 from earshot.plans.inputs import Inputs
 from earshot.plans.weekly_release import WeeklyRelease
@@ -48,3 +50,17 @@ def test_a_weekly_run_leaves_no_working_tables(spark, odd, tmp_path):
     job, before = WeeklyRelease(spark, str(tmp_path), model), scratch_tables(spark)
     job.run(str(landed), Inputs(tables).catalog, tables.song_releases())
     assert scratch_tables(spark) == before
+
+
+def test_listens_are_summed_for_one_clustering_at_a_time(spark, odd, monkeypatch):
+    inputs, together = Inputs(Tables(spark, odd)), []
+
+    def recording(listens, choose=MergedCampaign.choose):
+        together.append(listens.select("segment_id").distinct().count())
+        return choose(listens)
+
+    monkeypatch.setattr(MergedCampaign, "choose", staticmethod(recording))
+    users = inputs.plays.select("user_id").distinct()
+    members = users.selectExpr("user_id", "explode(array(2, 3)) AS k", "0 AS cluster_id")
+    compare_clusterings(inputs, inputs.plays, members)
+    assert max(together) == 1
