@@ -1,6 +1,7 @@
 """The jobs that train or score keep only the files of the step that is running."""
 
-from earshot.learning import als
+from earshot.learning import als, recommend
+from earshot.learning.factors import Factors, RatingMatrix
 from earshot.learning.settings import ModelSettings
 from earshot.plans.campaign import MergedCampaign
 from earshot.plans.campaign_job import ExclusiveCampaignJob
@@ -12,6 +13,7 @@ from earshot.sources import filesystem
 from earshot.sources.tables import Tables
 from earshot.sources.workspace import LoopTable, materialize, shared_root
 from tests.made_up import odd_tables
+from tests.support import assert_rows
 from tests.traffic import shuffled_bytes
 
 
@@ -64,3 +66,22 @@ def test_listens_are_summed_for_one_clustering_at_a_time(spark, odd, monkeypatch
     members = users.selectExpr("user_id", "explode(array(2, 3)) AS k", "0 AS cluster_id")
     compare_clusterings(inputs, inputs.plays, members)
     assert max(together) == 1
+
+
+def test_hit_rates_search_only_the_history_of_those_who_played_later(spark, monkeypatch):
+    searched = set()
+
+    def recording(model, heard, rank, recommend_songs=recommend.recommend_songs):
+        searched.update(row.user_id for row in heard.collect())
+        return recommend_songs(model, heard, rank)
+
+    monkeypatch.setattr(recommend, "recommend_songs", recording)
+    rows = [("fan", "a", 1), ("gone", "a", 1), ("gone", "b", 1)]
+    counts = spark.createDataFrame(rows, "user_id string, song_id string, frequency bigint")
+    matrix, ones = RatingMatrix.from_counts(counts), "array(float(1)) AS factors"
+    users = matrix.users.selectExpr("user_id", ones)
+    songs = matrix.songs.selectExpr("song_id", ones)
+    later = spark.createDataFrame([("fan", "a"), ("fan", "b")], "user_id string, song_id string")
+    rates = recommend.hit_rates(matrix, Factors(users, songs), 1, later)
+    assert_rows(rates, [("factors", 1, 1, 1.0), ("popularity", 1, 1, 1.0)])
+    assert searched == {"fan"}
