@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.llm import queries
+from earshot.llm import queries, similar_lines
 from earshot.llm.line_dedup import dedup_lines, within_one_edit
 from earshot.llm.similar_lines import _commonness, _of_neighbours, within_edits
 from tests.llm.made_up import documents, odd_documents, prose, read_rows, with_clashes, words_in
@@ -146,3 +146,44 @@ def test_plans_do_not_spell_out_the_table_of_common_words(spark, plans_of):
     levels = sample.select(F.transform("words", level_of).alias("levels"))
     assert_rows(levels.distinct(), [([4, 2, 0],)])
     assert len(plans_of(lambda: levels)) < 5000
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch) -> list[int]:
+    """The number of pairs in each step that works out edit distances."""
+    counts = []
+
+    def counting(pairs, *rest, verified=similar_lines._verified):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(similar_lines, "_verified", counting)
+    return counts
+
+
+def test_lines_that_quote_one_passage_are_not_all_compared(spark, no_broadcasts, compared_pairs):
+    # Made-up lines of 50 words, 14 of them their own. Every tenth has four of the line before.
+    def line(number: int) -> str:
+        own = [f"own{number - (number % 10 == 9 and at < 4)}-{at}" for at in range(14)]
+        return " ".join([*(f"quoted{at}" for at in range(36)), *own])
+
+    result = dedup_lines(documents(spark, [(n, line(n)) for n in range(400)]))
+    expected = [(n, [0] if n % 10 == 9 else []) for n in range(400)]
+    assert_rows(result.select("doc_id", "removed_lines"), expected)
+    assert sum(compared_pairs) < 5 * 400
+
+
+def test_a_crowd_of_lines_around_the_bound_is_removed_exactly(spark, compared_pairs):
+    # Made-up copies of one line with repeated words, each edited about as often as is allowed.
+    draw = random.Random(3)
+    vocabulary = [f"w{n}" for n in range(25)]
+    original, rows = draw.choices(vocabulary, k=20), []
+    for number in range(300):
+        words = list(original)
+        for _ in range(draw.randrange(3, 9)):
+            at, (cut, put) = draw.randrange(7), draw.choice([(0, 1), (1, 0), (1, 1), (1, 1)])
+            words[at : at + cut] = draw.choices(vocabulary, k=put)
+        rows.append((number, " ".join(words)))
+    result = dedup_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text", "removed_lines"), dedup_by_brute_force(rows, 5))
+    assert len(compared_pairs) > 2
