@@ -2,7 +2,11 @@
 
 from earshot.learning.clustering import fit_candidates
 from earshot.learning.settings import ModelSettings
+from earshot.plans.cohort_count import sweep_by_silhouette
+from earshot.plans.inputs import Inputs
+from earshot.sources.tables import Tables
 from earshot.sources.workspace import materialize
+from tests.test_working_space import scratch_tables
 from tests.traffic import shuffled_bytes
 
 
@@ -13,3 +17,10 @@ def test_the_points_are_shuffled_once_for_all_candidates(spark):
     once = shuffled_bytes(spark, lambda: points.repartition("user_id"))
     swept = shuffled_bytes(spark, lambda: fit_candidates(points, settings, [2, 3])[3].members)
     assert swept < 1.5 * once
+
+
+def test_a_sweep_keeps_no_table_but_the_features(spark, odd):
+    settings = ModelSettings(rank=2, factor_iterations=1, cluster_iterations=2)
+    before = scratch_tables(spark)
+    assert sweep_by_silhouette(Inputs(Tables(spark, odd)).plays, [2], settings).count() == 1
+    assert len(scratch_tables(spark) - before) == 1

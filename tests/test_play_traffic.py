@@ -89,3 +89,11 @@ def test_a_busy_account_has_the_same_sessions(plays, monkeypatch):
 @pytest.mark.parametrize("query", [audiences.push_fatigue, audiences.best_pushes_per_listener])
 def test_pushes_per_listener_work_from_written_counts(spark, odd, query):
     assert not any("plays.parquet" in file for file in query(spark, odd).inputFiles())
+
+
+def test_scattered_plays_of_a_user_are_brought_together_before_they_travel(spark):
+    # Made-up plays of 5,000 listeners, who take turns.
+    columns = "md5(string(id % 5000)) user_id", "string(id % 97) song_id"
+    scattered = materialize(spark.range(200_000, numPartitions=1).selectExpr(*columns))
+    once = shuffled_bytes(spark, lambda: scattered.repartition("user_id"))
+    assert shuffled_bytes(spark, lambda: listening.play_counts(scattered)) < once / 2
