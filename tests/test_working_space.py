@@ -85,3 +85,16 @@ def test_hit_rates_search_only_the_history_of_those_who_played_later(spark, monk
     rates = recommend.hit_rates(matrix, Factors(users, songs), 1, later)
     assert_rows(rates, [("factors", 1, 1, 1.0), ("popularity", 1, 1, 1.0)])
     assert searched == {"fan"}
+
+
+def test_a_saved_model_has_no_second_copy_of_its_factors(spark, odd, tmp_path, monkeypatch):
+    settings, written = ModelSettings(rank=2, factor_iterations=1, cohorts=2, implicit=True), []
+
+    def recording(table, rows, rewrite=LoopTable.rewrite):
+        written.append(rows.columns)
+        return rewrite(table, rows)
+
+    monkeypatch.setattr(LoopTable, "rewrite", recording)
+    factors = CohortModel.train(Inputs(Tables(spark, odd)).plays, str(tmp_path), settings).factors()
+    for side in (factors.users, factors.songs):
+        assert not side.isEmpty() and side.columns not in written
