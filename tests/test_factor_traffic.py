@@ -86,3 +86,21 @@ def test_counting_and_indexing_release_their_shuffle_files(spark, tmp_path):
     plays = spark.range(IDS).selectExpr("md5(string(id)) user_id", "string(id % 50) song_id")
     store, settings = TableStore(spark, str(tmp_path)), ModelSettings(rank=1, factor_iterations=1)
     assert shuffle_bytes_left(spark, lambda: train_factors(plays, store, settings)) < IDS
+
+
+def test_a_vector_goes_straight_to_the_blocks_that_read_it(spark, ratings):
+    blocked = als.BlockedRatings(ratings)
+
+    def traffic(iterations: int) -> int:
+        settings = ModelSettings(factor_iterations=iterations)
+        return shuffled_bytes(spark, lambda: blocked.alternate(settings, 1)[0])
+
+    assert traffic(3) - traffic(2) < 1.1 * blocked._copies * (10 * 8 + 4)
+
+
+def test_every_block_merges_a_split_id_alike():
+    random, settings = np.random.default_rng(0), ModelSettings(rank=1)
+    shares = [als._shares(block, random.lognormal(0, 5, (1, 3)), 0.0, 1) for block in range(20)]
+    messages = pa.concat_tables(als._messages(0, 7, share) for share in shares)
+    merged = [als._merged(messages.take(random.permutation(20)), settings) for _ in range(20)]
+    assert len({(ids.item(), vectors.item()) for ids, vectors in merged}) == 1
