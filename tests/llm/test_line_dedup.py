@@ -187,3 +187,25 @@ def test_a_crowd_of_lines_around_the_bound_is_removed_exactly(spark, compared_pa
     result = dedup_lines(documents(spark, rows))
     assert_rows(result.select("doc_id", "text", "removed_lines"), dedup_by_brute_force(rows, 5))
     assert len(compared_pairs) > 2
+
+
+def test_a_quoted_passage_is_not_listed_word_by_word_for_every_line(spark, monkeypatch):
+    # Made-up lines of 50 words: a passage of 36, and 14 of their own.
+    words = "concat(sequence(-36L, -1L), sequence(14 * id, 14 * id + 13)) words"
+    wording = spark.range(200).selectExpr("id line", words)
+    members, listed = wording.selectExpr("line", "50 size", "0L crowd"), []
+
+    def counting(rows, materialize=similar_lines.materialize):
+        listed.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(similar_lines, "materialize", counting)
+    assert similar_lines._keyed_by_words(members, wording, 5).isEmpty()
+    assert max(listed) <= 200 * 14
+
+
+def test_keys_with_different_first_holders_make_one_crowd(spark):
+    # Made-up lines that all hold the same five keys, but for the first few, which lack some.
+    held = spark.range(600).selectExpr("explode(sequence(0L, least(id, 4))) key", "id line")
+    entries = held.withColumn("size", F.lit(10))
+    assert_rows(similar_lines._crowds(entries, entries), [(key, 0) for key in range(5)])
